@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.util import col_of
 
 UTC_TEXT = "yyyy-MM-dd HH:mm:ss.SSS"
+# Epoch milliseconds of 10000-01-01: later (or very negative) instants have no
+# timestamp in the usual calendar, so conversions give null for them.
+MAX_MS = 253402300800000
 
 
 def epoch_ms(ts) -> Column:
@@ -25,7 +28,9 @@ def epoch_us(ts) -> Column:
 
 
 def from_ms(ms) -> Column:
-    return F.timestamp_millis(col_of(ms))
+    """Timestamp of epoch milliseconds; null outside years 1 to 9999."""
+    m = col_of(ms)
+    return F.when((m > F.lit(-MAX_MS)) & (m < F.lit(MAX_MS)), F.timestamp_millis(m))
 
 
 def floor_to(value, size) -> Column:

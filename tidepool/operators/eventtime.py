@@ -56,7 +56,8 @@ def mark_late(df: DataFrame, event_ms, order: str, size_ms: int = 10_000,
     rows = watermark_trace(df, event_ms, order, delay_ms, bucket_rows).drop("max_ms", "watermark_ms")
     start = floor_to(col_of(event_ms), size_ms)
     return (rows.withColumn("window_start_ms", start)
-                .withColumn("is_late", start + F.lit(size_ms - 1) <= F.col("watermark_before_ms")))
+                .withColumn("is_late", F.coalesce(
+                    F.try_add(start, F.lit(size_ms - 1)) <= F.col("watermark_before_ms"), F.lit(False))))
 
 
 def order_violations(df: DataFrame, keys, ts, order: str, bucket_rows: int = 50_000) -> DataFrame:
