@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-# Event time of the end-of-input record: far beyond any real event.
-END_OF_INPUT_TIME = dt.datetime(9000, 1, 1)
+# Event time of the end-of-input record: far beyond any real event, yet inside
+# the range every engine component (pandas included) can represent.
+END_OF_INPUT_TIME = dt.datetime(2200, 1, 1)
 
 
 def marker_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
