@@ -71,6 +71,10 @@ SCHEMAS = {
 }
 
 
+# Session setting that bounds every landed-table stream's micro-batches.
+FILES_PER_TRIGGER = "tidepool.stream.maxFilesPerTrigger"
+
+
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
@@ -89,9 +93,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
 
     A folder ``<name>.parquet`` is watched as a landing folder; a single
     ``<name>.parquet`` file is picked out of ``base_dir`` by a file-name
-    filter.  ``max_files_per_trigger`` bounds each micro-batch.
+    filter.  ``max_files_per_trigger`` bounds each micro-batch; when not
+    given, the session setting ``tidepool.stream.maxFilesPerTrigger`` applies.
     """
     path = table_path(base_dir, name)
+    if max_files_per_trigger is None:
+        setting = spark.conf.get(FILES_PER_TRIGGER, None)
+        max_files_per_trigger = int(setting) if setting else None
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
