@@ -20,16 +20,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.text import NON_WORD, is_blank
+from tidepool.functions.text import is_blank
 from tidepool.functions.util import col_of
 
 INT_PATTERN = r"\A[+-]?[0-9]+\z"
 DIGITS_PATTERN = r"\A[0-9]+\z"
 # A decimal number with an optional exponent, surrounded by optional control
 # characters or spaces (the characters up to U+0020).
+# Tick fields: the leading run of word characters (possibly empty) is the
+# key; the run after the first separator run is the seconds field.
+TICK_KEY = r"\A([A-Za-z0-9_]*)"
+TICK_SECONDS = r"\A[A-Za-z0-9_]*[^A-Za-z0-9_]+([A-Za-z0-9_]*)"
 DECIMAL_PATTERN = r"\A[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 
 
@@ -54,12 +58,29 @@ class Parsed:
     reason: Column
 
     def columns(self, with_reason: bool = False) -> list[Column]:
+        """Parsed fields (null on failure), ``ok`` and optionally ``reason``."""
         out = [F.when(self.ok, c).alias(name) for name, c in self.fields.items()]
         out.append(self.ok.alias("ok"))
         if with_reason:
             out.append(self.reason.alias("reason"))
         return out
 
+    def select(self, df: DataFrame, *keep, with_reason: bool = False) -> DataFrame:
+        """``df`` projected to ``keep``, the parsed fields, ``ok`` and ``reason``.
+
+        The checks are evaluated once per row in a first projection; the
+        second only masks failed fields, so no check is repeated per field.
+        """
+        raw = df.select(*keep, *[c.alias(f"_raw_{n}") for n, c in self.fields.items()],
+                        self.reason.alias("reason"))
+        kept = raw.columns[:len(keep)]
+        ok = F.col("reason").isNull()
+        out = [*kept, *[F.when(ok, F.col(f"_raw_{n}")).alias(n) for n in self.fields],
+               ok.alias("ok")]
+        if with_reason:
+            out.append("reason")
+        return raw.select(*out)
+
 
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     expr = None
@@ -123,13 +144,13 @@ def parse_tick(value) -> Parsed:
     an empty key.  Seconds are ASCII digits; ``event_ms`` must fit 64 bits.
     """
     v = col_of(value)
-    parts = F.split(v, NON_WORD, -1)
-    key, secs = F.get(parts, 0), F.get(parts, 1)
+    key = F.regexp_extract(v, TICK_KEY, 1)
+    secs = F.regexp_extract(v, TICK_SECONDS, 1)
     event_ms = F.when(secs.rlike(DIGITS_PATTERN),
                       F.try_multiply(secs.try_cast("bigint"), F.lit(1000).cast("bigint")))
     reason = _first_failure([
         (v.isNull(), "null line"),
-        (secs.isNull() | (secs == F.lit("")), "fewer than two fields"),
+        (secs == F.lit(""), "fewer than two fields"),
         (~secs.rlike(DIGITS_PATTERN), "seconds are not ASCII digits"),
         (event_ms.isNull(), "milliseconds overflow 64 bits"),
     ])

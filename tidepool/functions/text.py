@@ -24,6 +24,8 @@ from tidepool.functions.util import col_of
 
 # Separators of word_tokens: anything but ASCII letters, digits and underscore.
 NON_WORD = r"[^A-Za-z0-9_]+"
+# A word: a maximal run of ASCII letters, digits and underscore.
+WORD = r"[A-Za-z0-9_]+"
 
 # The six ASCII white-space characters: space, tab, LF, VT, FF, CR.
 ASCII_WHITESPACE = r"[ \t\n\x0B\f\r]"
@@ -35,9 +37,13 @@ BLANK_CHARS = r" \t\n\x0B\f\r\x1C-\x1F\u1680\u2000-\u2006\u2008-\u200A\u205F\u30
 
 
 def word_tokens(line) -> Column:
-    """Array of the line's words (see module doc), empty pieces removed."""
-    pieces = F.split(F.lower(col_of(line)), NON_WORD, -1)
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    """Array of the line's words (see module doc).
+
+    Splitting at separator runs and dropping empty pieces is the same as
+    taking every maximal run of word characters, which one compiled pattern
+    finds without building empty pieces.
+    """
+    return F.regexp_extract_all(F.lower(col_of(line)), F.lit(WORD), 0)
 
 
 def whitespace_tokens(line) -> Column:

@@ -8,6 +8,8 @@ whole key, use the bucketed prefix scan of ``tidepool.operators.prefix``.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,34 @@ def best_record(df: DataFrame, keys, cols, better) -> DataFrame:
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in cols])
 
 
+def rank_key(value, order) -> Column:
+    """One decimal ordering rows by higher ``value``, then by lower ``order``.
+
+    ``value`` is a 32-bit integer and ``order`` a 64-bit integer; the key is
+    ``value * 10^20 + (2^63 - 1 - order)``, exact in ``decimal(38,0)``.  A
+    single fixed-width key lets ``max_by`` run as a hash aggregate, which a
+    struct-valued ranking cannot.
+    """
+    v = col_of(value).cast("decimal(10,0)")
+    o = col_of(order).cast("decimal(20,0)")
+    scale = F.lit(Decimal(10 ** 20)).cast("decimal(21,0)")
+    return v * scale + (F.lit(Decimal(2 ** 63 - 1)).cast("decimal(20,0)") - o)
+
+
+def best_by_value(df: DataFrame, keys, cols, value: str, order: str) -> DataFrame:
+    """Per key, the record with the highest 32-bit ``value``, lowest ``order`` on ties.
+
+    Same result as ``best_record(df, keys, cols, [value, -order])``, computed
+    with one ``max_by`` per column over a shared decimal key (hash aggregate,
+    partial aggregation before the shuffle).
+    """
+    keys = names(keys)
+    cols = [c for c in names(cols) if c not in keys]
+    key = rank_key(value, order)
+    out = df.groupBy(*keys).agg(*[F.max_by(F.col(c), key).alias(c) for c in cols])
+    return out.select(*keys, *cols)
+
+
 def latest_by_key(df: DataFrame, keys, cols, order) -> DataFrame:
     """Changelog compaction: per key, the record with the greatest ``order``."""
     order = [order] if isinstance(order, (str, Column)) else list(order)

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.functions.util import names
+from tidepool.operators.aggregate import rank_key
 from tidepool.operators.prefix import bucket_of, with_earlier_buckets
 
 
@@ -152,14 +153,19 @@ def trailing_best(readings: DataFrame, keys, order: str, ts: str, value: str,
                            bucket_of(F.col(ts), horizon).alias("_tb"))
     pairs = tgt.join(cand, [*keys, "_tb"]).where(
         (F.col("_o") <= F.col("_r")) & (F.col("_ts") > F.col("_m") - F.lit(horizon)))
-    rec = F.struct(F.col("_o").alias("o"), F.col("_v").alias("v"),
-                   *[F.col(f"_c_{c}").alias(c) for c in carry])
-    best = pairs.groupBy(*keys, "_r").agg(
-        F.max_by(rec, F.struct(F.col("_v"), -F.col("_o"))).alias("_best"))
+    picked = ["_o", "_v", *[f"_c_{c}" for c in carry]]
+    if dict(readings.dtypes)[value] == "int":
+        key = rank_key("_v", "_o")
+        best = pairs.groupBy(*keys, "_r").agg(*[F.max_by(F.col(c), key).alias(c) for c in picked])
+    else:
+        rec = F.struct(*[F.col(c) for c in picked])
+        best = pairs.groupBy(*keys, "_r").agg(
+            F.max_by(rec, F.struct(F.col("_v"), -F.col("_o"))).alias("_best")).select(
+            *keys, "_r", *[F.col(f"_best.{c}").alias(c) for c in picked])
     return best.select(*keys, F.col("_r").alias(order),
-                       F.col("_best.o").alias(f"best_{order}"),
-                       F.col("_best.v").alias(f"best_{value}"),
-                       *[F.col(f"_best.{c}").alias(f"best_{c}") for c in carry])
+                       F.col("_o").alias(f"best_{order}"),
+                       F.col("_v").alias(f"best_{value}"),
+                       *[F.col(f"_c_{c}").alias(f"best_{c}") for c in carry])
 
 
 def triggered_best(readings: DataFrame, keys, order: str, ts: str, value: str, measure: str,

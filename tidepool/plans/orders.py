@@ -32,8 +32,8 @@ def parsed_orders(records: DataFrame) -> DataFrame:
     """Order messages with parsed fields, ``ok``, ``reason`` and ``blank``."""
     msgs = _order_messages(records)
     p = parse_order("value")
-    return msgs.select("partition", "offset", "timestamp", "value", *p.columns(with_reason=True),
-                       is_blank("value").alias("blank"))
+    return p.select(msgs, "partition", "offset", "timestamp", "value", is_blank("value").alias("blank"),
+                    with_reason=True)
 
 
 def message_order() -> list:

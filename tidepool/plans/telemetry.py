@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_telemetry
 from tidepool.functions.text import render_tuple
 from tidepool.functions.timecols import from_ms
-from tidepool.operators.aggregate import best_record
+from tidepool.operators.aggregate import best_by_value
 from tidepool.operators.eventtime import order_violations
 from tidepool.operators.sketches import per_group_quantiles
 from tidepool.operators.triggers import distance_firings, trailing_best
@@ -31,7 +31,7 @@ READING_COLS = ["car_id", "speed", "distance", "ts_ms"]
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """All lines with parsed fields, ``ok`` and ``reason``."""
     p = parse_telemetry("value")
-    return lines.select("line_id", "file_name", "line_no", "value", *p.columns(with_reason=True))
+    return p.select(lines, "line_id", "file_name", "line_no", "value", with_reason=True)
 
 
 def readings_of(lines: DataFrame) -> DataFrame:
@@ -47,6 +47,11 @@ def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings_of(_lines(spark, base_dir))
 
 
+def _stored_readings(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Parsed readings written once, for jobs that read them in several branches."""
+    return materialize(_readings(spark, base_dir), f"{run_folder(spark, job)}/readings")
+
+
 def parse_telemetry_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line with its parsed fields and an ``ok`` flag."""
     return parsed_lines(_lines(spark, base_dir)).select("line_id", *READING_COLS, "ok")
@@ -92,8 +97,7 @@ def malformed_telemetry_quarantine(spark: SparkSession, base_dir: str) -> DataFr
 def fastest_reading_per_car(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per car, its fastest reading; the earliest-arrived one on ties."""
     r = _readings(spark, base_dir)
-    best = best_record(r, "car_id", ["line_id", "speed", "distance", "ts_ms"],
-                       [F.col("speed"), -F.col("line_id")])
+    best = best_by_value(r, "car_id", ["line_id", "speed", "distance", "ts_ms"], "speed", "line_id")
     return best.select("car_id", "line_id", "speed", "distance", "ts_ms")
 
 
@@ -105,7 +109,7 @@ QUALIFY row_number() OVER (PARTITION BY car_id ORDER BY speed DESC, line_id) = 1
 
 def trailing_fastest_reading(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every reading, the car's fastest reading of the trailing 10 s seen so far."""
-    r = _readings(spark, base_dir)
+    r = _stored_readings(spark, base_dir, "trailing_fastest_reading")
     best = trailing_best(r, "car_id", "line_id", "ts_ms", "speed", 10_000)
     return best.select("line_id", "car_id", "best_line_id", "best_speed")
 
@@ -146,7 +150,8 @@ DISTANCE_TRIGGER_FIRINGS_SQL = FIRINGS_SQL
 
 def telemetry_order_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings older than a reading of the same car that arrived before them."""
-    bad = order_violations(_readings(spark, base_dir), "car_id", "ts_ms", "line_id")
+    readings = _stored_readings(spark, base_dir, "telemetry_order_violations")
+    bad = order_violations(readings, "car_id", "ts_ms", "line_id")
     return bad.select("line_id", "car_id", "ts_ms", F.col("prior_max").alias("prior_max_ts_ms"))
 
 

@@ -32,7 +32,7 @@ DELAY_MS = 10_000
 def parsed_ticks(lines: DataFrame) -> DataFrame:
     """Every line with ``key``, ``event_ms``, ``ok`` and ``reason``."""
     p = parse_tick("value")
-    return lines.select("line_id", "value", *p.columns(with_reason=True))
+    return p.select(lines, "line_id", "value", with_reason=True)
 
 
 def ticks_of(lines: DataFrame) -> DataFrame:
@@ -44,6 +44,11 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "tick_lines")
 
 
+def _stored_ticks(spark: SparkSession, base_dir: str, job: str) -> DataFrame:
+    """Parsed ticks written once, for jobs that read them in several branches."""
+    return materialize(ticks_of(_lines(spark, base_dir)), f"{run_folder(spark, job)}/ticks")
+
+
 def parse_tick_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every socket line with its key, event time in ms and an ``ok`` flag."""
     return parsed_ticks(_lines(spark, base_dir)).select("line_id", "key", "event_ms", "ok")
@@ -68,7 +73,8 @@ TICKS_SQL = f"SELECT line_id, key, event_ms FROM ({TICK_PARSE_SQL}) WHERE ok"
 
 def tick_watermark_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """After each parsed line: running maximum event time and the watermark."""
-    trace = watermark_trace(ticks_of(_lines(spark, base_dir)), "event_ms", "line_id", DELAY_MS)
+    trace = watermark_trace(_stored_ticks(spark, base_dir, "tick_watermark_trace"), "event_ms",
+                            "line_id", DELAY_MS)
     return trace.select("line_id", "key", "event_ms", "max_ms", "watermark_ms")
 
 
@@ -80,14 +86,14 @@ SELECT line_id, key, event_ms, hi AS max_ms, hi - 10000 AS watermark_ms FROM (
 """
 
 
-def late_ticks(lines: DataFrame) -> DataFrame:
+def late_ticks(ticks: DataFrame) -> DataFrame:
     """Parsed ticks with ``window_start_ms``, ``watermark_before_ms`` and ``is_late``."""
-    return mark_late(ticks_of(lines), "event_ms", "line_id", WINDOW_MS, DELAY_MS)
+    return mark_late(ticks, "event_ms", "line_id", WINDOW_MS, DELAY_MS)
 
 
 def late_tick_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every parsed line, flagged late when its window had closed before it arrived."""
-    return late_ticks(_lines(spark, base_dir)).select(
+    return late_ticks(_stored_ticks(spark, base_dir, "late_tick_records")).select(
         "line_id", "key", "event_ms", "window_start_ms", "watermark_before_ms", "is_late")
 
 
@@ -108,7 +114,7 @@ LATE_TICK_RECORDS_SQL = LATE_TICKS_SQL
 
 def late_counts_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 10 s event-time window: parsed lines counted on time and dropped as late."""
-    late = late_ticks(_lines(spark, base_dir))
+    late = late_ticks(_stored_ticks(spark, base_dir, "late_counts_per_window"))
     counts = late.groupBy("window_start_ms").agg(
         F.count(F.when(~F.col("is_late"), F.lit(1))).alias("on_time"),
         F.count(F.when(F.col("is_late"), F.lit(1))).alias("late"))

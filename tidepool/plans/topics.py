@@ -97,8 +97,8 @@ FROM ({DISTINCT_RECORDS_SQL}) GROUP BY topic, epoch_us("timestamp") - epoch_us("
 def message_times(records: DataFrame) -> DataFrame:
     """Timed messages with ``message``, ``event_ms``, ``ok`` and ``reason``."""
     p = parse_message_time("value")
-    return records.select("partition", "offset", "timestamp", F.col("value").alias("message"),
-                          *p.columns(with_reason=True))
+    return p.select(records, "partition", "offset", "timestamp", F.col("value").alias("message"),
+                    with_reason=True)
 
 
 def extract_message_times(spark: SparkSession, base_dir: str) -> DataFrame:

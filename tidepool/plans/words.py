@@ -115,12 +115,17 @@ FROM r WHERE rank <= 3
 """
 
 
-def running_word_counts(lines: DataFrame, line_bucket: int = LINE_BUCKET) -> DataFrame:
+def running_word_counts(lines: DataFrame, line_bucket: int = LINE_BUCKET,
+                        store: str | None = None) -> DataFrame:
     """Per word occurrence in arrival order, the word's count so far.
 
-    Output: ``line_id``, ``position``, ``word``, ``count``.
+    Output: ``line_id``, ``position``, ``word``, ``count``.  With ``store``,
+    the occurrences are written there once instead of being tokenized for
+    each branch of the scan.
     """
     words = word_occurrences(lines, "line_id")
+    if store:
+        words = materialize(words, store)
     numbered = running_count(words, "word", [F.col("line_id"), F.col("position")],
                              bucket_of(F.col("line_id"), line_bucket), "count")
     return numbered.select("line_id", F.col("position").cast("int"), "word",
@@ -130,7 +135,8 @@ def running_word_counts(lines: DataFrame, line_bucket: int = LINE_BUCKET) -> Dat
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running count of each word at every occurrence; also written as ``word,count`` text."""
     out = run_folder(spark, "running_word_count")
-    result = materialize(running_word_counts(_lines(spark, base_dir)), f"{out}/counts")
+    result = materialize(running_word_counts(_lines(spark, base_dir), store=f"{out}/words"),
+                         f"{out}/counts")
     write_text(result, f"{out}/text", render_csv("word", "count"))
     return result
 
@@ -150,12 +156,15 @@ FROM w
 
 
 def count_window_words(lines: DataFrame, size: int = 10, slide: int = 5,
-                       line_bucket: int = LINE_BUCKET) -> DataFrame:
+                       line_bucket: int = LINE_BUCKET, store: str | None = None) -> DataFrame:
     """Per word, count windows of its last ``size`` occurrences firing every ``slide``.
 
     Every occurrence has value 1, so the window total is ``min(k, size)``.
+    With ``store``, the occurrences are written there once.
     """
     words = word_occurrences(lines, "line_id")
+    if store:
+        words = materialize(words, store)
     numbered = running_count(words, "word", [F.col("line_id"), F.col("position")],
                              bucket_of(F.col("line_id"), line_bucket), "occurrence")
     fired = numbered.where(F.col("occurrence") % F.lit(slide) == 0)
@@ -167,7 +176,8 @@ def count_window_words(lines: DataFrame, size: int = 10, slide: int = 5,
 def count_window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count windows of 10 occurrences every 5th occurrence, per word; also as text."""
     out = run_folder(spark, "count_window_word_count")
-    result = materialize(count_window_words(_lines(spark, base_dir)), f"{out}/windows")
+    result = materialize(count_window_words(_lines(spark, base_dir), store=f"{out}/words"),
+                         f"{out}/windows")
     write_text(result, f"{out}/text", render_csv("word", "total"))
     return result
 
