@@ -19,7 +19,7 @@ from tidepool.sources.files import materialize
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.sources.topics import decode_records, distinct_records, of_topic
 from tidepool.sources.upsert import ChangelogTable
-from tidepool.streaming.runner import run_available
+from tidepool.streaming.runner import run_available, use_disk_backed_state
 
 ORDERS = "shop.orders"
 
@@ -180,6 +180,7 @@ def orders_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
         table.apply(good, F.struct(*message_order()), batch_id)
         parsed.unpersist()
 
+    use_disk_backed_state(spark)
     writer = (stream.writeStream.foreachBatch(load)
                     .option("checkpointLocation", f"{run}/checkpoint"))
     run_available(writer)

@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Local mode runs every task in the driver JVM; give it room.
+    "spark.driver.memory": "8g",
 }
 
 

@@ -71,6 +71,9 @@ SCHEMAS = {
 }
 
 
+# Inputs whose rows are text to tokenize or parse (costly per row).
+TEXT_TABLES = {"text_lines", "telemetry_lines", "tick_lines", "topic_records"}
+
 # Session setting that bounds every landed-table stream's micro-batches.
 FILES_PER_TRIGGER = "tidepool.stream.maxFilesPerTrigger"
 
@@ -82,18 +85,20 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Batch read of one input table with its declared schema.
 
-    A table too small to be split across the cluster's cores (one file with
-    one row group reads as a single partition) is spread round-robin, so
-    per-row parsing before the first shuffle does not run in one task.
-    Large tables are read as they are.
+    A table of raw text too small to be split across the cluster's cores
+    (one file with one row group reads as a single partition) is spread
+    round-robin, so per-row parsing before the first shuffle does not run in
+    one task.  Large tables, and tables whose rows need no parsing, are read
+    as they are.
     """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(base_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        df = df.repartition(cores)
+    if name in TEXT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() * 2 <= cores:
+            df = df.repartition(cores)
     return df
 
 
