@@ -15,6 +15,7 @@ from conftest import data_root
 from oracle import assert_same, duck, spark_rows
 from tidepool.plans import joins, load, orders, telemetry, topics, words
 from tidepool.sources.tables import FILES_PER_TRIGGER, SCHEMAS
+from tidepool.streaming.delivery import BufferedLoad
 from tidepool.streaming.runner import run_available, sink_writer
 from tidepool.streaming.stateful import (count_window_firings, running_occurrences,
                                          top_speed_firings)
@@ -144,3 +145,20 @@ def test_landed_pieces_keep_every_row(landed):
         parts = sum(pq.read_table(os.path.join(dst, f"{table}.parquet", f)).num_rows
                     for f in os.listdir(os.path.join(dst, f"{table}.parquet")))
         assert parts == whole
+
+
+def test_buffered_load_writes_only_full_loads(spark):
+    tmp = tempfile.mkdtemp(prefix="buffered-")
+    src = os.path.join(data_root(), "sf0.001")
+    land_in_pieces(src, tmp, "topic_records", 5)
+    stream = spark.readStream.schema(SCHEMAS["topic_records"]).option("maxFilesPerTrigger", 1) \
+        .parquet(os.path.join(tmp, "topic_records.parquet"))
+    loader = BufferedLoad(spark, os.path.join(tmp, "load"), min_records=300)
+    query = run_available(stream.writeStream.foreachBatch(loader)
+                          .option("checkpointLocation", os.path.join(tmp, "checkpoint")))
+    loader.finish(max(p["batchId"] for p in query.recentProgress))
+    sizes = sorted((r.load, r.n) for r in spark.read.parquet(os.path.join(tmp, "load", "table"))
+                   .groupBy("load").count().withColumnRenamed("count", "n").collect())
+    assert all(n >= 300 for _, n in sizes[:-1])
+    total = pq.read_table(os.path.join(src, "topic_records.parquet")).num_rows
+    assert sum(n for _, n in sizes) == total

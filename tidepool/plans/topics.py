@@ -22,9 +22,10 @@ from tidepool.operators.windows import window_reduce
 from tidepool.session import run_folder
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.sources.topics import decode_records, distinct_records, of_topic, write_topic
-from tidepool.streaming.delivery import publish_in_batches
+from tidepool.streaming.delivery import BufferedLoad, publish_in_batches
 from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, marker_stream,
-                                       run_available, sink_writer, throughput, write_metrics)
+                                       run_available, sink_writer, throughput,
+                                       use_disk_backed_state, write_metrics)
 
 CLOCK = "clock.messages"
 LEDGER = "ledger.counters"
@@ -306,18 +307,25 @@ FROM ({DISTINCT_RECORDS_SQL}) WHERE topic = '{LEDGER}'
 def buffered_batch_load(spark: SparkSession, base_dir: str, min_records: int = 200) -> DataFrame:
     """Resumable load of all topics into one table, each record once.
 
-    Every micro-batch is written before its read positions are committed, so
-    a restart resumes after the last loaded batch.  With a broker source the
-    same job reads through ``read_topics(..., min_records=200)``, which makes
-    each load wait for at least 200 new records (the last load may be
-    smaller); the landed folder is taken a file at a time.
+    Records are buffered durably and loaded into the table only when at least
+    ``min_records`` new ones have accumulated (the final load may be
+    smaller); read positions are committed after the load is written, so a
+    restart resumes after the last committed micro-batch with nothing lost
+    or loaded twice.  With a broker source, ``read_topics(...,
+    min_records=...)`` also makes Spark wait for that many new records.
     """
     run = run_folder(spark, "buffered_batch_load")
     records = decode_records(distinct_records(_topic_stream(spark, base_dir))).select(
         "topic", "partition", "offset", "key", "value", "timestamp")
-    query = run_available(sink_writer(records, f"{run}/table", f"{run}/checkpoint"))
+    loader = BufferedLoad(spark, f"{run}/load", min_records)
+    use_disk_backed_state(spark)
+    query = run_available(records.writeStream.foreachBatch(loader)
+                          .option("checkpointLocation", f"{run}/checkpoint"))
+    batches = [p["batchId"] for p in query.recentProgress]
+    if batches:
+        loader.finish(max(batches))
     write_metrics(spark, f"{run}/metrics", {**throughput([query]), "min_records": min_records})
-    return spark.read.parquet(f"{run}/table")
+    return loader.table()
 
 
 BUFFERED_BATCH_LOAD_SQL = f"""
