@@ -13,7 +13,7 @@ import pytest
 
 from conftest import data_root
 from oracle import assert_same, duck, spark_rows
-from tidepool.plans import joins, load, orders, telemetry, topics, words
+from tidepool.plans import joins, load, orders, telemetry, ticks, topics, words
 from tidepool.sources.tables import FILES_PER_TRIGGER, SCHEMAS
 from tidepool.streaming.delivery import BufferedLoad
 from tidepool.streaming.runner import run_available, sink_writer
@@ -59,6 +59,7 @@ def one_file_per_batch(spark):
 
 
 CASES = [
+    (ticks, "tick_window_summary"),
     (words, "timed_word_count"),
     (load, "streaming_key_session_totals"),
     (load, "streaming_sliding_keyed_sum"),

@@ -26,11 +26,14 @@ from tidepool.operators.prefix import bucket_of, with_earlier_buckets
 
 
 def watermark_trace(df: DataFrame, event_ms, order: str, delay_ms: int = 10_000,
-                    bucket_rows: int = 50_000) -> DataFrame:
+                    bucket_rows: int = 50_000, start_max: int = 0) -> DataFrame:
     """Adds ``max_ms``, ``watermark_ms`` (after the row) and ``watermark_before_ms``.
 
     ``order`` is the arrival order (a unique, integral column such as a line
     id); ``bucket_rows`` is the width of the order buckets the scan works on.
+    ``start_max`` is the highest event time of records that came before this
+    input (0 when it is the whole stream), so a stream can be marked one
+    micro-batch at a time.
     """
     e = col_of(event_ms)
     rows = df.withColumn("_e", e).withColumn("_b", bucket_of(F.col(order), bucket_rows))
@@ -38,7 +41,7 @@ def watermark_trace(df: DataFrame, event_ms, order: str, delay_ms: int = 10_000,
     w = Window.partitionBy("_b").orderBy(order)
     upto = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, 0))
     before = F.max("_e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    zero = F.lit(0).cast("bigint")
+    zero = F.lit(max(0, start_max)).cast("bigint")
     rows = (rows.withColumn("max_ms", F.greatest(zero, F.col("_carry"), upto))
                 .withColumn("watermark_ms", F.col("max_ms") - F.lit(delay_ms))
                 .withColumn("watermark_before_ms",
@@ -47,13 +50,14 @@ def watermark_trace(df: DataFrame, event_ms, order: str, delay_ms: int = 10_000,
 
 
 def mark_late(df: DataFrame, event_ms, order: str, size_ms: int = 10_000,
-              delay_ms: int = 10_000, bucket_rows: int = 50_000) -> DataFrame:
+              delay_ms: int = 10_000, bucket_rows: int = 50_000, start_max: int = 0) -> DataFrame:
     """Adds ``window_start_ms``, ``watermark_before_ms`` and ``is_late``.
 
     A record is late when its tumbling window of ``size_ms`` had closed
     before it arrived.  Callers drop or keep late rows as they wish.
     """
-    rows = watermark_trace(df, event_ms, order, delay_ms, bucket_rows).drop("max_ms", "watermark_ms")
+    rows = watermark_trace(df, event_ms, order, delay_ms, bucket_rows, start_max).drop(
+        "max_ms", "watermark_ms")
     start = floor_to(col_of(event_ms), size_ms)
     return (rows.withColumn("window_start_ms", start)
                 .withColumn("is_late", F.coalesce(

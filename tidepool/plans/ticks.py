@@ -135,22 +135,75 @@ def window_summary_text(df: DataFrame, start_ms: str, end_ms: str) -> DataFrame:
                      ms_text(start_ms).alias("window_start"), ms_text(end_ms).alias("window_end"))
 
 
+class OnTimeWindowCounts:
+    """``foreachBatch`` writer applying the per-line watermark across micro-batches.
+
+    Micro-batches arrive in arrival order.  Each one is parsed (failures go
+    to the quarantine folder), its lines are marked late against the highest
+    event time of all earlier micro-batches plus the lines before them in the
+    batch, and the on-time lines are summed per key and window into a
+    partial table of that micro-batch; the batch's highest event time is
+    recorded last.  Re-running a micro-batch rewrites its own folders only,
+    so the result is the same after a restart.  ``summary`` combines the
+    partials: counts add up, first/last times take the min/max.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _high_before(self, batch_id: int) -> int:
+        try:
+            highs = self.spark.read.parquet(f"{self.path}/highs")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            return 0
+        row = highs.where(F.col("batch") < batch_id).agg(F.max("high")).first()
+        return 0 if row[0] is None else int(row[0])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parsed_ticks(batch).persist()
+        parsed.where(~F.col("ok")).select("line_id", "value", "reason") \
+            .write.mode("overwrite").parquet(f"{self.path}/quarantine/batch={batch_id}")
+        ticks = parsed.where("ok").select("line_id", "key", "event_ms")
+        late = mark_late(ticks, "event_ms", "line_id", WINDOW_MS, DELAY_MS,
+                         start_max=self._high_before(batch_id))
+        (late.where(~F.col("is_late")).groupBy("key", "window_start_ms")
+             .agg(F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("first"),
+                  F.max("event_ms").alias("last"))
+             .write.mode("overwrite").parquet(f"{self.path}/partials/batch={batch_id}"))
+        ticks.agg(F.max("event_ms").alias("high")).write.mode("overwrite") \
+            .parquet(f"{self.path}/highs/batch={batch_id}")
+        parsed.unpersist()
+
+    def summary(self) -> DataFrame:
+        try:
+            partials = self.spark.read.parquet(f"{self.path}/partials")
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            partials = self.spark.createDataFrame(
+                [], "key string, window_start_ms long, n long, first long, last long")
+        out = partials.groupBy("key", "window_start_ms").agg(
+            F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+        out = out.withColumn("window_end_ms", F.try_add(F.col("window_start_ms"), F.lit(WINDOW_MS)))
+        return window_summary_text(out, "window_start_ms", "window_end_ms")
+
+
 def tick_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key and 10 s window: count and first/last times of the on-time lines.
 
-    Lines that fail to parse are set aside in a quarantine table; late lines
-    (by the per-line watermark rule) are dropped.
+    Lines are read as a stream from the landing folder; lines that fail to
+    parse are set aside, and late lines (by the per-line watermark, carried
+    from one micro-batch to the next) are dropped.
     """
-    out = run_folder(spark, "tick_window_summary")
-    parsed = materialize(parsed_ticks(_lines(spark, base_dir)), f"{out}/parsed")
-    parsed.where(~F.col("ok")).select("line_id", "value", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    ticks = parsed.where("ok").select("line_id", "key", "event_ms")
-    late = mark_late(ticks, "event_ms", "line_id", WINDOW_MS, DELAY_MS).where(~F.col("is_late"))
-    summary = late.groupBy("key", "window_start_ms").agg(
-        F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("first"), F.max("event_ms").alias("last"))
-    summary = summary.withColumn("window_end_ms", F.try_add(F.col("window_start_ms"), F.lit(WINDOW_MS)))
-    return window_summary_text(summary, "window_start_ms", "window_end_ms")
+    run = run_folder(spark, "tick_window_summary")
+    counts = OnTimeWindowCounts(spark, f"{run}/state")
+    lines = stream_table(spark, base_dir, "tick_lines")
+    run_available(lines.writeStream.foreachBatch(counts)
+                  .option("checkpointLocation", f"{run}/checkpoint"))
+    return counts.summary()
 
 
 TICK_WINDOW_SUMMARY_SQL = f"""
