@@ -15,8 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.streaming.runner import use_disk_backed_state
-
 RECORD_ID = ["topic", "partition", "offset"]
 
 
@@ -86,8 +84,6 @@ def write_topic(df: DataFrame, topic: str, value, key=None, servers: str | None
     out = df.select(F.lit(topic).alias("topic"), key_col.cast("string").alias("key"),
                     val_col.cast("string").alias("value"),
                     *[c for c in df.columns if c in ("partition", "offset", "event_ms")])
-    if df.isStreaming:
-        use_disk_backed_state(df.sparkSession)
     if servers:
         out = out.select("topic", "key", "value")
         writer = (out.writeStream.option("checkpointLocation", checkpoint)

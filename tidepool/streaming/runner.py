@@ -41,24 +41,6 @@ def close_input(spark: SparkSession, folder: str, schema: T.StructType, row: tup
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
 
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session chose a provider.
-
-    Window, session, join and de-duplication state grows with the keys and
-    windows open at once; RocksDB keeps it on local disk with a bounded
-    memory footprint instead of on the JVM heap.  A stream keeps the provider
-    it started with (it is recorded in its checkpoint).
-    """
-    chosen = spark.sparkContext.getConf().contains(STATE_STORE)
-    current = spark.conf.get(STATE_STORE, None) or ""
-    if not chosen and (not current or current.endswith("HDFSBackedStateStoreProvider")):
-        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
-
-
 def run_available(writer, timeout_s: float | None = None) -> StreamingQuery:
     """Start ``writer`` (a configured DataStreamWriter) on all landed input and wait.
 
@@ -77,7 +59,6 @@ def run_available(writer, timeout_s: float | None = None) -> StreamingQuery:
 def sink_writer(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
                 fmt: str = "parquet", name: str | None = None):
     """A file sink with a checkpoint: exactly-once output across restarts."""
-    use_disk_backed_state(df.sparkSession)
     writer = (df.writeStream.format(fmt).outputMode(mode).option("path", path)
                 .option("checkpointLocation", checkpoint))
     if name:
