@@ -55,12 +55,15 @@ def decode_records(df: DataFrame, keep_binary: bool = False) -> DataFrame:
 def distinct_records(df: DataFrame, watermark: str = "10 minutes") -> DataFrame:
     """Each record once per ``(topic, partition, offset)``.
 
-    In streaming, the de-duplication state is kept for ``watermark`` of
-    broker time; redeliveries later than that would pass.
+    A redelivered record is a copy, identical in every column, so in batch
+    the whole envelope is de-duplicated: a hash aggregate on the row, with
+    no per-column "first" buffers to sort.  In streaming the ids are kept as
+    state for ``watermark`` of broker time; redeliveries later than that
+    would pass.
     """
     if df.isStreaming:
         return df.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def of_topic(df: DataFrame, topic: str) -> DataFrame:
