@@ -107,3 +107,26 @@ def with_earlier_buckets(df: DataFrame, keys, bucket: str,
 def bucket_of(order_value, width: int) -> Column:
     """Bucket number of an integral order value (line id, epoch ms)."""
     return F.floor(order_value / F.lit(width)).cast("bigint")
+
+
+def with_previous(df: DataFrame, keys, order, bucket: Column, cols, prefix: str = "previous_") -> DataFrame:
+    """Adds, per row, the ``cols`` of the row before it in its key (by ``order``).
+
+    A skew-safe ``lag``: rows are cut into ``bucket`` ranges of the order;
+    inside a bucket the previous row comes from a window over ``(key,
+    bucket)``, and a bucket's first row takes the last row of the key's
+    nearest earlier bucket from the bucket summaries.  The first row of a key
+    gets nulls.  ``order`` columns must give a total order within a key.
+    """
+    keys = names(keys)
+    order = names(order)
+    cols = names(cols)
+    pos = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                   *[F.col(c).alias(c) for c in cols])
+    rows = df.withColumn("_pos", pos).withColumn("_b", bucket)
+    rows = with_earlier_buckets(rows, keys, "_b", [("_carry", "last", F.max("_pos"))])
+    w = Window.partitionBy(*keys, "_b").orderBy(*[F.col(c) for c in order])
+    prev = F.coalesce(F.lag("_pos", 1).over(w), F.col("_carry"))
+    rows = rows.withColumn("_prev", prev)
+    return rows.select(*[c for c in df.columns],
+                       *[F.col(f"_prev.{c}").alias(prefix + c) for c in cols])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_order
 from tidepool.functions.text import is_blank
 from tidepool.operators.aggregate import latest_by_key
+from tidepool.operators.prefix import with_previous
 from tidepool.session import run_folder
 from tidepool.sources.files import materialize
 from tidepool.sources.tables import read_table, stream_table
@@ -156,6 +157,35 @@ FROM j GROUP BY 1
 """
 
 
+def order_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every applied order message with the values it replaced.
+
+    One row per parsed message, in message order per order id: the new
+    ``order_no`` / ``order_price`` and those of the order's previous parsed
+    message (null for its first message; rows of the starting table are not
+    messages).  The audit trail behind ``orders_to_database``.
+    """
+    parsed = parsed_orders(distinct_records(_records(spark, base_dir))).where("ok")
+    bucket = F.floor(F.unix_millis("timestamp") / F.lit(HISTORY_BUCKET_MS))
+    history = with_previous(parsed.select("order_id", "partition", "offset", "timestamp",
+                                          "order_no", "order_price"),
+                            "order_id", ["timestamp", "partition", "offset"], bucket,
+                            ["order_no", "order_price"])
+    return history.select("order_id", "partition", "offset", "timestamp", "order_no", "order_price",
+                          "previous_order_no", "previous_order_price")
+
+
+# Width of the broker-time buckets that spread an order id's messages.
+HISTORY_BUCKET_MS = 3_600_000
+
+ORDER_CHANGE_HISTORY_SQL = f"""
+SELECT oid AS order_id, "partition", "offset", "timestamp", ono AS order_no, price AS order_price,
+       lag(ono) OVER w AS previous_order_no, lag(price) OVER w AS previous_order_price
+FROM ({ORDERS_PARSE_SQL}) WHERE ok
+WINDOW w AS (PARTITION BY oid ORDER BY "timestamp", "partition", "offset")
+"""
+
+
 def orders_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream order messages into the orders table, latest message per order id.
 

@@ -19,6 +19,7 @@ from tidepool.functions.timecols import from_ms
 from tidepool.operators.aggregate import best_by_value
 from tidepool.operators.eventtime import order_violations
 from tidepool.operators.sketches import per_group_quantiles
+from tidepool.operators.prefix import bucket_of, with_previous
 from tidepool.operators.triggers import distance_firings, trailing_best
 from tidepool.operators.windows import window_reduce
 from tidepool.session import run_folder
@@ -148,6 +149,42 @@ SELECT line_id, car_id, distance, previous_anchor FROM chain WHERE fired
 DISTANCE_TRIGGER_FIRINGS_SQL = FIRINGS_SQL
 
 
+def telemetry_firing_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per car, how far and how long apart consecutive distance-trigger firings are.
+
+    One row per firing after a car's first: the firing's line id, the previous
+    firing's line id, the distance and event time covered since it.  A quick
+    check of the 50 m trigger on real fleets: long gaps in time mean a car
+    crawled or stalled, large distances mean readings were sparse.
+    """
+    readings = _stored_readings(spark, base_dir, "telemetry_firing_gaps")
+    fired = distance_firings(readings, "car_id", "line_id", "distance", 50.0) \
+        .join(readings.select("car_id", "line_id", "ts_ms"), ["car_id", "line_id"])
+    gaps = with_previous(fired, "car_id", ["line_id"], bucket_of(F.col("line_id"), FIRING_BUCKET),
+                         ["line_id", "distance", "ts_ms"])
+    return gaps.where(F.col("previous_line_id").isNotNull()).select(
+        "car_id", "line_id", "previous_line_id",
+        (F.col("distance") - F.col("previous_distance")).alias("distance_m"),
+        (F.col("ts_ms") - F.col("previous_ts_ms")).alias("elapsed_ms"))
+
+
+# Line ids per bucket when pairing a car's consecutive firings.
+FIRING_BUCKET = 50_000
+
+TELEMETRY_FIRING_GAPS_SQL = f"""
+WITH f AS ({FIRINGS_SQL}),
+r AS ({READINGS_SQL}),
+g AS (SELECT f.car_id, f.line_id, f.distance, r.ts_ms,
+             lag(f.line_id) OVER w AS previous_line_id, lag(f.distance) OVER w AS previous_distance,
+             lag(r.ts_ms) OVER w AS previous_ts_ms
+      FROM f JOIN r ON r.line_id = f.line_id
+      WINDOW w AS (PARTITION BY f.car_id ORDER BY f.line_id))
+SELECT car_id, line_id, previous_line_id, distance - previous_distance AS distance_m,
+       ts_ms - previous_ts_ms AS elapsed_ms
+FROM g WHERE previous_line_id IS NOT NULL
+"""
+
+
 def telemetry_order_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings older than a reading of the same car that arrived before them."""
     readings = _stored_readings(spark, base_dir, "telemetry_order_violations")

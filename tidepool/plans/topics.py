@@ -10,13 +10,13 @@ stopped job resumes where it left off; with a broker they would read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_message_time
 from tidepool.functions.timecols import epoch_ms, from_ms
 from tidepool.operators.eventtime import partition_watermarks as partition_progress
-from tidepool.operators.prefix import with_earlier_buckets
+from tidepool.operators.prefix import with_previous
 from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.windows import window_reduce
 from tidepool.session import run_folder
@@ -182,23 +182,50 @@ def heartbeat_gaps(spark: SparkSession, base_dir: str, gap_ms: int = 10_000) ->
     """Consecutive heartbeats of a node more than ``gap_ms`` apart.
 
     A node's beats are ordered by ``(timestamp, partition, offset)``; the
-    previous beat is found inside hourly buckets, and for a bucket's first
-    beat in the nearest earlier bucket of that node.
+    previous beat is found within hourly buckets of broker time, and for a
+    bucket's first beat in the node's nearest earlier bucket.
     """
     beats = _decoded(spark, base_dir, HEARTBEATS).where(F.col("key").isNotNull()).select(
         F.col("key").alias("node"), "partition", "offset", "timestamp")
-    beats = beats.withColumn("_pos", F.struct("timestamp", "partition", "offset")) \
-                 .withColumn("_b", F.floor(epoch_ms("timestamp") / F.lit(BEAT_BUCKET_MS)))
-    beats = with_earlier_buckets(beats, "node", "_b", [("_carry", "last", F.max("_pos"))])
-    w = Window.partitionBy("node", "_b").orderBy("_pos")
-    prev = F.coalesce(F.lag("_pos", 1).over(w), F.col("_carry"))
-    pairs = beats.withColumn("_prev", prev).where(F.col("_prev").isNotNull())
-    pairs = pairs.select("node", "partition", "offset", F.col("_prev.timestamp").alias("previous_ts"),
-                         F.col("timestamp").alias("ts"),
-                         (epoch_ms("timestamp") - epoch_ms(F.col("_prev.timestamp"))).alias("gap_ms"))
+    bucket = F.floor(epoch_ms("timestamp") / F.lit(BEAT_BUCKET_MS))
+    pairs = with_previous(beats, "node", ["timestamp", "partition", "offset"], bucket, ["timestamp"])
+    pairs = pairs.where(F.col("previous_timestamp").isNotNull()).select(
+        "node", "partition", "offset", F.col("previous_timestamp").alias("previous_ts"),
+        F.col("timestamp").alias("ts"),
+        (epoch_ms("timestamp") - epoch_ms("previous_timestamp")).alias("gap_ms"))
     return pairs.where(F.col("gap_ms") > gap_ms)
 
 
+def heartbeat_gap_summary(spark: SparkSession, base_dir: str, gap_ms: int = 10_000) -> DataFrame:
+    """Per node: heartbeats, silences longer than ``gap_ms`` and the longest one.
+
+    A health view of the heartbeat log: nodes with many or long silences are
+    the ones to look at.  Nodes whose beats never pause that long have zero
+    silences and a null longest silence.
+    """
+    beats = _decoded(spark, base_dir, HEARTBEATS).where(F.col("key").isNotNull()).select(
+        F.col("key").alias("node"), "partition", "offset", "timestamp")
+    bucket = F.floor(epoch_ms("timestamp") / F.lit(BEAT_BUCKET_MS))
+    pairs = with_previous(beats, "node", ["timestamp", "partition", "offset"], bucket, ["timestamp"])
+    gap = epoch_ms("timestamp") - epoch_ms("previous_timestamp")
+    silent = gap > F.lit(gap_ms)
+    return pairs.groupBy("node").agg(
+        F.count(F.lit(1)).alias("beats"),
+        F.count(F.when(silent, F.lit(1))).alias("silences"),
+        F.max(F.when(silent, gap)).alias("longest_silence_ms"))
+
+
+HEARTBEAT_GAP_SUMMARY_SQL = f"""
+WITH b AS (SELECT decode(key) AS node, "partition", "offset", "timestamp" AS ts
+           FROM ({DISTINCT_RECORDS_SQL}) WHERE topic = '{HEARTBEATS}' AND key IS NOT NULL),
+p AS (SELECT *, epoch_ms(ts) - epoch_ms(lag(ts) OVER (PARTITION BY node ORDER BY ts, "partition", "offset"))
+                AS gap FROM b)
+SELECT node, count(*) AS beats, count(*) FILTER (WHERE gap > 10000) AS silences,
+       max(gap) FILTER (WHERE gap > 10000) AS longest_silence_ms
+FROM p GROUP BY node
+"""
+
+
 HEARTBEAT_GAPS_SQL = f"""
 WITH b AS (SELECT decode(key) AS node, "partition", "offset", "timestamp" AS ts
            FROM ({DISTINCT_RECORDS_SQL}) WHERE topic = '{HEARTBEATS}' AND key IS NOT NULL),
