@@ -72,6 +72,8 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="tidepool-")
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint() writes under the context's checkpoint folder.
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
