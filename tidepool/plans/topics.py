@@ -10,7 +10,7 @@ stopped job resumes where it left off; with a broker they would read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_message_time
@@ -178,6 +178,34 @@ FROM p
 """
 
 
+def partition_lag_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per partition of timed messages and minute of broker time: event-time lag.
+
+    For each minute, every partition's highest embedded event time is
+    compared with the most advanced partition of that minute; a partition
+    that keeps trailing is stalled or backlogged.  The cross-partition step
+    runs per minute over one row per partition.
+    """
+    times = message_times(_decoded(spark, base_dir, CLOCK)).where("ok")
+    per = window_reduce(times, "partition", "timestamp", 60_000,
+                        F.count(F.lit(1)).alias("messages"),
+                        F.max("event_ms").alias("max_event_ms"), with_end=False)
+    minute = Window.partitionBy("window_start")
+    return per.withColumn("lag_ms", F.max("max_event_ms").over(minute) - F.col("max_event_ms")) \
+        .select("partition", "window_start", "messages", "max_event_ms", "lag_ms")
+
+
+PARTITION_LAG_PER_MINUTE_SQL = f"""
+WITH p AS (
+  SELECT "partition", epoch_us("timestamp") - epoch_us("timestamp") % 60000000 AS w,
+         count(*) AS messages, max(event_ms) AS max_event_ms
+  FROM ({MESSAGE_TIMES_SQL}) WHERE event_ms IS NOT NULL GROUP BY 1, 2)
+SELECT "partition", to_timestamp(w / 1000000) AS window_start, messages, max_event_ms,
+       max(max_event_ms) OVER (PARTITION BY w) - max_event_ms AS lag_ms
+FROM p
+"""
+
+
 def heartbeat_gaps(spark: SparkSession, base_dir: str, gap_ms: int = 10_000) -> DataFrame:
     """Consecutive heartbeats of a node more than ``gap_ms`` apart.
 
