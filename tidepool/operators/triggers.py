@@ -166,20 +166,3 @@ def trailing_best(readings: DataFrame, keys, order: str, ts: str, value: str,
                        F.col("_o").alias(f"best_{order}"),
                        F.col("_v").alias(f"best_{value}"),
                        *[F.col(f"_c_{c}").alias(f"best_{c}") for c in carry])
-
-
-def triggered_best(readings: DataFrame, keys, order: str, ts: str, value: str, measure: str,
-                   threshold: float = 50.0, horizon: int = 10_000, carry=(),
-                   bucket_rows: int = 50_000) -> DataFrame:
-    """At every distance firing, the best reading of the trailing horizon.
-
-    Output: keys, ``fired_<order>`` and the emitted reading's ``order``,
-    ``value`` and ``carry`` columns.  The same reading can be emitted by
-    several firings; rows are never merged.
-    """
-    keys = names(keys)
-    carry = names(carry)
-    fired = distance_firings(readings, keys, order, measure, threshold).select(*keys, order)
-    best = trailing_best(readings, keys, order, ts, value, horizon, fired,
-                         [*carry, ts, measure] if ts not in carry else carry, bucket_rows)
-    return best
