@@ -8,10 +8,12 @@ from tidepool.functions import (is_blank, parse_message_time, parse_order, parse
                                 parse_tick, whitespace_tokens, word_tokens)
 from tidepool.operators.aggregate import (count_window_sums, filter_groups, grouped_sum,
                                           running_totals, sql_query)
-from tidepool.operators.eventtime import mark_late, order_violations, watermark_trace
+from tidepool.functions.text import prefix_values, suffix_values
+from tidepool.operators.eventtime import (mark_late, order_violations, watermark_trace,
+                                          with_arrival_time, with_event_time)
 from tidepool.operators.prefix import bucket_of
-from tidepool.operators.windows import (session_totals, sliding_sum, tumbling_sum, window_join,
-                                        window_pair_counts)
+from tidepool.operators.windows import (session_totals, sliding_sum, tumbling_sum, window_apply,
+                                        window_join, window_pair_counts, window_values)
 from tidepool.plans.telemetry import top_speeds
 from tidepool.plans.ticks import window_summary_text
 
@@ -210,3 +212,28 @@ def test_top_speed_golden_prefix(spark):
     out = top_speeds(_readings(spark, rows)).collect()
     assert sorted((r.fired_line_id, r.line_id) for r in out) == [
         (5, 1), (8, 7), (12, 7), (16, 7), (20, 14)]
+
+
+def test_window_apply_matches_window_values(spark):
+    rows = [("k", ts(t), v) for t, v in [(5, 3), (1, None), (1, 2), (12000, 7), (9999, 1)]]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, value long")
+
+    def ordered_values(pdf):
+        pdf = pdf.assign(_null=pdf["value"].notna()).sort_values(["ts", "_null", "value"])
+        return pdf.iloc[:1][["key", "window_start"]].assign(values=[list(pdf["value"])])
+
+    applied = window_apply(df, "key", "ts", 10_000, ordered_values,
+                           "key string, window_start timestamp, values array<long>")
+    got = sorted((r.window_start, r["values"]) for r in applied.collect())
+    want = sorted((r.window_start, r["values"]) for r in window_values(df, "key", "ts", "value").collect())
+    assert got == want == [(ts(0), [None, 2, 3, 1]), (ts(10000), [7])]
+
+
+def test_relay_values_and_time_columns(spark):
+    df = spark.createDataFrame([("a,5",), (None,)], "value string")
+    out = df.select(prefix_values("value").alias("p"), suffix_values("value").alias("s")).collect()
+    assert [(r.p, r.s) for r in out] == [("PREFIX:a,5", "a,5!!!"), (None, "null!!!")]
+    timed = with_event_time(spark.createDataFrame([(1500,)], "ms long"), "ms")
+    assert timed.first().event_time == ts(1500)
+    stamped = with_arrival_time(spark.createDataFrame([(1,)], "x int"))
+    assert stamped.first().arrival_time is not None

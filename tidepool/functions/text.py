@@ -81,3 +81,16 @@ def render_words(*parts, sep: str = " ") -> Column:
     """
     cols = [F.coalesce(col_of(p).cast("string"), F.lit("null")) for p in parts]
     return F.concat_ws(sep, *cols)
+
+
+def prefix_values(text, prefix: str = "PREFIX:") -> Column:
+    """``prefix`` + the whole text (a null text stays null)."""
+    return F.concat(F.lit(prefix), col_of(text))
+
+
+def suffix_values(text, suffix: str = "!!!", null_as: str | None = "null") -> Column:
+    """The text + ``suffix``; a null text is written as ``null_as`` first."""
+    c = col_of(text)
+    if null_as is not None:
+        c = F.coalesce(c, F.lit(null_as))
+    return F.concat(c, F.lit(suffix))

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.timecols import floor_to
+from tidepool.functions.timecols import floor_to, from_ms
 from tidepool.functions.util import col_of, names
 from tidepool.operators.prefix import bucket_of, with_earlier_buckets
 
@@ -98,3 +98,21 @@ def partition_watermarks(df: DataFrame, partition: str, event_ms, position: str)
     return (per.withColumn("watermark_ms", F.col("max_event_ms") - F.lit(1))
                .withColumn("lag_ms", F.max("max_event_ms").over(everyone) - F.col("max_event_ms"))
                .withColumn("source_watermark_ms", F.min("watermark_ms").over(everyone)))
+
+
+def with_event_time(df: DataFrame, ts_ms, delay_ms: int = 10_000, name: str = "event_time") -> DataFrame:
+    """Adds ``name``, the timestamp of epoch milliseconds ``ts_ms``, with a watermark.
+
+    On a stream, Spark keeps the watermark ``delay_ms`` behind the highest
+    event time seen so far and closes windows and state behind it; on a
+    table the watermark is a no-op and only the column is added.
+    """
+    out = df.withColumn(name, from_ms(ts_ms))
+    return out.withWatermark(name, f"{delay_ms} milliseconds") if df.isStreaming else out
+
+
+def with_arrival_time(df: DataFrame, source_col: str | None = None, name: str = "arrival_time") -> DataFrame:
+    """Adds ``name``: the source's own arrival / ingestion timestamp when it has
+    one (``source_col``), else the processing time of the (micro-)batch."""
+    stamp = F.col(source_col) if source_col else F.current_timestamp()
+    return df.withColumn(name, stamp)

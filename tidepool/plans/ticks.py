@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_tick
 from tidepool.functions.timecols import from_ms, ms_text, utc_text
-from tidepool.operators.eventtime import mark_late, watermark_trace
+from tidepool.operators.eventtime import mark_late, watermark_trace, with_event_time
 from tidepool.session import run_folder
 from tidepool.sources.files import materialize
 from tidepool.sources.tables import SCHEMAS, read_table, stream_table
@@ -216,11 +216,11 @@ FROM ({LATE_TICKS_SQL}) WHERE NOT is_late GROUP BY key, window_start_ms
 
 
 def streaming_tick_window_summary(spark: SparkSession, base_dir: str,
-                                  delay: str = "10 seconds") -> DataFrame:
+                                  delay_ms: int = DELAY_MS) -> DataFrame:
     """The 10 s window summary as a live stream under Spark's own watermark.
 
     Spark advances the watermark once per micro-batch (to the highest event
-    time seen minus ``delay``) and drops records for windows already closed
+    time seen minus ``delay_ms``) and drops records for windows already closed
     by it; each window is written once, when it closes.  This is more lenient
     than the per-line rule of ``tick_window_summary``: a late line in the same
     micro-batch as the line that closed its window still counts.  Lines
@@ -231,8 +231,7 @@ def streaming_tick_window_summary(spark: SparkSession, base_dir: str,
     source = landed.unionByName(marker_stream(spark, f"{run}/end", SCHEMAS["tick_lines"]))
     parsed = parsed_ticks(source)
     failed = parsed.where(~F.col("ok")).select("line_id", "value", "reason")
-    ticks = (parsed.where("ok").withColumn("event_time", from_ms("event_ms"))
-                   .withWatermark("event_time", delay))
+    ticks = with_event_time(parsed.where("ok"), "event_ms", delay_ms)
     windows = (ticks.groupBy("key", F.window("event_time", f"{WINDOW_MS} milliseconds"))
                     .agg(F.count(F.lit(1)).alias("n"), F.min("event_ms").alias("first"),
                          F.max("event_ms").alias("last")))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_message_time
+from tidepool.functions.text import prefix_values, suffix_values
 from tidepool.functions.timecols import epoch_ms, from_ms
 from tidepool.operators.eventtime import partition_watermarks as partition_progress
 from tidepool.operators.prefix import with_previous
@@ -282,7 +283,7 @@ def prefix_relay(spark: SparkSession, base_dir: str, prefix: str = "PREFIX:") ->
     run = run_folder(spark, "prefix_relay")
     times = message_times(decode_records(distinct_records(_topic_stream(spark, base_dir, CLOCK))))
     relayed = times.where("ok").select("partition", "offset",
-                                       F.concat(F.lit(prefix), F.col("message")).alias("value"),
+                                       prefix_values("message", prefix).alias("value"),
                                        "event_ms", from_ms("event_ms").alias("event_time"))
     failed = times.where(~F.col("ok")).select("partition", "offset", "timestamp", "message", "reason")
     run_available(write_topic(relayed, "clock.prefixed", "value", path=f"{run}/topic",
@@ -302,7 +303,7 @@ def suffix_relay(spark: SparkSession, base_dir: str, suffix: str = "!!!") -> Dat
     run = run_folder(spark, "suffix_relay")
     records = decode_records(distinct_records(_topic_stream(spark, base_dir, LEDGER)))
     out = records.select("partition", "offset", "key",
-                         F.concat(F.coalesce(F.col("value"), F.lit("null")), F.lit(suffix)).alias("value"))
+                         suffix_values("value", suffix).alias("value"))
     run_available(write_topic(out, "ledger.suffixed", "value", key="key", path=f"{run}/topic",
                               checkpoint=f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/topic").select("partition", "offset", "key", "value")
