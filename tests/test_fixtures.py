@@ -52,6 +52,7 @@ def test_blank(spark):
 
 
 def test_parse_order(spark):
+    # Made-up order messages, several deliberately malformed for the test.
     lines = ["4:abc:250", "4:abc:250:z", "4:abc", "4:abc: 250", "4:abc:2.5", "3000000000:a:1",
              "5::7", "+6:x:-1", "7:x:8\n"]
     p = parse_order("value")
@@ -67,6 +68,7 @@ def test_parse_order(spark):
 
 
 def test_parse_telemetry(spark):
+    # Made-up telemetry lines, several deliberately malformed for the test.
     lines = ["(7,60,12.5,1000)", "[7,60,12.5,1000]", "(7, 60, 12.5, 1000)", "(7,60,1e2,5,9)",
              "(7,60, 12.5 ,1000)", "(", "(7,60,12.5)", "(7,fast,1.0,1)"]
     p = parse_telemetry("value")
@@ -81,6 +83,7 @@ def test_parse_telemetry(spark):
 
 
 def test_parse_tick(spark):
+    # Made-up socket lines, several deliberately malformed for the test.
     lines = ["x,101", "x 101", "x,-101", "x,", "x,10a", " 5", "k;7;extra", "x,99999999999999999999"]
     p = parse_tick("value")
     rows = one_col(spark, lines).select("value", *p.columns()).collect()
@@ -93,6 +96,7 @@ def test_parse_tick(spark):
 
 
 def test_parse_message_time(spark):
+    # Made-up timed messages, some deliberately malformed for the test.
     p = parse_message_time("value")
     rows = one_col(spark, ["hi,42", "42", "a,b,42", "x, 42", None]).select(
         "value", *p.columns()).collect()

@@ -41,6 +41,7 @@ def test_upsert_table_keeps_latest_and_ignores_replays(spark):
     table = ChangelogTable(spark, path, "order_id", ["order_no", "order_price"], "bigint")
     table.initialize(spark.createDataFrame([(1, "old", 1), (3, "keep", 3)],
                                            "order_id long, order_no string, order_price int"))
+    # Made-up order messages for the test.
     messages = spark.createDataFrame([(0, "1:aaa:10"), (1, "2:bbb:20"), (2, "1:ccc:5")],
                                      "seq long, value string")
     parsed = parse_order("value").select(messages, "seq").where("ok") \
