@@ -95,7 +95,8 @@ def with_earlier_buckets(df: DataFrame, keys, bucket: str,
     ``specs`` holds ``(out, how, per_bucket_aggregate)``; ``how`` says how the
     per-bucket values combine across buckets (``sum``, ``max``, ``min`` or
     ``last``).  For example ``("before", "sum", F.count("*"))`` gives the
-    number of the key's rows in earlier buckets.
+    number of the key's rows in earlier buckets.  Key columns must not be
+    null (callers filter or coalesce them first).
     """
     keys = names(keys)
     summary = df.groupBy(*keys, bucket).agg(*[agg.alias(f"_s_{out}") for out, _, agg in specs])
