@@ -151,6 +151,9 @@ class OnTimeWindowCounts:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # Before the first micro-batch the highest event time is 0.
+        spark.createDataFrame([(0,)], "high long").write.mode("overwrite") \
+            .parquet(f"{self.path}/highs/batch=-1")
 
     def _high_before(self, batch_id: int) -> int:
         try:
