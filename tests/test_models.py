@@ -11,9 +11,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidepool.operators.aggregate import count_window_sums, running_totals
+from tidepool.operators.aggregate import best_by_value, count_window_sums, running_totals
 from tidepool.operators.eventtime import mark_late, order_violations
-from tidepool.operators.prefix import bucket_of
+from tidepool.operators.prefix import bucket_of, with_previous
 from tidepool.operators.triggers import distance_firings, trailing_best
 from tidepool.operators.windows import session_totals, sliding_sum
 
@@ -184,3 +184,31 @@ def test_top_speed_model(spark, seed):
                          bucket_rows=16).collect()
     assert sorted((r.car_id, r.line_id, r.best_line_id, r.best_speed) for r in best) == \
         sorted((c, line, b, sp) for c, line, _, b, sp in want)
+
+
+@SETTINGS
+@given(rows=rows_strategy)
+def test_previous_row_model(spark, rows):
+    df = _frame(spark, rows)
+    out = with_previous(df, "key", ["ts", "seq"], bucket_of(F.unix_millis("ts"), 23), ["seq", "value"])
+    got = sorted(((r.seq, r.previous_seq, r.previous_value) for r in out.collect()), key=repr)
+    last, want = {}, []
+    for i, (k, t, v) in sorted(enumerate(rows), key=lambda x: (x[1][1], x[0])):
+        prev = last.get(k)
+        want.append((i, prev[0] if prev else None, prev[1] if prev else None))
+        last[k] = (i, v)
+    assert got == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(-2 ** 31, 2 ** 31 - 1),
+                               st.integers(-2 ** 62, 2 ** 62)), min_size=1, max_size=40,
+                     unique_by=lambda r: r[2]))
+def test_best_by_value_model(spark, rows):
+    df = spark.createDataFrame(rows, "key string, value int, ord long")
+    got = {r.key: (r.value, r.ord) for r in best_by_value(df, "key", ["value", "ord"], "value", "ord").collect()}
+    want = {}
+    for k, v, o in rows:
+        if k not in want or (v, -o) > (want[k][0], -want[k][1]):
+            want[k] = (v, o)
+    assert got == want
