@@ -15,8 +15,10 @@ from conftest import data_root
 from oracle import assert_same, duck, spark_rows
 from tidepool.plans import joins, load, orders, telemetry, ticks, topics, words
 from tidepool.sources.tables import FILES_PER_TRIGGER, SCHEMAS
-from tidepool.streaming.delivery import BufferedLoad
-from tidepool.streaming.runner import run_available, sink_writer
+from tidepool.sources.topics import decode_records, distinct_records
+from tidepool.streaming.delivery import BufferedLoad, publish_in_batches
+from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, marker_stream, run_available,
+                                       sink_writer)
 from tidepool.streaming.stateful import (count_window_firings, running_occurrences,
                                          top_speed_firings)
 
@@ -163,3 +165,35 @@ def test_buffered_load_writes_only_full_loads(spark):
     assert all(n >= 300 for _, n in sizes[:-1])
     total = pq.read_table(os.path.join(src, "topic_records.parquet")).num_rows
     assert sum(n for _, n in sizes) == total
+
+
+def test_batched_publish_releases_only_whole_batches(spark):
+    tmp = tempfile.mkdtemp(prefix="publish-")
+    src = os.path.join(data_root(), "sf0.001")
+    land_in_pieces(src, tmp, "topic_records", 3)
+    schema = SCHEMAS["topic_records"]
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1) \
+        .parquet(os.path.join(tmp, "topic_records.parquet"))
+    stream = stream.where("topic = 'ledger.counters'").unionByName(
+        marker_stream(spark, os.path.join(tmp, "end"), schema))
+    records = decode_records(distinct_records(stream, watermark="1 minute")).select(
+        "partition", "offset", "key", "value", "timestamp")
+    writer = sink_writer(publish_in_batches(records, 10), os.path.join(tmp, "out"),
+                         os.path.join(tmp, "checkpoint"))
+    run_available(writer)
+    published = spark.read.parquet(os.path.join(tmp, "out"))
+    sizes = [r["count"] for r in published.groupBy("partition", "batch").count().collect()]
+    assert sizes and all(n == 10 for n in sizes)
+    close_input(spark, os.path.join(tmp, "end"), schema,
+                ("", -1, -1, None, None, END_OF_INPUT_TIME, 0))
+    run_available(writer)
+    final = spark.read.parquet(os.path.join(tmp, "out")).where("partition >= 0")
+    want = duckdb_counters(src)
+    assert sorted((r.partition, r.offset) for r in final.collect()) == want
+
+
+def duckdb_counters(src):
+    import duckdb
+    return sorted(duckdb.sql(f"""SELECT DISTINCT "partition", "offset"
+                                 FROM '{src}/topic_records.parquet'
+                                 WHERE topic = 'ledger.counters'""").fetchall())
