@@ -169,7 +169,7 @@ def read_archives(archives: DataFrame, id_type: str = "long") -> DataFrame:
                             rows, size = [], 0
                     yield _batch(rows)
 
-    files = archives.select("path").repartition("path")
+    files = archives.select("path").repartition(max(1, archives.count()))
     rows = files.mapInArrow(read, "page_id string, url string, record_type string, refers_to string, payload_bytes long, payload_digest string, payload binary")
     return rows.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")})
 
