@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,11 +23,14 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 #: The split pattern these vocabularies were made with; tokens never cross its matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: White space with the characters before it and after it always belongs to
-#: different matches of the split pattern, so a text may be cut in front of it.
-#: (Python also counts U+001C to U+001F as white space; the pattern doesn't.)
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_CACHED_CHUNKS = 500_000
+#: Pieces of a text that can be encoded alone: letters and digits, an apostrophe
+#: with letters, other marks, each with the white space before it.  No match of
+#: the split pattern crosses from one into the next.  (Python also counts U+001C
+#: to U+001F as white space; the pattern doesn't.)
+_SPACE = r"[^\S\x1c-\x1f]"
+_CHUNK = re.compile(rf"{_SPACE}*[^\W_]+|{_SPACE}*'[^\W_]+|{_SPACE}*(?:[^\w\s]|[_\x1c-\x1f])+|{_SPACE}+")
+_CACHED_CHUNKS = 200_000
+_ROWS = 250
 
 
 def byte_characters() -> dict[int, str]:
@@ -54,38 +58,56 @@ def build_tokenizer(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> To
     return tokenizer
 
 
+def _words_only(chunk: str) -> bool:
+    """Whether a chunk is one match of the split pattern: letters after one space at most."""
+    return chunk.isalpha() or chunk[0] == " " and chunk[1:].isalpha()
+
+
 class _Encoder:
     """Encodes texts chunk by chunk; a bounded cache holds the chunks met before."""
 
-    def __init__(self, data: bytes):
-        ranks = read_ranks(data)
-        self.tokenizer, self.ids = build_tokenizer(ranks), {}
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
-        self.lengths = np.array([len(token) for token in self.tokens])
+    def __init__(self, ranks: dict[bytes, int]):
+        self.split = build_tokenizer(ranks)
+        self.whole = Tokenizer(self.split.model)
+        self.characters = byte_characters()
+        self.ids: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         chunks = [_CHUNK.findall(text) for text in texts]
-        new = list({chunk for own in chunks for chunk in own if chunk not in self.ids})
-        if len(self.ids) + len(new) > _CACHED_CHUNKS:
+        if len(self.ids) > _CACHED_CHUNKS:
             self.ids = {}
-            new = list({chunk for own in chunks for chunk in own})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.ids.update(zip(new, (np.array(e.ids, np.int32).tobytes() for e in encoded)))
+        new = {chunk for own in chunks for chunk in own if chunk not in self.ids}
+        words = [chunk for chunk in new if _words_only(chunk)]
+        shown = [word.encode().decode("latin-1").translate(self.characters) for word in words]
+        others = [chunk for chunk in new if not _words_only(chunk)]
+        for tokenizer, own, given in ((self.whole, words, shown), (self.split, others, others)):
+            encoded = tokenizer.encode_batch_fast(given, add_special_tokens=False)
+            self.ids.update(zip(own, (array("i", e.ids).tobytes() for e in encoded)))
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, own)), np.int32) for own in chunks]
 
-    def starts(self, text: str, ids: np.ndarray) -> np.ndarray:
-        """The character each token starts in.  Tokens that split a character start in the same one."""
-        raw = np.frombuffer(text.encode(), np.uint8)
-        character = np.cumsum((raw & 0xC0) != 0x80) - 1
-        return character[np.cumsum(self.lengths[ids]) - self.lengths[ids]].astype(np.int32)
 
+def token_starts(text: str, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The character each token starts in, given the bytes of every token.
+    Tokens that split a character start in the same one."""
+    raw = np.frombuffer(text.encode(), np.uint8)
+    character = np.cumsum((raw & 0xC0) != 0x80) - 1
+    return character[np.cumsum(lengths[ids]) - lengths[ids]].astype(np.int32)
 
-@lru_cache(maxsize=2)
-def _encoder(file_name: str) -> _Encoder:
+
+@lru_cache(maxsize=1)
+def _tokens(file_name: str) -> list[bytes]:
+    """Each token's bytes, by id."""
     with open(SparkFiles.get(file_name), "rb") as file:
-        return _Encoder(file.read())
+        ranks = read_ranks(file.read())
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+@lru_cache(maxsize=1)
+def _encoder(file_name: str) -> _Encoder:
+    return _Encoder({token: rank for rank, token in enumerate(_tokens(file_name)) if token})
 
 
 def _shipped(df: DataFrame, ranks_path: str) -> str:
@@ -105,8 +127,8 @@ def _with_column(df: DataFrame, source: str, names: list[str], types: list[T.Dat
 
     def run(batches):
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), _ROWS):
+                part = batch.slice(start, _ROWS)
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.columns[-1])],
                                                  names=[f"c{i}" for i in range(len(kept))] + [f"n{i}" for i in range(len(names))])
 
@@ -130,10 +152,12 @@ def encode_texts(df: DataFrame, ranks_path: str, text_column: str = "text", ids_
     name = _shipped(df, ranks_path)
 
     def work(column):
-        encoder = _encoder(name)
         texts = [text or "" for text in column.to_pylist()]
-        ids = encoder.encode(texts)
-        return [_lists(ids), *([_lists([encoder.starts(*pair) for pair in zip(texts, ids)])] if starts_column else [])]
+        ids = _encoder(name).encode(texts)
+        if not starts_column:
+            return [_lists(ids)]
+        lengths = np.array([len(token) for token in _tokens(name)])
+        return [_lists(ids), _lists([token_starts(text, own, lengths) for text, own in zip(texts, ids)])]
 
     names = [ids_column, starts_column] if starts_column else [ids_column]
     return _with_column(df, text_column, names, [T.ArrayType(T.IntegerType())] * len(names), work)
@@ -149,7 +173,7 @@ def decode_ids(df: DataFrame, ranks_path: str, ids_column: str = "ids", bytes_co
     name = _shipped(df, ranks_path)
 
     def work(column):
-        tokens = _encoder(name).tokens
+        tokens = _tokens(name)
         return [pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in column.to_pylist()], pa.binary())]
 
     return _with_column(df, ids_column, [bytes_column], [T.BinaryType()], work)
