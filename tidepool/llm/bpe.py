@@ -8,6 +8,7 @@ so each byte stands for one printable character (``byte_characters``).
 from __future__ import annotations
 
 import base64
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -29,7 +30,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: to U+001F as white space; the pattern doesn't.)
 _SPACE = r"[^\S\x1c-\x1f]"
 _CHUNK = re.compile(rf"{_SPACE}*[^\W_]+|{_SPACE}*'[^\W_]+|{_SPACE}*(?:[^\w\s]|[_\x1c-\x1f])+|{_SPACE}+")
-_CACHED_CHUNKS = 200_000
+_CACHED_CHUNKS = 500_000
 _ROWS = 250
 
 
@@ -107,6 +108,7 @@ def _tokens(file_name: str) -> list[bytes]:
 
 @lru_cache(maxsize=1)
 def _encoder(file_name: str) -> _Encoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return _Encoder({token: rank for rank, token in enumerate(_tokens(file_name)) if token})
 
 
