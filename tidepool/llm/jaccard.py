@@ -33,6 +33,7 @@ _CELL_BITS = 21
 _SKETCH_WORDS = 8
 _BLOCK = 2048
 _FILTER_BITS = 26
+_BUCKETS = 512
 _SKETCH = [f"s{i}" for i in range(_SKETCH_WORDS)]
 
 
@@ -77,6 +78,11 @@ def _sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def _histogram(shingles: np.ndarray) -> bytes:
+    """Counts of a set's tokens in ``_BUCKETS`` buckets: two sets differ in at least as many tokens as all counts together."""
+    return np.minimum(255, np.bincount((shingles % np.uint64(_BUCKETS)).astype(np.int64), minlength=_BUCKETS)).astype(np.uint8).tobytes()
+
+
 def _measured(documents: DataFrame, size: int, percent: int, rarity) -> DataFrame:
     """Each document's set: its length, a hash that equal sets share, its sketch and its first tokens."""
     def measure(batches):
@@ -95,11 +101,12 @@ def _measured(documents: DataFrame, size: int, percent: int, rarity) -> DataFram
                 batch.column(0), pa.array([len(x) for x in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(x.tobytes()) for x in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *tokens]))),
-                *(pa.array(sketches[:, i]) for i in range(_SKETCH_WORDS))], names=["id", "n", "same", "tokens", *_SKETCH])
+                pa.array([_histogram(x) for x in sets], pa.binary()),
+                *(pa.array(sketches[:, i]) for i in range(_SKETCH_WORDS))], names=["id", "n", "same", "tokens", "histogram", *_SKETCH])
 
     id_type = documents.schema["id"].dataType.simpleString()
     sketch = ", ".join(f"{name} long" for name in _SKETCH)
-    return documents.mapInArrow(measure, f"id {id_type}, n long, same binary, tokens array<long>, {sketch}")
+    return documents.mapInArrow(measure, f"id {id_type}, n long, same binary, tokens array<long>, histogram binary, {sketch}")
 
 
 def _shared_entries(sets: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
     is a list of its own; ``own`` is the block an entry comes from.
     """
     lists = Window.partitionBy("token")
-    entries = (sets.select("id", "n", F.posexplode("tokens").alias("place", "token"))
+    entries = (sets.select("id", "n", F.posexplode("tokens").alias("place", "token")).withColumn("n", F.col("n").cast("int"))
                    .withColumn("held_by", F.count("*").over(lists)).where("held_by > 1")
                    .withColumn("blocks", F.ceil(F.col("held_by") / _BLOCK).cast("int"))
                    .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
@@ -183,9 +190,22 @@ def _candidates(entries: DataFrame, percent: int, with_first: bool) -> DataFrame
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` whose whole sets are similar.  Only their texts are read into sets again."""
+def _verified(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` whose whole sets are similar.  Only texts of pairs
+    with similar histograms are read into sets again."""
     spark = documents.sparkSession
+
+    def alike(batches):
+        for batch in batches:
+            n = batch.column(4).to_numpy() + batch.column(5).to_numpy()
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, _BUCKETS).astype(np.int16) for i in (2, 3))
+            good = np.abs(x - y).sum(axis=1) <= most_unshared(n, percent)
+            yield batch.select(["a", "b"]).filter(pa.array(good))
+
+    id_type = documents.schema["id"].dataType.simpleString()
+    pairs = (pairs.join(sets.select(F.col("id").alias("a"), F.col("histogram").alias("x"), F.col("n").alias("nx")), "a")
+                  .join(sets.select(F.col("id").alias("b"), F.col("histogram").alias("y"), F.col("n").alias("ny")), "b")
+                  .select("a", "b", "x", "y", "nx", "ny").mapInArrow(alike, f"a {id_type}, b {id_type}"))
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.xxhash64("a").alias("id")).union(pairs.select(F.xxhash64("b")))
     places = np.uint64((1 << _FILTER_BITS) - 1)
@@ -219,10 +239,9 @@ def _verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -
                 good.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    id_type = documents.schema["id"].dataType.simpleString()
-    sets = documents.select("id", "text", F.xxhash64("id")).mapInArrow(read, f"id {id_type}, shingles binary")
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+    texts = documents.select("id", "text", F.xxhash64("id")).mapInArrow(read, f"id {id_type}, shingles binary")
+    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+                 .join(texts.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
                  .select("a", "b", "x", "y").mapInArrow(verify, f"a {id_type}, b {id_type}"))
 
 
@@ -247,11 +266,11 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     sets = real.join(copies.withColumnRenamed("first", "id"), ["same", "id"]).drop("same").dropDuplicates(["id", "n", *_SKETCH])
     entries = stored(_shared_entries(sets), "index")
 
-    links = stored(_verified(_candidates(entries.withColumn("group", F.col("id")), percent, True), documents, shingle_words, percent), "links")
+    links = stored(_verified(_candidates(entries.withColumn("group", F.col("id")), percent, True), sets, documents, shingle_words, percent), "links")
     groups = connected_components(links)
     grouped = (entries.join(groups, F.col("id") == F.col("node"), "left")
                       .withColumn("group", F.coalesce("component", "id")).drop("node", "component"))
-    more = _verified(_candidates(grouped, percent, False), documents, shingle_words, percent)
+    more = _verified(_candidates(grouped, percent, False), sets, documents, shingle_words, percent)
 
     groups = connected_components(links.union(more).union(copy_links))
     return (measured.join(groups, F.col("id") == F.col("node"), "left")
