@@ -31,16 +31,19 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 def sliding_spans(parts: list[bytes], least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From each sentence, the shortest run that has enough sentences and words.
+    """From each sentence on, and up to each, the shortest run that has enough
+    sentences and words.
 
     Returns the first sentence of each run, the one after its last, and a hash
     of its words that doesn't depend on case (of ASCII letters) or white space.
     """
     words = [part.lower().split() for part in parts]
     total = np.cumsum([0, *map(len, words)])
-    starts = np.arange(len(parts))
-    ends = np.maximum(np.searchsorted(total, total[:-1] + least_words), starts + least_sentences)
-    starts, ends = starts[ends <= len(parts)], ends[ends <= len(parts)]
+    places = np.arange(len(parts) + 1)
+    ends = np.maximum(np.searchsorted(total, total + least_words), places + least_sentences)
+    starts = np.minimum(np.searchsorted(total, total - least_words, side="right") - 1, places - least_sentences)
+    runs = np.concatenate([np.stack([places, ends], axis=1)[ends <= len(parts)], np.stack([starts, places], axis=1)[starts >= 0]])
+    starts, ends = np.unique(runs, axis=0).T
     hashes = np.array([xxhash.xxh3_64_intdigest(b" ".join(own)) for own in words], np.uint64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, len(parts))[:len(parts)], dtype=np.uint64)])
     return starts, ends, (sums[ends] - sums[starts]) * _powers(_INVERSE, len(parts))[starts]
@@ -87,9 +90,9 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
                 parts = sentences(text or b"")
                 covered = np.zeros(len(parts), bool)
                 if later:
-                    _, ends, _ = sliding_spans(parts, least_sentences, least_words)
+                    starts, ends, _ = sliding_spans(parts, least_sentences, least_words)
                     for span in later:
-                        covered[span:ends[span]] = True
+                        covered[starts[span]:ends[span]] = True
                     texts[i] = b"".join(part for part, drop in zip(parts, covered) if not drop)
                 counts.append(len(parts))
                 gone.append(int(covered.sum()))
