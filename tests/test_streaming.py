@@ -8,6 +8,7 @@ import os
 import tempfile
 import time
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -176,7 +177,7 @@ def test_batched_publish_releases_only_whole_batches(spark):
         .parquet(os.path.join(tmp, "topic_records.parquet"))
     stream = stream.where("topic = 'ledger.counters'").unionByName(
         marker_stream(spark, os.path.join(tmp, "end"), schema))
-    records = decode_records(distinct_records(stream, watermark="1 minute")).select(
+    records = decode_records(distinct_records(stream.withWatermark("timestamp", "36500 days"))).select(
         "partition", "offset", "key", "value", "timestamp")
     writer = sink_writer(publish_in_batches(records, 10), os.path.join(tmp, "out"),
                          os.path.join(tmp, "checkpoint"))
@@ -197,3 +198,24 @@ def duckdb_counters(src):
     return sorted(duckdb.sql(f"""SELECT DISTINCT "partition", "offset"
                                  FROM '{src}/topic_records.parquet'
                                  WHERE topic = 'ledger.counters'""").fetchall())
+
+
+TOPIC_JOBS = [(topics.prefix_relay, topics.PREFIX_RELAY_SQL), (topics.suffix_relay, topics.SUFFIX_RELAY_SQL),
+              (topics.heartbeat_listener, topics.HEARTBEAT_LISTENER_SQL),
+              (topics.transactional_publish, topics.TRANSACTIONAL_PUBLISH_SQL),
+              (topics.buffered_batch_load, topics.BUFFERED_BATCH_LOAD_SQL),
+              (orders.orders_to_database, orders.ORDERS_TO_DATABASE_SQL)]
+
+
+@pytest.mark.parametrize("job, sql", TOPIC_JOBS, ids=lambda x: getattr(x, "__name__", ""))
+def test_no_record_is_lost_when_partitions_land_one_after_another(spark, tmp_path, one_file_per_batch, job, sql):
+    """A partition that lands last is older than all that landed before it."""
+    src = os.path.join(data_root(), "sf0.001")
+    land_in_pieces(src, str(tmp_path), "order_table", 1)
+    data = pq.read_table(os.path.join(src, "topic_records.parquet"))
+    os.makedirs(tmp_path / "topic_records.parquet")
+    for i, partition in enumerate(sorted(set(data["partition"].to_pylist()), reverse=True)):
+        path = tmp_path / "topic_records.parquet" / f"part-{i}.parquet"
+        pq.write_table(data.filter(pc.equal(data["partition"], partition)), path)
+        os.utime(path, (time.time() - 1000 + i,) * 2)
+    assert_same(job(spark, str(tmp_path)), duck(src), sql)

@@ -193,14 +193,15 @@ def orders_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
     messages, sets malformed ones aside (quarantine folder of the batch) and
     upserts the latest parsed message per order id, keyed by order id and
     ordered by ``(timestamp, partition, offset)`` across batches, so a late
-    message never overrides a newer one and a replayed batch changes nothing.
+    message never overrides a newer one, and a replayed batch or a message
+    delivered twice changes nothing.
     The stream's checkpoint records the committed read position.
     """
     run = run_folder(spark, "orders_to_database")
     table = ChangelogTable(spark, f"{run}/orders", "order_id", ["order_no", "order_price"],
                            "struct<timestamp:timestamp,partition:int,offset:bigint>")
     table.initialize(read_table(spark, base_dir, "order_table"))
-    stream = distinct_records(of_topic(stream_table(spark, base_dir, "topic_records"), ORDERS))
+    stream = of_topic(stream_table(spark, base_dir, "topic_records"), ORDERS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_orders(batch).where(~F.col("blank")).persist()

@@ -341,8 +341,9 @@ def transactional_publish(spark: SparkSession, base_dir: str, batch_size: int =
     run = run_folder(spark, "transactional_publish")
     stream = _topic_stream(spark, base_dir, LEDGER)
     schema = stream.schema
-    source = stream.unionByName(marker_stream(spark, f"{run}/end", schema))
-    records = decode_records(distinct_records(source, watermark="1 minute")).select(
+    # Only the end-of-input record moves the watermark past any record's time.
+    source = stream.unionByName(marker_stream(spark, f"{run}/end", schema)).withWatermark("timestamp", "36500 days")
+    records = decode_records(distinct_records(source)).select(
         "partition", "offset", "key", "value", "timestamp")
     held = publish_in_batches(records, batch_size)
     writer = sink_writer(held, f"{run}/published", f"{run}/checkpoint")

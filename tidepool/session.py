@@ -8,7 +8,6 @@ gets a private folder of its own, since there every task runs on one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,8 +78,8 @@ def work_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the work root."""
-    path = f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a new folder for one run of ``job`` under the work root.
+
+    Whatever is written there first creates it, on any file system.
+    """
+    return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -76,6 +76,7 @@ TEXT_TABLES = {"text_lines", "telemetry_lines", "tick_lines", "topic_records"}
 
 # Session setting that bounds every landed-table stream's micro-batches.
 FILES_PER_TRIGGER = "tidepool.stream.maxFilesPerTrigger"
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -109,15 +110,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     A folder ``<name>.parquet`` is watched as a landing folder; a single
     ``<name>.parquet`` file is picked out of ``base_dir`` by a file-name
     filter.  ``max_files_per_trigger`` bounds each micro-batch; when not
-    given, the session setting ``tidepool.stream.maxFilesPerTrigger`` applies.
+    given, the session setting ``tidepool.stream.maxFilesPerTrigger`` applies
+    (1000 files unless set).
     """
     path = table_path(base_dir, name)
     if max_files_per_trigger is None:
-        setting = spark.conf.get(FILES_PER_TRIGGER, None)
-        max_files_per_trigger = int(setting) if setting else None
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        max_files_per_trigger = int(spark.conf.get(FILES_PER_TRIGGER, str(DEFAULT_FILES_PER_TRIGGER)))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     local = path.removeprefix("file:")
     if "://" not in path and os.path.isfile(local):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

@@ -7,7 +7,7 @@ every job takes either a live topic stream or a landed table.
 
 Topics deliver at least once: a record may arrive twice, identical in every
 column.  ``(topic, partition, offset)`` identifies it, so de-duplication is a
-keyed ``dropDuplicates`` (bounded by a watermark in streaming).
+keyed ``dropDuplicates``.
 """
 
 from __future__ import annotations
@@ -52,18 +52,16 @@ def decode_records(df: DataFrame, keep_binary: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
-def distinct_records(df: DataFrame, watermark: str = "10 minutes") -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """Each record once per ``(topic, partition, offset)``.
 
     A redelivered record is a copy, identical in every column, so in batch
     the whole envelope is de-duplicated: a hash aggregate on the row, with
-    no per-column "first" buffers to sort.  In streaming the ids are kept as
-    state for ``watermark`` of broker time; redeliveries later than that
-    would pass.
+    no per-column "first" buffers to sort.  In streaming the ids of all
+    records are kept as state, without a watermark: one would also discard
+    records that arrive late for the first time.
     """
-    if df.isStreaming:
-        return df.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
-    return df.distinct()
+    return df.dropDuplicates(RECORD_ID) if df.isStreaming else df.distinct()
 
 
 def of_topic(df: DataFrame, topic: str) -> DataFrame:

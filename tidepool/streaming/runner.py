@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -30,9 +29,7 @@ END_OF_INPUT_TIME = dt.datetime(2200, 1, 1)
 
 def marker_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Stream of end-of-input records landed in ``folder`` (initially empty)."""
-    local = folder.removeprefix("file:")
-    if "://" not in folder:
-        os.makedirs(local, exist_ok=True)
+    spark.createDataFrame([], schema).write.mode("append").parquet(folder)
     return spark.readStream.schema(schema).parquet(folder)
 
 
