@@ -16,6 +16,7 @@ from tidepool.operators.eventtime import mark_late, order_violations
 from tidepool.operators.prefix import bucket_of, with_previous
 from tidepool.operators.triggers import distance_firings, trailing_best
 from tidepool.operators.windows import session_totals, sliding_sum
+from tidepool.plans.telemetry import speed_windows
 
 EPOCH = dt.datetime(1970, 1, 1)
 SETTINGS = settings(max_examples=6, deadline=None,
@@ -212,3 +213,9 @@ def test_best_by_value_model(spark, rows):
         if k not in want or (v, -o) > (want[k][0], -want[k][1]):
             want[k] = (v, o)
     assert got == want
+
+
+def test_speed_windows_beyond_year_9999_stay_apart(spark):
+    rows = [("a", 1000, 5, 1.0), ("a", 300_000_000_000_000, 7, 2.0), ("a", 300_000_000_020_000, 9, 3.0)]
+    found = speed_windows(spark.createDataFrame(rows, "car_id string, ts_ms long, speed int, distance double")).collect()
+    assert sorted((r.min_speed, r.window_start is None) for r in found) == [(5, False), (7, True), (9, True)]

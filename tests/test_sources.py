@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_order
 from tidepool.sources.files import read_lines, stream_lines, write_text
 from tidepool.sources.topics import decode_records, distinct_records
-from tidepool.sources.upsert import ChangelogTable
+from tidepool.sources.upsert import ChangelogTable, replace_statement
 from tidepool.streaming.runner import run_available, sink_writer
 
 
@@ -65,3 +65,7 @@ def test_topic_envelopes_decode_and_deduplicate(spark):
         .withColumn("timestamp", F.timestamp_seconds("ts")).drop("ts")
     out = sorted((r.partition, r.key, r.value) for r in decode_records(distinct_records(df)).collect())
     assert out == [(0, "k", "café"), (1, None, None)]
+
+
+def test_upsert_statement_replaces_rows_by_primary_key():
+    assert replace_statement("orders", "staging", ["id", "price"]) == "REPLACE INTO orders (`id`, `price`) SELECT `id`, `price` FROM staging"

@@ -15,10 +15,12 @@ import pytest
 from conftest import data_root
 from oracle import assert_same, duck, spark_rows
 from tidepool.plans import joins, load, orders, telemetry, ticks, topics, words
+from tidepool.session import JOBS_DIR
+from tidepool.sources.batches import CommittedBatches
 from tidepool.sources.tables import FILES_PER_TRIGGER, SCHEMAS
 from tidepool.sources.topics import decode_records, distinct_records
 from tidepool.streaming.delivery import BufferedLoad, publish_in_batches
-from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, marker_stream, run_available,
+from tidepool.streaming.runner import (END_OF_INPUT, END_OF_INPUT_TIME, close_input, marker_stream, run_available,
                                        sink_writer)
 from tidepool.streaming.stateful import (count_window_firings, running_occurrences,
                                          top_speed_firings)
@@ -158,11 +160,10 @@ def test_buffered_load_writes_only_full_loads(spark):
     stream = spark.readStream.schema(SCHEMAS["topic_records"]).option("maxFilesPerTrigger", 1) \
         .parquet(os.path.join(tmp, "topic_records.parquet"))
     loader = BufferedLoad(spark, os.path.join(tmp, "load"), min_records=300)
-    query = run_available(stream.writeStream.foreachBatch(loader)
-                          .option("checkpointLocation", os.path.join(tmp, "checkpoint")))
-    loader.finish(max(p["batchId"] for p in query.recentProgress))
-    sizes = sorted((r.load, r.n) for r in spark.read.parquet(os.path.join(tmp, "load", "table"))
-                   .groupBy("load").count().withColumnRenamed("count", "n").collect())
+    run_available(stream.writeStream.foreachBatch(loader)
+                  .option("checkpointLocation", os.path.join(tmp, "checkpoint")))
+    loader.finish()
+    sizes = sorted((r.batch, r["count"]) for r in loader.loads.read().groupBy("batch").count().collect())
     assert all(n >= 300 for _, n in sizes[:-1])
     total = pq.read_table(os.path.join(src, "topic_records.parquet")).num_rows
     assert sum(n for _, n in sizes) == total
@@ -219,3 +220,49 @@ def test_no_record_is_lost_when_partitions_land_one_after_another(spark, tmp_pat
         pq.write_table(data.filter(pc.equal(data["partition"], partition)), path)
         os.utime(path, (time.time() - 1000 + i,) * 2)
     assert_same(job(spark, str(tmp_path)), duck(src), sql)
+
+
+RESUMED = [(words, "timed_word_count"), (words, "running_word_count"), (telemetry, "top_speed"),
+           (load, "streaming_key_session_totals"), (load, "streaming_sliding_keyed_sum"),
+           (joins, "streaming_grades_with_salaries"), (orders, "orders_to_database"), (topics, "prefix_relay"),
+           (topics, "suffix_relay"), (topics, "heartbeat_listener"), (topics, "transactional_publish"),
+           (topics, "buffered_batch_load")]
+
+
+@pytest.mark.parametrize("module, job", RESUMED, ids=[c[1] for c in RESUMED])
+def test_jobs_go_on_where_they_stopped(spark, tmp_path, module, job):
+    """Half of each input lands after the first call; folders are given as URIs."""
+    src, base = os.path.join(data_root(), "sf0.001"), tmp_path / "landed"
+    later = {path: f"{path}.later" for table in SPLIT_ORDER if table != "order_table"
+             for path in land_in_pieces(src, str(base), table, 2)[1:]}
+    land_in_pieces(src, str(base), "order_table", 1)
+    for path, hidden in later.items():
+        os.rename(path, os.path.join(os.path.dirname(hidden), "_" + os.path.basename(hidden)))
+    spark.conf.set(JOBS_DIR, f"file://{tmp_path}/jobs")
+    try:
+        spark.conf.set(END_OF_INPUT, "false")
+        getattr(module, job)(spark, f"file://{base}")
+        spark.conf.unset(END_OF_INPUT)
+        for path, hidden in later.items():
+            os.rename(os.path.join(os.path.dirname(hidden), "_" + os.path.basename(hidden)), path)
+        assert_same(getattr(module, job)(spark, f"file://{base}"), duck(src), getattr(module, job.upper() + "_SQL"))
+    finally:
+        spark.conf.unset(JOBS_DIR)
+        spark.conf.unset(END_OF_INPUT)
+
+
+def test_a_batch_that_failed_between_rows_and_marker_is_written_once(spark, tmp_path, monkeypatch):
+    table = CommittedBatches(spark, f"file://{tmp_path}/table")
+    table.write(spark.range(3), 0)
+
+    def fail(markers):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(table, "_mark", fail)
+        with pytest.raises(OSError):
+            table.write(spark.range(3, 9), 1)
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2]
+    for _ in range(2):
+        table.write(spark.range(3, 9), 1)
+    assert sorted(r.id for r in table.read().collect()) == list(range(9))

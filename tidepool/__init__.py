@@ -21,6 +21,6 @@ Layout:
   taking ``(spark, base_dir)`` and returning a DataFrame.
 """
 
-from tidepool.session import build_session, work_root, run_folder
+from tidepool.session import build_session, job_folder, run_folder, work_root
 
-__all__ = ["build_session", "work_root", "run_folder"]
+__all__ = ["build_session", "job_folder", "run_folder", "work_root"]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.windows import window_join, window_pair_counts
-from tidepool.session import run_folder
+from tidepool.session import job_folder
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.runner import run_available, sink_writer
 
@@ -32,7 +32,7 @@ def grade_salary_pairs(grades: DataFrame, salaries: DataFrame, size_ms: int = WI
 
 
 def _streamed_pairs(spark: SparkSession, base_dir: str, job: str, lateness: str) -> DataFrame:
-    run = run_folder(spark, job)
+    run = job_folder(spark, job)
     grades = stream_table(spark, base_dir, "grade_events").withWatermark("ingest_ts", lateness)
     salaries = stream_table(spark, base_dir, "salary_events").withWatermark("ingest_ts", lateness)
     pairs = grade_salary_pairs(grades, salaries)

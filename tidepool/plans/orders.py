@@ -15,7 +15,8 @@ from tidepool.functions.parse import parse_order
 from tidepool.functions.text import is_blank
 from tidepool.operators.aggregate import latest_by_key
 from tidepool.operators.prefix import with_previous
-from tidepool.session import run_folder
+from tidepool.session import job_folder, run_folder
+from tidepool.sources.batches import CommittedBatches
 from tidepool.sources.files import materialize
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.sources.topics import decode_records, distinct_records, of_topic
@@ -197,16 +198,16 @@ def orders_to_database(spark: SparkSession, base_dir: str) -> DataFrame:
     delivered twice changes nothing.
     The stream's checkpoint records the committed read position.
     """
-    run = run_folder(spark, "orders_to_database")
+    run = job_folder(spark, "orders_to_database")
     table = ChangelogTable(spark, f"{run}/orders", "order_id", ["order_no", "order_price"],
                            "struct<timestamp:timestamp,partition:int,offset:bigint>")
     table.initialize(read_table(spark, base_dir, "order_table"))
+    quarantine = CommittedBatches(spark, f"{run}/quarantine")
     stream = of_topic(stream_table(spark, base_dir, "topic_records"), ORDERS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_orders(batch).where(~F.col("blank")).persist()
-        parsed.where(~F.col("ok")).select("partition", "offset", "timestamp", "value", "reason") \
-            .write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
+        quarantine.write(parsed.where(~F.col("ok")).select("partition", "offset", "timestamp", "value", "reason"), batch_id)
         good = parsed.where("ok").withColumn("order_id", F.col("order_id").cast("bigint"))
         table.apply(good, F.struct(*message_order()), batch_id)
         parsed.unpersist()

@@ -21,7 +21,6 @@ from tidepool.operators.eventtime import order_violations
 from tidepool.operators.sketches import per_group_quantiles
 from tidepool.operators.prefix import bucket_of, with_previous
 from tidepool.operators.triggers import distance_firings, trailing_best
-from tidepool.operators.windows import window_reduce
 from tidepool.session import run_folder
 from tidepool.sources.files import materialize, write_text
 from tidepool.sources.tables import read_table
@@ -203,12 +202,20 @@ WHERE ts_ms < prior_max_ts_ms
 
 def speed_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per car and 10 s event-time window: readings, speed range, distance covered."""
-    r = _readings(spark, base_dir).withColumn("_t", from_ms("ts_ms"))
-    return window_reduce(r, "car_id", "_t", 10_000,
-                         F.count(F.lit(1)).alias("readings"),
+    return speed_windows(_readings(spark, base_dir))
+
+
+def speed_windows(readings: DataFrame, size_ms: int = 10_000) -> DataFrame:
+    """Speed range and distance per car and window.
+
+    Windows outside the years 1 to 9999 have a row each, too, but no start.
+    """
+    start = F.try_subtract("ts_ms", F.pmod("ts_ms", F.lit(size_ms)))
+    return (readings.groupBy("car_id", start.alias("start"))
+                    .agg(F.count(F.lit(1)).alias("readings"),
                          F.min("speed").alias("min_speed"), F.max("speed").alias("max_speed"),
-                         (F.max("distance") - F.min("distance")).alias("distance_span"),
-                         with_end=False)
+                         (F.max("distance") - F.min("distance")).alias("distance_span"))
+                    .select("car_id", from_ms("start").alias("window_start"), "readings", "min_speed", "max_speed", "distance_span"))
 
 
 SPEED_WINDOW_SUMMARY_SQL = f"""

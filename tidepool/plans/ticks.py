@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_tick
 from tidepool.functions.timecols import from_ms, ms_text, utc_text
 from tidepool.operators.eventtime import mark_late, watermark_trace, with_event_time
-from tidepool.session import run_folder
+from tidepool.session import job_folder, run_folder
 from tidepool.sources.files import materialize
 from tidepool.sources.tables import SCHEMAS, read_table, stream_table
 from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, marker_stream,
@@ -229,7 +229,7 @@ def streaming_tick_window_summary(spark: SparkSession, base_dir: str,
     micro-batch as the line that closed its window still counts.  Lines
     that fail to parse are written to their own sink.
     """
-    run = run_folder(spark, "streaming_tick_window_summary")
+    run = job_folder(spark, "streaming_tick_window_summary")
     landed = stream_table(spark, base_dir, "tick_lines")
     source = landed.unionByName(marker_stream(spark, f"{run}/end", SCHEMAS["tick_lines"]))
     parsed = parsed_ticks(source)

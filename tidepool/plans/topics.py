@@ -20,11 +20,11 @@ from tidepool.operators.eventtime import partition_watermarks as partition_progr
 from tidepool.operators.prefix import with_previous
 from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.windows import window_reduce
-from tidepool.session import run_folder
+from tidepool.session import job_folder
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.sources.topics import decode_records, distinct_records, of_topic, write_topic
 from tidepool.streaming.delivery import BufferedLoad, publish_in_batches
-from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, marker_stream,
+from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, input_ends, marker_stream,
                                        run_available, sink_writer, throughput, write_metrics)
 
 CLOCK = "clock.messages"
@@ -280,7 +280,7 @@ def prefix_relay(spark: SparkSession, base_dir: str, prefix: str = "PREFIX:") ->
     sink.  The event time travels with each relayed record; no record is
     dropped for being late.  Returns the relayed records.
     """
-    run = run_folder(spark, "prefix_relay")
+    run = job_folder(spark, "prefix_relay")
     times = message_times(decode_records(distinct_records(_topic_stream(spark, base_dir, CLOCK))))
     relayed = times.where("ok").select("partition", "offset",
                                        prefix_values("message", prefix).alias("value"),
@@ -300,7 +300,7 @@ FROM ({MESSAGE_TIMES_SQL}) WHERE event_ms IS NOT NULL
 
 def suffix_relay(spark: SparkSession, base_dir: str, suffix: str = "!!!") -> DataFrame:
     """Stream a keyed topic to another topic with ``suffix`` appended to each value."""
-    run = run_folder(spark, "suffix_relay")
+    run = job_folder(spark, "suffix_relay")
     records = decode_records(distinct_records(_topic_stream(spark, base_dir, LEDGER)))
     out = records.select("partition", "offset", "key",
                          suffix_values("value", suffix).alias("value"))
@@ -317,7 +317,7 @@ FROM ({DISTINCT_RECORDS_SQL}) WHERE topic = '{LEDGER}'
 
 def heartbeat_listener(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream heartbeats into an append-only log table."""
-    run = run_folder(spark, "heartbeat_listener")
+    run = job_folder(spark, "heartbeat_listener")
     beats = decode_records(distinct_records(_topic_stream(spark, base_dir, HEARTBEATS)))
     log = beats.select("partition", "offset", F.col("key").alias("node"), "value", "timestamp")
     run_available(sink_writer(log, f"{run}/log", f"{run}/checkpoint"))
@@ -338,7 +338,7 @@ def transactional_publish(spark: SparkSession, base_dir: str, batch_size: int =
     a failed micro-batch is re-run whole and replaces its own output.  At the
     end of input the short trailing batches are released.
     """
-    run = run_folder(spark, "transactional_publish")
+    run = job_folder(spark, "transactional_publish")
     stream = _topic_stream(spark, base_dir, LEDGER)
     schema = stream.schema
     # Only the end-of-input record moves the watermark past any record's time.
@@ -370,15 +370,14 @@ def buffered_batch_load(spark: SparkSession, base_dir: str, min_records: int = 2
     or loaded twice.  With a broker source, ``read_topics(...,
     min_records=...)`` also makes Spark wait for that many new records.
     """
-    run = run_folder(spark, "buffered_batch_load")
+    run = job_folder(spark, "buffered_batch_load")
     records = decode_records(distinct_records(_topic_stream(spark, base_dir))).select(
         "topic", "partition", "offset", "key", "value", "timestamp")
     loader = BufferedLoad(spark, f"{run}/load", min_records)
     query = run_available(records.writeStream.foreachBatch(loader)
                           .option("checkpointLocation", f"{run}/checkpoint"))
-    batches = [p["batchId"] for p in query.recentProgress]
-    if batches:
-        loader.finish(max(batches))
+    if input_ends(spark):
+        loader.finish()
     write_metrics(spark, f"{run}/metrics", {**throughput([query]), "min_records": min_records})
     return loader.table()
 

@@ -21,11 +21,11 @@ from tidepool.operators.aggregate import (filter_groups, grouped_sum, running_co
                                           top_n_per_group)
 from tidepool.operators.prefix import bucket_of
 from tidepool.operators.sketches import approx_distinct, heavy_hitters
-from tidepool.session import run_folder
+from tidepool.session import job_folder, run_folder
+from tidepool.sources.batches import CommittedBatches
 from tidepool.sources.files import materialize, write_text
 from tidepool.sources.tables import read_table, stream_table
-from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, marker_stream,
-                                       run_available, sink_writer)
+from tidepool.streaming.runner import run_available
 
 # Lines per bucket when spreading a word's occurrences for running counts.
 LINE_BUCKET = 10_000
@@ -203,26 +203,21 @@ def whitespace_counts_per_window(lines: DataFrame, size_ms: int = 5000) -> DataF
                          "word", "count")
 
 
-def timed_word_count(spark: SparkSession, base_dir: str, lateness: str = "2 minutes") -> DataFrame:
+def timed_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming whitespace-token counts per 5-second arrival window.
 
-    Lines are read as a stream from the landing folder; a window's count is
-    written once, when the watermark on arrival time (``lateness`` behind the
-    latest arrival, enough for lines stamped earlier than their
-    predecessors) closes it.  The end of input closes the remaining windows.
-    Rows are also rendered as ``word : count`` text.
+    Lines are read as a stream from the landing folder.  Each micro-batch adds
+    its own counts, which are summed when read, so every line counts however
+    late it lands.  Rows are also rendered as ``word : count`` text.
     """
-    run = run_folder(spark, "timed_word_count")
-    schema = read_table(spark, base_dir, "text_lines").schema
-    landed = stream_table(spark, base_dir, "text_lines")
-    source = landed.unionByName(marker_stream(spark, f"{run}/end", schema))
-    counts = whitespace_counts_per_window(source.withWatermark("arrival_ts", lateness))
-    writer = sink_writer(counts, f"{run}/counts", f"{run}/checkpoint", name=None)
-    run_available(writer)
-    close_input(spark, f"{run}/end", schema, (-1, "", -1, END_OF_INPUT_TIME, ""))
-    run_available(writer)
-    result = spark.read.parquet(f"{run}/counts")
-    write_text(result, f"{run}/text", render_words("word", F.lit(":"), "count"))
+    run, out = job_folder(spark, "timed_word_count"), run_folder(spark, "timed_word_count_report")
+    counted = CommittedBatches(spark, f"{run}/counts")
+    run_available(stream_table(spark, base_dir, "text_lines").writeStream
+                  .foreachBatch(lambda lines, batch_id: counted.write(whitespace_counts_per_window(lines), batch_id))
+                  .option("checkpointLocation", f"{run}/checkpoint"))
+    counts = counted.read().groupBy("window_start", "window_end", "word").agg(F.sum("count").alias("count"))
+    result = materialize(counts, f"{out}/counts")
+    write_text(result, f"{out}/text", render_words("word", F.lit(":"), "count"))
     return result
 
 

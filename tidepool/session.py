@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+JOBS_DIR = "tidepool.jobs.dir"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -83,3 +85,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     Whatever is written there first creates it, on any file system.
     """
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder where a streaming job keeps its output and its position.
+
+    With the session setting ``tidepool.jobs.dir`` it is the same on each
+    call, so the job goes on where it stopped; otherwise it is a new one.
+    """
+    root = spark.conf.get(JOBS_DIR, None)
+    return f"{root.rstrip('/')}/{job}" if root else run_folder(spark, job)

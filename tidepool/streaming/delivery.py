@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tidepool.sources.batches import CommittedBatches
+
 
 def publish_in_batches(records: DataFrame, batch_size: int = 100, grace: str = "1 minute",
                        partition: str = "partition", offset: str = "offset",
@@ -88,56 +90,34 @@ def _interval_ms(text: str) -> int:
 class BufferedLoad:
     """``foreachBatch`` writer that loads a table only in batches of ``min_records``.
 
-    Each micro-batch first lands in a buffer folder of its own (replacing
-    itself when re-run).  Once the records buffered since the last load reach
-    ``min_records``, they are written to the table as one load named after
-    the micro-batch that completed it, and only then is the load recorded;
-    Spark commits the stream's read position after the writer returns.  A
-    re-run micro-batch rewrites the same buffer and load folders, so nothing
-    is loaded twice, and a restart resumes with the buffer intact.
+    Each micro-batch first lands in a buffer.  Once the records buffered since
+    the last load reach ``min_records``, they are written to the table as one
+    load, numbered like the micro-batch that completed it; Spark commits the
+    stream's read position after the writer returns.  Buffer and table count
+    only finished batches, so a failed or replayed one neither loses nor
+    repeats a record, and a restart resumes with the buffer intact.
     ``finish`` loads what is left when the input has ended.
     """
 
     def __init__(self, spark, path: str, min_records: int = 200):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.buffer = CommittedBatches(spark, f"{path.rstrip('/')}/buffer")
+        self.loads = CommittedBatches(spark, f"{path.rstrip('/')}/table")
         self.min_records = min_records
 
-    def _last_load(self) -> int:
-        try:
-            row = self.spark.read.parquet(f"{self.path}/loads").agg(F.max("load")).first()
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            return -1
-        return -1 if row[0] is None else int(row[0])
-
-    def _pending(self, last: int, upto: int) -> DataFrame:
-        buffered = self.spark.read.parquet(f"{self.path}/buffer")
-        return buffered.where((F.col("batch") > last) & (F.col("batch") <= upto)).drop("batch")
-
-    def _load(self, rows: DataFrame, load_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/table/load={load_id}")
-        self.spark.createDataFrame([(True,)], "loaded boolean").write.mode("overwrite") \
-            .parquet(f"{self.path}/loads/load={load_id}")
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/buffer/batch={batch_id}")
-        last = self._last_load()
-        if last >= batch_id:
-            return
-        pending = self._pending(last, batch_id)
-        if pending.count() >= self.min_records:
-            self._load(pending, batch_id)
+        self.buffer.write(batch, batch_id)
+        self._load(batch_id, self.min_records)
+
+    def _load(self, upto: int, least: int) -> None:
+        last = self.loads.last()
+        if last < upto:
+            pending = self.buffer.read().where((F.col("batch") > last) & (F.col("batch") <= upto)).drop("batch")
+            if pending.count() >= least:
+                self.loads.write(pending, upto)
 
-    def finish(self, last_batch: int) -> None:
+    def finish(self) -> None:
         """Load the records still buffered once the input has ended."""
-        last = self._last_load()
-        if last >= last_batch:
-            return
-        pending = self._pending(last, last_batch)
-        if pending.limit(1).count():
-            self._load(pending, last_batch)
+        self._load(self.buffer.last(), 1)
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/table").drop("load")
+        return self.loads.read().drop("batch")

@@ -25,6 +25,16 @@ from pyspark.sql.streaming import StreamingQuery
 # Event time of the end-of-input record: far beyond any real event, yet inside
 # the range every engine component (pandas included) can represent.
 END_OF_INPUT_TIME = dt.datetime(2200, 1, 1)
+END_OF_INPUT = "tidepool.stream.endOfInput"
+
+
+def input_ends(spark: SparkSession) -> bool:
+    """Whether all input has landed, so that open windows and short batches are finished.
+
+    Set ``tidepool.stream.endOfInput`` to false as long as more files may
+    land; whatever lands after the end is late.
+    """
+    return spark.conf.get(END_OF_INPUT, "true").lower() == "true"
 
 
 def marker_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -34,7 +44,12 @@ def marker_stream(spark: SparkSession, folder: str, schema: T.StructType) -> Dat
 
 
 def close_input(spark: SparkSession, folder: str, schema: T.StructType, row: tuple) -> None:
-    """Land one end-of-input record (a row of ``schema``) in ``folder``."""
+    """Land one end-of-input record (a row of ``schema``) in ``folder``.
+
+    Does nothing while the session says that more input will land.
+    """
+    if not input_ends(spark):
+        return
     spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
 
 
@@ -76,5 +91,6 @@ def throughput(queries: list[StreamingQuery]) -> dict:
 
 
 def write_metrics(spark: SparkSession, path: str, metrics: dict) -> None:
+    """Add the figures of one run, a line of JSON, to the folder ``path``."""
     spark.createDataFrame([(json.dumps(metrics),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.mode("append").text(path)
