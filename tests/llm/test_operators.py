@@ -103,6 +103,14 @@ def test_embedding_links_equal_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in range(900, 905))
 
 
+def test_equal_embeddings_count_as_links(spark):
+    rows = [(i, [1.0, 2.0, 3.0, 4.0]) for i in range(5, 3005)] + [(1, [1.0, 2.0, 3.0, 4.1]), (2, [-1.0, 0.0, 0.0, 0.0])]
+    rows += [(i, [0.0] * 4) for i in (3, 4)] + [(None, [1.0] * 4)] * 2
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert {found[i] for i in (1, *range(5, 3005))} == {(3000, 1)}
+    assert [found[i] for i in (2, 3, 4, None)] == [(0, 2), (0, 3), (0, 4), (0, None)]
+
+
 def test_token_ids_equal_those_of_tiktoken_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}

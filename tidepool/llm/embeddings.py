@@ -83,9 +83,14 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
 
     The number of lists grows with the square root of the number of vectors.
     A list that many vectors share is compared block by block, in many tasks.
+    Equal vectors are compared with others once, as one that counts many times.
     """
     rows = vectors.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{vector_column}`").cast("array<double>").alias("vector"))
-    single = rows.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
+    real = "exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and abs(x) < double('infinity'))"
+    single = stored(rows.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector")).where(real)
+                        .withColumns({"same": F.xxhash64("vector"), "same2": F.xxhash64(F.lit(1), "vector")}), "single")
+    copies = stored(single.groupBy("same", "same2").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "copies")
+    distinct = single.select("id", "vector").join(copies.select(F.col("first").alias("id"), "copies"), "id")
     lists = 1 << ceil(log2(8 * sqrt(max(64, rows.count()))))
     least = least_collisions(similarity)
     id_type = rows.schema["id"].dataType.simpleString()
@@ -97,16 +102,16 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
             chosen = [np.argpartition(-(found[i].astype(np.float32) @ directions(len(found[i]), lists)), _LISTS_OF_A_VECTOR)[:_LISTS_OF_A_VECTOR] for i in good]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(good, pa.int64())), pa.array([found[i] for i in good], pa.list_(pa.float64())),
-                pa.array([len(found[i]) for i in good], pa.int32()), pa.array([np.sort(x).astype(np.int32) for x in chosen], pa.list_(pa.int32()))],
-                names=["id", "vector", "dimensions", "lists"])
+                pa.array([len(found[i]) for i in good], pa.int32()), pa.array([np.sort(x).astype(np.int32) for x in chosen], pa.list_(pa.int32())),
+                batch.column(2).take(pa.array(good, pa.int64()))], names=["id", "vector", "dimensions", "lists", "copies"])
 
-    listed = stored(single.mapInArrow(enlist, f"id {id_type}, vector array<double>, dimensions int, lists array<int>"), "vectors")
+    listed = stored(distinct.mapInArrow(enlist, f"id {id_type}, vector array<double>, dimensions int, lists array<int>, copies long"), "vectors")
     sizes = (listed.select("dimensions", F.explode("lists").alias("list")).groupBy("dimensions", "list").agg(F.count("*").alias("n"))
                    .where("n > 1").select("dimensions", "list", F.ceil(F.col("n") / _BLOCK).cast("int").alias("blocks")))
     entries = (listed.withColumn("list", F.explode("lists")).join(sizes, ["dimensions", "list"])
                      .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                     .select("dimensions", "list", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "vector", "lists"))
+                     .select("dimensions", "list", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "vector", "lists", "copies"))
 
     def scan(batches):
         held, key = [], None
@@ -125,7 +130,7 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     def compare(key, parts):
         dimensions, own_list, low, high = key
         table = pa.Table.from_batches(parts).combine_chunks()
-        own = table["own"].to_numpy()
+        own, copies = table["own"].to_numpy(), table["copies"].to_numpy()
         unit = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
         member = table["lists"].combine_chunks().flatten().to_numpy().reshape(len(unit), -1)
         values = (unit @ directions(dimensions, lists)[:, :_PROJECTIONS]).astype(np.float32)
@@ -145,8 +150,8 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
                 x, y = x[linked], y[linked]
                 # A pair that meets in several lists is counted in the first of them.
                 earlier = ((member[x][:, :, None] == member[y][:, None, :]) & (member[x] < own_list)[:, :, None]).any(axis=(1, 2))
-                np.add.at(links, x[~earlier], 1)
-                np.add.at(links, y[~earlier], 1)
+                np.add.at(links, x[~earlier], copies[y[~earlier]])
+                np.add.at(links, y[~earlier], copies[x[~earlier]])
                 left.append(x)
                 right.append(y)
         root = _forest(np.concatenate([np.zeros(0, int), *left]), np.concatenate([np.zeros(0, int), *right]), len(unit))
@@ -156,9 +161,12 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
 
     found = stored(entries.repartition("dimensions", "list", "low", "high").sortWithinPartitions("dimensions", "list", "low", "high")
                           .mapInArrow(scan, f"id {id_type}, other {id_type}, links long"), "links")
-    counts = found.groupBy("id").agg(F.sum("links").alias("links"))
+    counts = found.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    linked = (copies.join(counts, "first", "left").join(groups, F.col("first") == F.col("node"), "left")
+                    .select("same", "same2", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"), F.coalesce("component", "first").alias("component")))
+    linked = single.select("id", "same", "same2").join(linked, ["same", "same2"]).select("id", "links", "component")
     component = F.coalesce("component", "id")
-    return (rows.select("id").join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left")
+    return (rows.select("id").join(linked, "id", "left")
                 .select(F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")))
