@@ -14,7 +14,7 @@ from tidepool.llm import bpe, embeddings, licenses, toxicity
 from tidepool.llm.components import connected_components
 from tidepool.llm.decontaminate import benchmark_leaks, tile
 from tidepool.llm.jaccard import similar_documents
-from tidepool.llm.language_model import learn_mixture, score_texts
+from tidepool.llm.language_model import context_bucket, learn_mixture, score_texts, text_tokens
 from tidepool.llm.lines import drop_repeated_lines
 from tidepool.llm.passages import drop_repeated_passages, sentences
 from tidepool.llm.warc import read_archives, write_archives
@@ -153,6 +153,28 @@ def test_tiles_and_leaks_of_reordered_passages(spark):
     assert {(r.doc_id, r.item_id, r.covered) for r in benchmark_leaks(documents(spark, texts), items).collect()} == {(0, 5, 1.0), (1, 5, 1.0)}
 
 
+def plain_mixture(texts, hashes, learnt):
+    """Scores of texts by deleted interpolation over dictionaries, learnt from the first ones."""
+    kept, deleted, words = Counter(), Counter(), Counter()
+    for text, own in list(zip(texts, hashes))[:learnt]:
+        (deleted if int(own.sum(dtype=np.uint64)) % 10 == 0 else kept).update(zip([None, *text], text))
+    for (_, word), n in kept.items():
+        words[word] += n
+    kinds = len({word for _, word in kept | deleted}) + 1
+
+    def estimates(pair, pairs, words):
+        return [pairs[pair] / max(1, words[pair[0]]), words[pair[1]] / max(1, words.total()), 1 / kinds]
+
+    def bucket(pair, words):
+        return int(context_bucket(np.array(words[pair[0]])))
+
+    weights = learn_mixture(np.array([bucket(pair, words) for pair in deleted]), np.array([estimates(pair, kept, words) for pair in deleted]).T, np.array([*deleted.values()]))
+    for (_, word), n in deleted.items():
+        words[word] += n
+    pairs = kept + deleted
+    return [sum(math.log10(weights[:, bucket(pair, words)] @ estimates(pair, pairs, words)) for pair in zip([None, *text], text)) for text in texts]
+
+
 def test_base_scores_equal_counts_and_the_mixture_beats_them(spark):
     texts = [" ".join(f"{a} {a}x" for a in prose(40).split()) for _ in range(300)]
     docs = documents(spark, [*texts, *odd_texts()])
@@ -165,7 +187,13 @@ def test_base_scores_equal_counts_and_the_mixture_beats_them(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
     assert sum(rows[i].score for i in range(250, 300)) > sum(rows[i].base_score for i in range(250, 300))
-    weights = learn_mixture(np.array([[0, 50], [50, 0]]), np.array([[0, 9], [9, 0]]))
+    assert np.allclose([rows[i].score for i in range(308)], plain_mixture(tokens, [text_tokens((t or "").encode()) for t in [*texts, *odd_texts()]], 250), rtol=0.02)
+    split = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 250"), head_words=9).collect()}
+    assert all(math.isclose(split[i], rows[i].score, rel_tol=1e-5) for i in rows)
+    few = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 250"), known_words=99, head_words=9).collect()}
+    assert all(few[i].n_known == rows[i].n_known and math.isclose(few[i].base_score, rows[i].base_score, rel_tol=1e-9) for i in rows)
+    assert len(score_texts(docs, docs.where("false")).collect()) == len(rows) and not score_texts(docs.where("false"), docs).collect()
+    weights = learn_mixture(np.array([6, 6]), np.array([[1, 1], [0.5, 0.5], [0.5, 0.5]]), np.array([9, 9]))
     assert np.allclose(weights.sum(axis=0), 1) and weights[0, 6] > 0.9
 
 

@@ -1,4 +1,4 @@
-"""Log probabilities of texts under a word model with deleted interpolation.
+"""Log probabilities of texts under a word-pair model with deleted interpolation.
 
 The model mixes the maximum-likelihood estimates of a word given the word
 before it, of the word alone, and of any word.  The mixture weights depend on
@@ -6,14 +6,18 @@ how often the context was seen.  They are learnt by expectation-maximisation
 on part of the training texts, whose counts are deleted from the estimates
 meanwhile.
 
-The most frequent words are contexts and outcomes of their own; every other
-word belongs to one class, within which its own count tells its probability.
-So the tables that all tasks need have a fixed size, while the counts of all
-words stay distributed and are joined to the words that need them.
+All words and all pairs of words are counted.  Every task knows the counts of
+the most frequent words and of the pairs among the first of them, so that no
+count it must look up elsewhere is frequent; all other counts stay distributed
+and are joined to the texts that need them.  Words that are not among the known
+ones share one place in pairs, within which their own counts tell them apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -22,12 +26,18 @@ from pyspark.sql import functions as F
 
 from tidepool.llm.hashing import raw_texts, spaced_words, word_hashes
 from tidepool.llm.storage import stored
-from tidepool.llm.tables import filled_table
 
 #: Closes each text and comes before each; no word contains a space.
 _END = word_hashes([b" "])
 _DELETED_SHARE = 10
-_COMMON_WORDS = 1 << 18
+#: A pair is a number: the place of the context, then that of the word in this many bits.
+_PLACE_BITS = 20
+#: Tokens and rows that a task holds at a time.
+_HELD_TOKENS = 1 << 21
+_HELD_ROWS = 500
+#: Probabilities enter the learning of weights in steps of an eighth of an octave, down to 2**-40.
+_STEPS, _LEAST = 8, 40
+_BUCKETS = 65
 
 
 def text_tokens(text: bytes) -> np.ndarray:
@@ -35,134 +45,185 @@ def text_tokens(text: bytes) -> np.ndarray:
     return np.concatenate([word_hashes(spaced_words(text)), _END])
 
 
-def learn_mixture(kept: np.ndarray, deleted: np.ndarray, rounds: int = 30) -> np.ndarray:
+def context_bucket(counts: np.ndarray) -> np.ndarray:
+    """The number of binary digits of a context's count."""
+    return np.ceil(np.log2(counts.astype(float) + 1)).astype(int)
+
+
+def learn_mixture(bucket: np.ndarray, estimates: np.ndarray, times: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Mixture weights (pair, single, any) for each bucket of context counts.
 
-    Both arguments count pairs (context, word).  The estimates come from
-    ``kept``, and the weights make ``deleted`` likeliest.
+    Each held-out event has the bucket of its context, its three
+    ``estimates`` (one row each) and the number of times it occurs.
     """
-    contexts, words = kept.sum(axis=1), kept.sum(axis=0)
-    at, word = np.nonzero(deleted)
-    times, bucket = deleted[at, word].astype(float), context_bucket(contexts)[at]
-    parts = np.stack([kept[at, word] / np.maximum(1, contexts[at]), words[word] / max(1, words.sum()), np.full(len(at), 1 / len(words))])
-    weights = np.full((3, 65), 1 / 3)
+    weights = np.full((3, _BUCKETS), 1 / 3)
     for _ in range(rounds):
-        shares = weights[:, bucket] * parts
+        shares = weights[:, bucket] * estimates
         shares *= times / shares.sum(axis=0)
-        sums = np.stack([np.bincount(bucket, share, minlength=65) for share in shares]) + 1e-3
+        sums = np.stack([np.bincount(bucket, share, minlength=_BUCKETS) for share in shares]) + 1e-3
         weights = sums / sums.sum(axis=0)
     return weights
 
 
-def context_bucket(counts: np.ndarray) -> np.ndarray:
-    """The number of binary digits of a context's count."""
-    return np.ceil(np.log2(counts.astype(float) + 1)).astype(int)
+class _Words(NamedTuple):
+    """The most frequent words: their hashes in order, the place of each by
+    falling count, and counts by place.  The last place is that of all others."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+    counts: np.ndarray
 
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.hashes, tokens)
+        return np.where(self.hashes[at] == tokens, self.places[at], len(self.counts) - 1)
 
-def _log_probabilities(pairs: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    contexts, words = pairs.sum(axis=1), pairs.sum(axis=0)
-    pair, single, any_ = weights[:, context_bucket(contexts)]
-    mixed = pairs * (pair / np.maximum(1, contexts))[:, None]
-    mixed += single[:, None] * (words / max(1, words.sum()))
-    mixed += any_[:, None] / len(words)
-    return np.log10(mixed).astype(np.float32)
+    def estimates(self, pairs: np.ndarray, times: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Estimates of each pair's word: after its context, alone, and as any word."""
+        context, word = pairs >> _PLACE_BITS, pairs & ((1 << _PLACE_BITS) - 1)
+        return np.stack([times / np.maximum(1, counts[context]), counts[word] / max(1, counts.sum()), np.full(len(pairs), 1 / len(counts))])
+
+    def mixed(self, pairs: np.ndarray, times: np.ndarray | int, weights: np.ndarray) -> np.ndarray:
+        """Log10 probability of each pair's word after its context, seen together so many times."""
+        bucket = context_bucket(self.counts[pairs >> _PLACE_BITS])
+        return np.log10((weights[:, bucket] * self.estimates(pairs, times + np.zeros(len(pairs)), self.counts)).sum(axis=0))
+
+
+def _pairs(places: np.ndarray) -> np.ndarray:
+    """Each token's place with that of the one before it; before the first stands an end."""
+    return np.roll(places, 1).astype(np.int64) << _PLACE_BITS | places
+
+
+def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """How often each key of the texts' tokens occurs: in all texts (n), and in those to be deleted.
+
+    Equal texts are deleted together.  Tasks add up what they can before the shuffle.
+    """
+    def batch_of(parts, deleted):
+        found, times = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times), pa.array(times * deleted)], names=["key", "n", "deleted"])
+
+    def tally(batches: Iterator[pa.RecordBatch]):
+        held, size = ([], []), 0
+        for batch in batches:
+            for text in raw_texts(batch.column(0)):
+                tokens = text_tokens(text)
+                held[int(tokens.sum(dtype=np.uint64) % np.uint64(_DELETED_SHARE) == 0)].append(keys(tokens))
+                size += len(tokens)
+                if size >= _HELD_TOKENS:
+                    yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held) if parts)
+                    held, size = ([], []), 0
+        yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held) if parts)
+
+    return (texts.mapInArrow(tally, "key long, n long, deleted long")
+                 .groupBy("key").agg(F.sum("n").alias("n"), F.sum("deleted").alias("deleted")))
+
+
+def _learn_weights(pairs: DataFrame, words, deleted: np.ndarray) -> np.ndarray:
+    """Weights that make the deleted pairs likeliest, given the counts of the others.
+
+    Pairs with about equal estimates are added up first, so that what is
+    collected has a fixed bound.
+    """
+    base = _STEPS * _LEAST + 1
+
+    def level(batches):
+        for batch in batches:
+            pair, n, gone = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            counts = words.value.counts - deleted
+            after, alone, _ = words.value.estimates(pair, n - gone, counts)
+            steps = [np.rint(-_STEPS * np.log2(np.maximum(p, 2.0 ** -_LEAST))).astype(np.int64) for p in (after, alone)]
+            code = (context_bucket(counts)[pair >> _PLACE_BITS] * base + steps[0]) * base + steps[1]
+            code, at = np.unique(code, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.bincount(at, gone, len(code)))], names=["code", "times"])
+
+    levels = pairs.where("deleted > 0").mapInArrow(level, "code long, times double").groupBy("code").agg(F.sum("times").alias("times")).toPandas()
+    code = levels.code.to_numpy(np.int64)
+    estimates = np.stack([2.0 ** (-(code // base % base) / _STEPS), 2.0 ** (-(code % base) / _STEPS), np.full(len(code), 1 / len(deleted))])
+    return learn_mixture(code // base ** 2, estimates, levels.times.to_numpy(float))
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                context_words: int = 2048) -> DataFrame:
+                known_words: int = 1 << 18, head_words: int = 1024) -> DataFrame:
     """Score each whole text of ``documents`` by a model of the texts of ``training``.
 
     Returns for each row its id, n_tokens (words and the end of the text),
     n_known (those seen in training), train_tokens, base_score (log10 of the
     text's probability by single words, each count raised by one) and score
     (log10 of its probability by the mixture).  A null text is an empty one:
-    its only token is the end.  ``context_words`` is the number of words and
-    classes that the mixture tells apart.
+    its only token is the end.  Repeated rows and ids are scored one by one.
+    Without training texts every word is equally unlikely.  ``known_words``
+    (below 2**20) bounds the words that have pairs of their own and
+    ``head_words`` those whose pairs with one another every task knows.
     """
     spark = documents.sparkSession
     training = training.select(F.col(f"`{text_column}`").alias("text"))
 
-    def count(batches):
-        for batch in batches:
-            texts = [text_tokens(text) for text in raw_texts(batch.column(0))]
-            if texts:
-                words, times = np.unique(np.concatenate(texts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(times)], names=["word", "n"])
-
-    counts = stored(training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toPandas()
+    counts = stored(_tally(training, lambda tokens: tokens), "words")
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words"), F.sum("deleted").alias("deleted")).orderBy(F.desc("n")).toPandas()
     total, distinct = int((by_count.n * by_count.words).sum()), int(by_count.words.sum())
-    fitting = by_count.n[by_count.words.cumsum() <= _COMMON_WORDS]
+    fitting = by_count.n[by_count.words.cumsum() <= known_words]
     least = int(fitting.min()) if len(fitting) else 1 << 62
-    common = counts.where(F.col("n") >= least).toPandas()
-    common = common.sort_values(["n", "word"], ascending=[False, True])
-    common["kind"] = np.minimum(np.arange(len(common)), context_words - 1)
-    rest = context_words - 1  # the class of all other words
-    own = common.n[common.kind < rest]
-    rest_total = total - int(own.sum()) + distinct - len(own) + 1
-    words = common.word.to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    head = spark.sparkContext.broadcast((np.append(words[order], np.uint64(2**64 - 1)), np.append(common.n.to_numpy()[order], 0),
-                                         np.append(common.kind.to_numpy()[order], rest).astype(np.int32)))
-
-    def found(tokens):
-        """Places of the tokens in the table of common words; its last place stands for all others."""
-        places = np.searchsorted(head.value[0], tokens)
-        places[head.value[0][places] != tokens] = len(head.value[0]) - 1
-        return places
-
-    def with_context(kinds):
-        """Each token's pair with the one before it, as a number; before the first stands an end."""
-        return np.roll(kinds, 1).astype(np.int64) * context_words + kinds
-
-    def fill(batches):
-        pairs = np.zeros((2, context_words * context_words), np.uint32)
+    common = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "key"], ascending=[False, True])
+    others = len(common)
+    rare_total = total - int(common.n.sum())
+    hashes = common.key.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    words = spark.sparkContext.broadcast(_Words(np.append(hashes[order], np.uint64(2**64 - 1)), np.append(order, others),
+                                                np.append(common.n.to_numpy(np.int64), rare_total)))
+    deleted = np.append(common.deleted.to_numpy(np.int64), int(by_count.deleted.sum()) - int(common.deleted.sum()))
+
+    pairs = stored(_tally(training, lambda tokens: _pairs(words.value.find(tokens))), "pairs")
+    weights = _learn_weights(pairs, words, deleted)
+
+    def gain(batches):
+        """What it adds to the log probability of a pair's word that the pair was seen."""
         for batch in batches:
-            for text in raw_texts(batch.column(0)):
-                tokens = text_tokens(text)
-                kinds = head.value[2][found(tokens)]
-                deleted = int(tokens.sum(dtype=np.uint64) % np.uint64(_DELETED_SHARE) == 0)
-                places, times = np.unique(with_context(kinds), return_counts=True)
-                pairs[deleted][places] += times.astype(np.uint32)
-        return pairs
-
-    def merge(held, more):
-        held += more
-
-    pairs = filled_table(training, fill, merge)
-    if pairs is None:
-        pairs = np.zeros((2, context_words * context_words), np.uint32)
-    kept, deleted = pairs.reshape(2, context_words, context_words)
-    weights = learn_mixture(kept, deleted)
-    table = spark.sparkContext.broadcast(_log_probabilities(kept + deleted, weights).ravel())
+            pair, n = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            more = words.value.mixed(pair, n, weights) - words.value.mixed(pair, 0, weights)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(more.astype(np.float32))], names=["pair", "gain"])
+
+    in_head = (F.shiftright("key", _PLACE_BITS) < head_words) & (F.col("key") % (1 << _PLACE_BITS) < head_words)
+    head = pairs.where(in_head).select("key", "n").mapInArrow(gain, "pair long, gain float").toPandas()
+    gains = np.zeros((head_words, head_words), np.float32)
+    gains[head.pair.to_numpy(np.int64) >> _PLACE_BITS, head.pair.to_numpy(np.int64) % (1 << _PLACE_BITS)] = head.gain
+    head_gains = spark.sparkContext.broadcast(gains)
+
+    def listed(parts):
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))
 
     def score(batches):
-        start = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            rows = []
-            for text in raw_texts(batch.column(1)):
-                tokens = text_tokens(text)
-                places = found(tokens)
-                n, kinds = head.value[1][places], head.value[2][places]
-                other = places == len(head.value[0]) - 1
-                in_rest = kinds == rest
-                base = np.log10(n + 1.0)
-                mixed = float(table.value[with_context(kinds)].sum(dtype=float) + base[in_rest].sum() - in_rest.sum() * np.log10(rest_total))
-                rows.append((start, len(tokens), int((~other).sum()), float(base.sum()), mixed, tokens[other].view(np.int64)))
-                start += 1
-            row, n, known, base, mixed, others = zip(*rows) if rows else [()] * 6
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(row, pa.int64()), pa.array(n, pa.int64()), pa.array(known, pa.int64()),
-                                              pa.array(base, pa.float64()), pa.array(mixed, pa.float64()), pa.array(others, pa.list_(pa.int64()))],
-                                             names=["id", "row", "n_tokens", "known", "base", "mixed", "others"])
+        row = TaskContext.get().partitionId() << 33
+        for whole in batches:
+            for batch in (whole.slice(at, _HELD_ROWS) for at in range(0, len(whole), _HELD_ROWS)):
+                found = []
+                for text in raw_texts(batch.column(1)):
+                    tokens = text_tokens(text)
+                    places = words.value.find(tokens)
+                    pair, other = _pairs(places), places == others
+                    near = (places < head_words) & (np.roll(places, 1) < head_words)
+                    base = np.where(other, 0, np.log10(words.value.counts[places] + 1.0))
+                    mixed = words.value.mixed(pair, 0, weights).sum() + head_gains.value[np.roll(places, 1)[near], places[near]].sum(dtype=float)
+                    mixed -= other.sum() * np.log10(rare_total + distinct - others + 1)
+                    found.append((row, len(tokens), int((~other).sum()), float(base.sum()), float(mixed), tokens[other], pair[~near]))
+                    row += 1
+                *numbers, rare, far = zip(*found)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), listed(rare), listed(far)],
+                                                 names=["id", "row", "n_tokens", "known", "base", "mixed", "rare", "far"])
 
     id_type = documents.schema[id_column].dataType.simpleString()
     scored = stored(documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-                    .mapInArrow(score, f"id {id_type}, row long, n_tokens long, known long, base double, mixed double, others array<long>"), "scores")
-    rare = (scored.select("row", F.explode("others").alias("word")).join(counts.where(F.col("n") < least), "word")
-                  .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
-    more = F.coalesce("more", F.lit(0.0))
-    return (scored.join(rare, "row", "left")
-                  .select(F.col("id").alias(id_column), "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-                          F.lit(total).cast("long").alias("train_tokens"),
-                          (F.col("base") + more - F.col("n_tokens") * np.log10(total + distinct + 1)).alias("base_score"),
-                          (F.col("mixed") + more).alias("score")))
+                    .mapInArrow(score, f"id {id_type}, row long, n_tokens long, known long, base double, mixed double, rare array<long>, far array<long>"), "scores")
+    rare = (scored.select("row", F.explode("rare").alias("key")).join(counts.where(F.col("n") < least), "key")
+                  .select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10(F.col("n") + 1).alias("mixed")))
+    seen = pairs.where(~in_head).select("key", "n").mapInArrow(gain, "pair long, gain float")
+    far = (scored.select("row", F.explode("far").alias("pair")).join(seen, "pair")
+                 .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").cast("double").alias("mixed")))
+    more = rare.unionByName(far).groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in ("known", "base", "mixed")))
+
+    def with_more(name):
+        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+
+    return (scored.join(more, "row", "left")
+                  .select(F.col("id").alias(id_column), "n_tokens", with_more("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                          (with_more("base") - F.col("n_tokens") * np.log10(total + distinct + 1)).alias("base_score"),
+                          with_more("mixed").alias("score")))
