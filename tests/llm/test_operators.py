@@ -188,9 +188,9 @@ def test_base_scores_equal_counts_and_the_mixture_beats_them(spark):
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
     assert sum(rows[i].score for i in range(250, 300)) > sum(rows[i].base_score for i in range(250, 300))
     assert np.allclose([rows[i].score for i in range(308)], plain_mixture(tokens, [text_tokens((t or "").encode()) for t in [*texts, *odd_texts()]], 250), rtol=0.02)
-    split = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 250"), head_words=9).collect()}
+    split = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 250"), known_pairs=9).collect()}
     assert all(math.isclose(split[i], rows[i].score, rel_tol=1e-5) for i in rows)
-    few = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 250"), known_words=99, head_words=9).collect()}
+    few = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 250"), known_words=99, known_pairs=9).collect()}
     assert all(few[i].n_known == rows[i].n_known and math.isclose(few[i].base_score, rows[i].base_score, rel_tol=1e-9) for i in rows)
     assert len(score_texts(docs, docs.where("false")).collect()) == len(rows) and not score_texts(docs.where("false"), docs).collect()
     weights = learn_mixture(np.array([6, 6]), np.array([[1, 1], [0.5, 0.5], [0.5, 0.5]]), np.array([9, 9]))

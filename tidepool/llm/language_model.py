@@ -7,9 +7,9 @@ on part of the training texts, whose counts are deleted from the estimates
 meanwhile.
 
 All words and all pairs of words are counted.  Every task knows the counts of
-the most frequent words and of the pairs among the first of them, so that no
-count it must look up elsewhere is frequent; all other counts stay distributed
-and are joined to the texts that need them.  Words that are not among the known
+the most frequent words and pairs, so that no count it must look up elsewhere
+is frequent; all other counts stay distributed and are joined to the texts that
+need them.  Words that are not among the known
 ones share one place in pairs, within which their own counts tell them apart.
 """
 
@@ -118,6 +118,13 @@ def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFr
                  .groupBy("key").agg(F.sum("n").alias("n"), F.sum("deleted").alias("deleted")))
 
 
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The lowest count that at most ``most`` keys reach."""
+    keys = counts.groupBy("n").agg(F.count("*").alias("keys")).orderBy(F.desc("n")).limit(most).toPandas()
+    fitting = keys.n[keys["keys"].cumsum() <= most]
+    return int(fitting.min()) if len(fitting) else 1 << 62
+
+
 def _learn_weights(pairs: DataFrame, words, deleted: np.ndarray) -> np.ndarray:
     """Weights that make the deleted pairs likeliest, given the counts of the others.
 
@@ -143,7 +150,7 @@ def _learn_weights(pairs: DataFrame, words, deleted: np.ndarray) -> np.ndarray:
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                known_words: int = 1 << 18, head_words: int = 1024) -> DataFrame:
+                known_words: int = 1 << 18, known_pairs: int = 1 << 22) -> DataFrame:
     """Score each whole text of ``documents`` by a model of the texts of ``training``.
 
     Returns for each row its id, n_tokens (words and the end of the text),
@@ -152,17 +159,15 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     (log10 of its probability by the mixture).  A null text is an empty one:
     its only token is the end.  Repeated rows and ids are scored one by one.
     Without training texts every word is equally unlikely.  ``known_words``
-    (below 2**20) bounds the words that have pairs of their own and
-    ``head_words`` those whose pairs with one another every task knows.
+    (below 2**20) bounds the words that have pairs of their own, and
+    ``known_pairs`` the pairs that every task knows.
     """
     spark = documents.sparkSession
     training = training.select(F.col(f"`{text_column}`").alias("text"))
 
     counts = stored(_tally(training, lambda tokens: tokens), "words")
-    by_count = counts.groupBy("n").agg(F.count("*").alias("words"), F.sum("deleted").alias("deleted")).orderBy(F.desc("n")).toPandas()
-    total, distinct = int((by_count.n * by_count.words).sum()), int(by_count.words.sum())
-    fitting = by_count.n[by_count.words.cumsum() <= known_words]
-    least = int(fitting.min()) if len(fitting) else 1 << 62
+    total, total_deleted, distinct = counts.agg(*(F.coalesce(total, F.lit(0)) for total in (F.sum("n"), F.sum("deleted"), F.count("*")))).first()
+    least = _least_count(counts, known_words)
     common = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "key"], ascending=[False, True])
     others = len(common)
     rare_total = total - int(common.n.sum())
@@ -170,7 +175,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     order = np.argsort(hashes)
     words = spark.sparkContext.broadcast(_Words(np.append(hashes[order], np.uint64(2**64 - 1)), np.append(order, others),
                                                 np.append(common.n.to_numpy(np.int64), rare_total)))
-    deleted = np.append(common.deleted.to_numpy(np.int64), int(by_count.deleted.sum()) - int(common.deleted.sum()))
+    deleted = np.append(common.deleted.to_numpy(np.int64), total_deleted - int(common.deleted.sum()))
 
     pairs = stored(_tally(training, lambda tokens: _pairs(words.value.find(tokens))), "pairs")
     weights = _learn_weights(pairs, words, deleted)
@@ -182,11 +187,9 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
             more = words.value.mixed(pair, n, weights) - words.value.mixed(pair, 0, weights)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(more.astype(np.float32))], names=["pair", "gain"])
 
-    in_head = (F.shiftright("key", _PLACE_BITS) < head_words) & (F.col("key") % (1 << _PLACE_BITS) < head_words)
-    head = pairs.where(in_head).select("key", "n").mapInArrow(gain, "pair long, gain float").toPandas()
-    gains = np.zeros((head_words, head_words), np.float32)
-    gains[head.pair.to_numpy(np.int64) >> _PLACE_BITS, head.pair.to_numpy(np.int64) % (1 << _PLACE_BITS)] = head.gain
-    head_gains = spark.sparkContext.broadcast(gains)
+    least_pair = _least_count(pairs, known_pairs)
+    head = pairs.where(F.col("n") >= least_pair).select("key", "n").mapInArrow(gain, "pair long, gain float").toPandas().sort_values("pair")
+    known = spark.sparkContext.broadcast((np.append(head.pair.to_numpy(np.int64), np.int64(2**63 - 1)), np.append(head.gain.to_numpy(np.float32), np.float32(0))))
 
     def listed(parts):
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))
@@ -200,9 +203,10 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
                     tokens = text_tokens(text)
                     places = words.value.find(tokens)
                     pair, other = _pairs(places), places == others
-                    near = (places < head_words) & (np.roll(places, 1) < head_words)
+                    at = np.searchsorted(known.value[0], pair)
+                    near = known.value[0][at] == pair
                     base = np.where(other, 0, np.log10(words.value.counts[places] + 1.0))
-                    mixed = words.value.mixed(pair, 0, weights).sum() + head_gains.value[np.roll(places, 1)[near], places[near]].sum(dtype=float)
+                    mixed = words.value.mixed(pair, 0, weights).sum() + known.value[1][at[near]].sum(dtype=float)
                     mixed -= other.sum() * np.log10(rare_total + distinct - others + 1)
                     found.append((row, len(tokens), int((~other).sum()), float(base.sum()), float(mixed), tokens[other], pair[~near]))
                     row += 1
@@ -215,7 +219,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
                     .mapInArrow(score, f"id {id_type}, row long, n_tokens long, known long, base double, mixed double, rare array<long>, far array<long>"), "scores")
     rare = (scored.select("row", F.explode("rare").alias("key")).join(counts.where(F.col("n") < least), "key")
                   .select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10(F.col("n") + 1).alias("mixed")))
-    seen = pairs.where(~in_head).select("key", "n").mapInArrow(gain, "pair long, gain float")
+    seen = pairs.where(F.col("n") < least_pair).select("key", "n").mapInArrow(gain, "pair long, gain float")
     far = (scored.select("row", F.explode("far").alias("pair")).join(seen, "pair")
                  .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").cast("double").alias("mixed")))
     more = rare.unionByName(far).groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in ("known", "base", "mixed")))
