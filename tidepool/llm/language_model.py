@@ -150,7 +150,7 @@ def _learn_weights(pairs: DataFrame, words, deleted: np.ndarray) -> np.ndarray:
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                known_words: int = 1 << 18, known_pairs: int = 1 << 22) -> DataFrame:
+                known_words: int = 1 << 18, known_pairs: int = 1 << 21) -> DataFrame:
     """Score each whole text of ``documents`` by a model of the texts of ``training``.
 
     Returns for each row its id, n_tokens (words and the end of the text),
