@@ -120,7 +120,7 @@ def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFr
 
 def _least_count(counts: DataFrame, most: int) -> int:
     """The lowest count that at most ``most`` keys reach."""
-    keys = counts.groupBy("n").agg(F.count("*").alias("keys")).orderBy(F.desc("n")).limit(most).toPandas()
+    keys = counts.groupBy("n").agg(F.count("*").alias("keys")).orderBy(F.desc("n")).limit(most).toArrow().to_pandas()
     fitting = keys.n[keys["keys"].cumsum() <= most]
     return int(fitting.min()) if len(fitting) else 1 << 62
 
@@ -143,14 +143,14 @@ def _learn_weights(pairs: DataFrame, words, deleted: np.ndarray) -> np.ndarray:
             code, at = np.unique(code, return_inverse=True)
             yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.bincount(at, gone, len(code)))], names=["code", "times"])
 
-    levels = pairs.where("deleted > 0").mapInArrow(level, "code long, times double").groupBy("code").agg(F.sum("times").alias("times")).toPandas()
+    levels = pairs.where("deleted > 0").mapInArrow(level, "code long, times double").groupBy("code").agg(F.sum("times").alias("times")).toArrow().to_pandas()
     code = levels.code.to_numpy(np.int64)
     estimates = np.stack([2.0 ** (-(code // base % base) / _STEPS), 2.0 ** (-(code % base) / _STEPS), np.full(len(code), 1 / len(deleted))])
     return learn_mixture(code // base ** 2, estimates, levels.times.to_numpy(float))
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                known_words: int = 1 << 18, known_pairs: int = 1 << 21) -> DataFrame:
+                known_words: int = 1 << 18, known_pairs: int = 1 << 22) -> DataFrame:
     """Score each whole text of ``documents`` by a model of the texts of ``training``.
 
     Returns for each row its id, n_tokens (words and the end of the text),
@@ -168,7 +168,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     counts = stored(_tally(training, lambda tokens: tokens), "words")
     total, total_deleted, distinct = counts.agg(*(F.coalesce(total, F.lit(0)) for total in (F.sum("n"), F.sum("deleted"), F.count("*")))).first()
     least = _least_count(counts, known_words)
-    common = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "key"], ascending=[False, True])
+    common = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "key"], ascending=[False, True])
     others = len(common)
     rare_total = total - int(common.n.sum())
     hashes = common.key.to_numpy(np.int64).view(np.uint64)
@@ -188,7 +188,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(more.astype(np.float32))], names=["pair", "gain"])
 
     least_pair = _least_count(pairs, known_pairs)
-    head = pairs.where(F.col("n") >= least_pair).select("key", "n").mapInArrow(gain, "pair long, gain float").toPandas().sort_values("pair")
+    head = pairs.where(F.col("n") >= least_pair).select("key", "n").mapInArrow(gain, "pair long, gain float").toArrow().to_pandas().sort_values("pair")
     known = spark.sparkContext.broadcast((np.append(head.pair.to_numpy(np.int64), np.int64(2**63 - 1)), np.append(head.gain.to_numpy(np.float32), np.float32(0))))
 
     def listed(parts):
