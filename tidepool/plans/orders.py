@@ -17,7 +17,7 @@ from tidepool.operators.aggregate import latest_by_key
 from tidepool.operators.prefix import with_previous
 from tidepool.session import job_folder, run_folder
 from tidepool.sources.batches import CommittedBatches
-from tidepool.sources.files import materialize
+from tidepool.sources.files import materialize, write_text
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.sources.topics import decode_records, distinct_records, of_topic
 from tidepool.sources.upsert import ChangelogTable
@@ -43,7 +43,10 @@ def message_order() -> list:
 
 
 def latest_orders(parsed: DataFrame) -> DataFrame:
-    """Latest parsed message per order id, by ``(timestamp, partition, offset)``."""
+    """Latest parsed message per order id, by ``(timestamp, partition, offset)``.
+
+    Messages delivered twice change nothing, so they need not be removed first.
+    """
     ok = parsed.where("ok")
     return latest_by_key(ok, "order_id", ["order_no", "order_price", "partition", "offset"],
                          message_order())
@@ -101,7 +104,7 @@ FROM ({ORDERS_PARSE_SQL})
 
 def latest_order_per_id(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order changelog compacted to the latest parsed message per order id."""
-    latest = latest_orders(parsed_orders(distinct_records(_records(spark, base_dir))))
+    latest = latest_orders(parsed_orders(_records(spark, base_dir)))
     return latest.select("order_id", "order_no", "order_price", "partition", "offset")
 
 
@@ -125,7 +128,7 @@ def malformed_order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _table_after(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     before = read_table(spark, base_dir, "order_table")
-    latest = latest_orders(parsed_orders(distinct_records(_records(spark, base_dir))))
+    latest = latest_orders(parsed_orders(_records(spark, base_dir)))
     return before, latest.select(F.col("order_id").cast("bigint").alias("order_id"),
                                  "order_no", "order_price")
 
@@ -224,3 +227,26 @@ SELECT order_id, order_no, order_price FROM a
 UNION ALL
 SELECT order_id, order_no, order_price FROM order_table WHERE order_id NOT IN (SELECT order_id FROM a)
 """
+
+
+def orders_mysql_script(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One MySQL statement per order that writes its latest message to the orders table.
+
+    The statements are also written to a text folder, each ended by a
+    semicolon, for databases that the cluster cannot reach.
+    """
+    latest = latest_orders(parsed_orders(_records(spark, base_dir)))
+    doubled = F.replace(F.replace("order_no", F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("''"))
+    statement = F.concat(F.lit("replace into orders(order_id,order_no,order_price) values("), F.col("order_id").cast("string"),
+                         F.lit(",'"), doubled, F.lit("',"), F.col("order_price").cast("string"), F.lit(")"))
+    out = run_folder(spark, "orders_mysql_script")
+    script = materialize(latest.select("order_id", statement.alias("statement")), f"{out}/statements")
+    write_text(script, f"{out}/script", F.concat("statement", F.lit(";")))
+    return script
+
+
+ORDERS_MYSQL_SCRIPT_SQL = rf"""
+SELECT order_id, 'replace into orders(order_id,order_no,order_price) values(' || order_id || ','''
+       || replace(replace(order_no, '\', '\\'), '''', '''''') || ''',' || order_price || ')' AS statement
+FROM ({LATEST_ORDERS_SQL})
+"""

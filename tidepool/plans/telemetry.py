@@ -10,7 +10,7 @@ distance trigger walks each car in arrival order, carrying two numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_telemetry
@@ -19,7 +19,7 @@ from tidepool.functions.timecols import from_ms
 from tidepool.operators.aggregate import best_by_value
 from tidepool.operators.eventtime import order_violations
 from tidepool.operators.sketches import per_group_quantiles
-from tidepool.operators.prefix import bucket_of, with_previous
+from tidepool.operators.prefix import bucket_of, with_earlier_buckets, with_previous
 from tidepool.operators.triggers import distance_firings, trailing_best
 from tidepool.session import run_folder
 from tidepool.sources.files import materialize, write_text
@@ -272,3 +272,43 @@ def approx_speed_quantiles_per_car(spark: SparkSession, base_dir: str) -> DataFr
     """Per car: exact reading count and estimated median and 95th-percentile speed."""
     return per_group_quantiles(_readings(spark, base_dir), "car_id", "speed",
                                {"p50_speed": 0.5, "p95_speed": 0.95}, "readings")
+
+
+# Silence that ends a trip, and width of the time buckets that spread a car's readings.
+TRIP_GAP_MS = 10_000
+TRIP_BUCKET_MS = 600_000
+
+
+def car_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip log: each car's readings, by their own time, split at silences over 10 s.
+
+    Readings of the same time are summed up first.  Late readings belong to
+    the trip of their time and may connect two.
+    """
+    moments = _stored_readings(spark, base_dir, "car_trips").groupBy("car_id", "ts_ms").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("distance").alias("low"), F.max("distance").alias("high"),
+        F.max("speed").alias("speed"))
+    bucket = bucket_of(F.col("ts_ms"), TRIP_BUCKET_MS)
+    rows = with_previous(moments, "car_id", "ts_ms", bucket, "ts_ms")
+    silence = F.try_subtract("ts_ms", "previous_ts_ms")
+    rows = rows.withColumn("_start", F.when(F.coalesce(silence > TRIP_GAP_MS, F.lit(True)), F.col("ts_ms"))).withColumn("_b", bucket)
+    rows = with_earlier_buckets(rows, "car_id", "_b", [("_carry", "max", F.max("_start"))])
+    upto = Window.partitionBy("car_id", "_b").orderBy("ts_ms").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("start_ms", F.greatest("_carry", F.max("_start").over(upto)))
+    trips = rows.groupBy("car_id", "start_ms").agg(
+        F.max("ts_ms").alias("end_ms"), F.sum("readings").alias("readings"),
+        (F.max("high") - F.min("low")).alias("distance_m"), F.max("speed").alias("top_speed"))
+    duration = F.col("end_ms") - F.col("start_ms")
+    return trips.select("car_id", "start_ms", "end_ms", "readings", "distance_m", "top_speed",
+                        F.when(duration > 0, F.col("distance_m") / duration * 3600).alias("avg_speed_kmh"))
+
+
+CAR_TRIPS_SQL = f"""
+WITH g AS (SELECT *, coalesce(ts_ms::HUGEINT - lag(ts_ms) OVER (PARTITION BY car_id ORDER BY ts_ms) > 10000, true) AS fresh
+           FROM ({READINGS_SQL})),
+t AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY car_id ORDER BY ts_ms ROWS UNBOUNDED PRECEDING) AS trip FROM g)
+SELECT car_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS readings, max(distance) - min(distance) AS distance_m,
+       max(speed) AS top_speed,
+       CASE WHEN max(ts_ms) > min(ts_ms) THEN (max(distance) - min(distance)) / (max(ts_ms) - min(ts_ms)) * 3600 END AS avg_speed_kmh
+FROM t GROUP BY car_id, trip
+"""

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_tick
-from tidepool.functions.timecols import from_ms, ms_text, utc_text
+from tidepool.functions.timecols import epoch_ms, floor_to, from_ms, ms_text, utc_text
 from tidepool.operators.eventtime import mark_late, watermark_trace, with_event_time
+from tidepool.operators.prefix import exclusive_over_buckets
 from tidepool.session import job_folder, run_folder
 from tidepool.sources.files import materialize
 from tidepool.sources.tables import SCHEMAS, read_table, stream_table
@@ -254,3 +255,35 @@ def _summary_from_window(windows: DataFrame) -> DataFrame:
                           F.col("last").cast("string").alias("last_ms"),
                           utc_text(F.col("window.start")).alias("window_start"),
                           utc_text(F.col("window.end")).alias("window_end"))
+
+
+def window_close_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 10 s window, the line whose watermark closed it and how long after its end that arrived.
+
+    A line closes every open window that ends at most the delay before it.
+    So each window's lines are summed up to their first one, and the closing
+    line is the first among those of all windows late enough.
+    """
+    lines = parse_tick("value").select(_lines(spark, base_dir), "line_id", "arrival_ts").where("ok")
+    ticks = materialize(lines.select("line_id", "arrival_ts", "event_ms"), f"{run_folder(spark, 'window_close_latency')}/ticks")
+    windows = ticks.select(floor_to(F.col("event_ms"), WINDOW_MS).alias("window_start_ms")).distinct()
+    # The last window that the line closes: its end - 1 is at most the line's watermark.
+    closes = floor_to(F.greatest("event_ms", F.lit(0)) - F.lit(DELAY_MS + WINDOW_MS - 1), WINDOW_MS)
+    line = F.struct("line_id", "arrival_ts")
+    first = (ticks.select((-closes).alias("_b"), line.alias("line"))
+                  .unionByName(windows.select((-F.col("window_start_ms")).alias("_b")), allowMissingColumns=True)
+                  .groupBy("_b").agg(F.min("line").alias("line")))
+    earlier = exclusive_over_buckets(first, [], "_b", [("_later", "min", "line")])
+    closing = first.join(earlier, "_b").select((-F.col("_b")).alias("window_start_ms"), F.least("line", "_later").alias("line"))
+    return windows.join(closing, "window_start_ms").select(
+        "window_start_ms", F.col("line.line_id").alias("closing_line_id"), F.col("line.arrival_ts").alias("closed_at"),
+        (epoch_ms("line.arrival_ts") - F.col("window_start_ms") - F.lit(WINDOW_MS)).alias("latency_ms"))
+
+
+WINDOW_CLOSE_LATENCY_SQL = f"""
+WITH t AS (SELECT DISTINCT line_id, event_ms, arrival_ts FROM ({TICKS_SQL}) JOIN tick_lines USING (line_id)),
+w AS (SELECT DISTINCT event_ms - ((event_ms % 10000) + 10000) % 10000 AS ws FROM t),
+c AS (SELECT ws, min(line_id) AS line_id, arg_min(arrival_ts, line_id) AS closed_at
+      FROM w LEFT JOIN t ON greatest(0, event_ms) - 10000 >= ws::HUGEINT + 9999 GROUP BY ws)
+SELECT ws AS window_start_ms, line_id AS closing_line_id, closed_at, epoch_us(closed_at) // 1000 - ws - 10000 AS latency_ms FROM c
+"""
