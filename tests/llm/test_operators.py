@@ -192,6 +192,7 @@ def test_base_scores_equal_counts_and_the_mixture_beats_them(spark):
     assert all(math.isclose(split[i], rows[i].score, rel_tol=1e-5) for i in rows)
     few = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 250"), known_words=99, known_pairs=9).collect()}
     assert all(few[i].n_known == rows[i].n_known and math.isclose(few[i].base_score, rows[i].base_score, rel_tol=1e-9) for i in rows)
+    assert all(math.isclose(few[i].score, rows[i].score, rel_tol=1e-5) for i in rows)
     assert len(score_texts(docs, docs.where("false")).collect()) == len(rows) and not score_texts(docs.where("false"), docs).collect()
     weights = learn_mixture(np.array([6, 6]), np.array([[1, 1], [0.5, 0.5], [0.5, 0.5]]), np.array([9, 9]))
     assert np.allclose(weights.sum(axis=0), 1) and weights[0, 6] > 0.9

@@ -9,8 +9,7 @@ meanwhile.
 All words and all pairs of words are counted.  Every task knows the counts of
 the most frequent words and pairs, so that no count it must look up elsewhere
 is frequent; all other counts stay distributed and are joined to the texts that
-need them.  Words that are not among the known
-ones share one place in pairs, within which their own counts tell them apart.
+need them.
 """
 
 from __future__ import annotations
@@ -24,14 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.hashing import raw_texts, spaced_words, word_hashes
+from tidepool.llm.hashing import raw_texts, shingle_hashes, spaced_words, word_hashes
 from tidepool.llm.storage import stored
 
 #: Closes each text and comes before each; no word contains a space.
 _END = word_hashes([b" "])
 _DELETED_SHARE = 10
-#: A pair is a number: the place of the context, then that of the word in this many bits.
+#: A pair of known words is a number: the place of the context, then that of the word in this many bits.
 _PLACE_BITS = 20
+#: Marks the numbers of other words, and of pairs with such a word, which are hashes.
+_OTHER = np.uint64(1 << 63)
 #: Tokens and rows that a task holds at a time.
 _HELD_TOKENS = 1 << 21
 _HELD_ROWS = 500
@@ -65,32 +66,41 @@ def learn_mixture(bucket: np.ndarray, estimates: np.ndarray, times: np.ndarray,
     return weights
 
 
+def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, 0 if it is missing."""
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
+    order = np.argsort(keys)
+    at = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)]
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
 class _Words(NamedTuple):
     """The most frequent words: their hashes in order, the place of each by
-    falling count, and counts by place.  The last place is that of all others."""
+    falling count, and by place how often each occurs in all texts and in the
+    deleted ones."""
 
     hashes: np.ndarray
     places: np.ndarray
     counts: np.ndarray
+    deleted: np.ndarray
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
+        """The place of each known word; a negative number, its hash, for each other."""
         at = np.searchsorted(self.hashes, tokens)
-        return np.where(self.hashes[at] == tokens, self.places[at], len(self.counts) - 1)
+        return np.where(self.hashes[at] == tokens, self.places[at], (tokens | _OTHER).view(np.int64))
 
-    def estimates(self, pairs: np.ndarray, times: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Estimates of each pair's word: after its context, alone, and as any word."""
-        context, word = pairs >> _PLACE_BITS, pairs & ((1 << _PLACE_BITS) - 1)
-        return np.stack([times / np.maximum(1, counts[context]), counts[word] / max(1, counts.sum()), np.full(len(pairs), 1 / len(counts))])
 
-    def mixed(self, pairs: np.ndarray, times: np.ndarray | int, weights: np.ndarray) -> np.ndarray:
-        """Log10 probability of each pair's word after its context, seen together so many times."""
-        bucket = context_bucket(self.counts[pairs >> _PLACE_BITS])
-        return np.log10((weights[:, bucket] * self.estimates(pairs, times + np.zeros(len(pairs)), self.counts)).sum(axis=0))
+def _pairs(found: np.ndarray) -> np.ndarray:
+    """A number for each token and the one before it; before the first stands an end."""
+    before = np.roll(found, 1)
+    hashed = shingle_hashes(np.append(found[-1:], found).view(np.uint64), 2) | _OTHER
+    return np.where((before | found) < 0, hashed.view(np.int64), before << _PLACE_BITS | found)
 
 
-def _pairs(places: np.ndarray) -> np.ndarray:
-    """Each token's place with that of the one before it; before the first stands an end."""
-    return np.roll(places, 1).astype(np.int64) << _PLACE_BITS | places
+def _is_deleted(tokens: np.ndarray) -> bool:
+    """Whether a text is kept for learning weights; equal texts are treated alike."""
+    return int(tokens.sum(dtype=np.uint64) % np.uint64(_DELETED_SHARE)) == 0
 
 
 def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -107,7 +117,7 @@ def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFr
         for batch in batches:
             for text in raw_texts(batch.column(0)):
                 tokens = text_tokens(text)
-                held[int(tokens.sum(dtype=np.uint64) % np.uint64(_DELETED_SHARE) == 0)].append(keys(tokens))
+                held[_is_deleted(tokens)].append(keys(tokens))
                 size += len(tokens)
                 if size >= _HELD_TOKENS:
                     yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held) if parts)
@@ -125,27 +135,78 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return int(fitting.min()) if len(fitting) else 1 << 62
 
 
-def _learn_weights(pairs: DataFrame, words, deleted: np.ndarray) -> np.ndarray:
+def _with_other_counts(texts: DataFrame, words, others: DataFrame) -> DataFrame:
+    """Adds to each text the counts of those of its words that not every task knows."""
+    texts = texts.withColumn("version", F.xxhash64("text"))
+
+    def other_words(batches):
+        for batch in batches:
+            found = []
+            for text in raw_texts(batch.column(1)):
+                tokens = np.unique(text_tokens(text))
+                found.append(tokens[words.value.find(tokens) < 0].view(np.int64))
+            versions = np.repeat(batch.column(0).to_numpy(), np.array([len(own) for own in found], np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(versions), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], names=["version", "key"])
+
+    found = (texts.select("version", "text").mapInArrow(other_words, "version long, key long").join(others, "key")
+                  .groupBy("version").agg(F.collect_set(F.struct("key", "n", "deleted")).alias("others")))
+    return texts.join(found, "version", "left").drop("version")
+
+
+def _counted(texts: pa.Array, others: pa.Array, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text its tokens, their numbers, and how often each occurs in all texts and in the deleted ones."""
+    for text, own in zip(raw_texts(texts), others):
+        tokens = text_tokens(text)
+        found = words.find(tokens)
+        counts, deleted = (np.append(known, 0)[np.maximum(found, -1)] for known in (words.counts, words.deleted))
+        if own.is_valid:
+            other = found < 0
+            keys, n, gone = (column.to_numpy() for column in own.values.flatten())
+            counts[other], deleted[other] = (_looked_up(keys, values, tokens[other].view(np.int64)) for values in (n, gone))
+        yield tokens, found, counts, deleted
+
+
+def _learn_weights(training: DataFrame, pairs: DataFrame, words, others: DataFrame, total: int, kinds: int) -> np.ndarray:
     """Weights that make the deleted pairs likeliest, given the counts of the others.
 
-    Pairs with about equal estimates are added up first, so that what is
-    collected has a fixed bound.
+    ``total`` is the number of tokens that are not deleted.  Pairs with about
+    equal estimates are added up first, so that what is collected has a fixed
+    bound.
     """
     base = _STEPS * _LEAST + 1
 
+    def deleted_texts(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([_is_deleted(text_tokens(text)) for text in raw_texts(batch.column(0))], pa.bool_()))
+
+    def other_pairs(batches):
+        for batch in batches:
+            for _, found, counts, deleted in _counted(batch.column(0), batch.column(1), words.value):
+                pair, kept = _pairs(found), counts - deleted
+                other = pair < 0
+                yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (pair, np.roll(kept, 1), kept)], names=["key", "context", "word"])
+
     def level(batches):
         for batch in batches:
-            pair, n, gone = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            counts = words.value.counts - deleted
-            after, alone, _ = words.value.estimates(pair, n - gone, counts)
-            steps = [np.rint(-_STEPS * np.log2(np.maximum(p, 2.0 ** -_LEAST))).astype(np.int64) for p in (after, alone)]
-            code = (context_bucket(counts)[pair >> _PLACE_BITS] * base + steps[0]) * base + steps[1]
+            pair, seen, times, context, word = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            known = pair >= 0
+            kept = np.append(words.value.counts - words.value.deleted, 0)
+            context = np.where(known, kept[np.where(known, pair >> _PLACE_BITS, -1)], context)
+            word = np.where(known, kept[np.where(known, pair & ((1 << _PLACE_BITS) - 1), -1)], word)
+            steps = [np.rint(-_STEPS * np.log2(np.maximum(p, 2.0 ** -_LEAST))).astype(np.int64) for p in (seen / np.maximum(1, context), word / max(1, total))]
+            code = (context_bucket(context) * base + steps[0]) * base + steps[1]
             code, at = np.unique(code, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.bincount(at, gone, len(code)))], names=["code", "times"])
-
-    levels = pairs.where("deleted > 0").mapInArrow(level, "code long, times double").groupBy("code").agg(F.sum("times").alias("times")).toArrow().to_pandas()
+            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.bincount(at, times, len(code)))], names=["code", "times"])
+
+    held_out = pairs.where("deleted > 0").withColumn("seen", F.col("n") - F.col("deleted"))
+    nothing = F.lit(0).cast("long")
+    known = held_out.where("key >= 0").select("key", "seen", F.col("deleted").alias("times"), nothing.alias("context"), nothing.alias("word"))
+    other = (_with_other_counts(training.mapInArrow(deleted_texts, training.schema), words, others)
+             .mapInArrow(other_pairs, "key long, context long, word long").join(held_out.where("key < 0").select("key", "seen"), "key")
+             .select("key", "seen", F.lit(1).cast("long").alias("times"), "context", "word"))
+    levels = known.unionByName(other).mapInArrow(level, "code long, times double").groupBy("code").agg(F.sum("times").alias("times")).toArrow().to_pandas()
     code = levels.code.to_numpy(np.int64)
-    estimates = np.stack([2.0 ** (-(code // base % base) / _STEPS), 2.0 ** (-(code % base) / _STEPS), np.full(len(code), 1 / len(deleted))])
+    estimates = np.stack([2.0 ** (-(code // base % base) / _STEPS), 2.0 ** (-(code % base) / _STEPS), np.full(len(code), 1 / kinds)])
     return learn_mixture(code // base ** 2, estimates, levels.times.to_numpy(float))
 
 
@@ -159,8 +220,8 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     (log10 of its probability by the mixture).  A null text is an empty one:
     its only token is the end.  Repeated rows and ids are scored one by one.
     Without training texts every word is equally unlikely.  ``known_words``
-    (below 2**20) bounds the words that have pairs of their own, and
-    ``known_pairs`` the pairs that every task knows.
+    (below 2**20) and ``known_pairs`` bound the words and pairs that every task
+    knows; scores don't depend on them.
     """
     spark = documents.sparkSession
     training = training.select(F.col(f"`{text_column}`").alias("text"))
@@ -169,65 +230,50 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     total, total_deleted, distinct = counts.agg(*(F.coalesce(total, F.lit(0)) for total in (F.sum("n"), F.sum("deleted"), F.count("*")))).first()
     least = _least_count(counts, known_words)
     common = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "key"], ascending=[False, True])
-    others = len(common)
-    rare_total = total - int(common.n.sum())
+    others = counts.where(F.col("n") < least)
     hashes = common.key.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    words = spark.sparkContext.broadcast(_Words(np.append(hashes[order], np.uint64(2**64 - 1)), np.append(order, others),
-                                                np.append(common.n.to_numpy(np.int64), rare_total)))
-    deleted = np.append(common.deleted.to_numpy(np.int64), total_deleted - int(common.deleted.sum()))
+    words = spark.sparkContext.broadcast(_Words(np.append(hashes[order], np.uint64(2**64 - 1)), np.append(order, -1),
+                                                common.n.to_numpy(np.int64), common.deleted.to_numpy(np.int64)))
 
     pairs = stored(_tally(training, lambda tokens: _pairs(words.value.find(tokens))), "pairs")
-    weights = _learn_weights(pairs, words, deleted)
-
-    def gain(batches):
-        """What it adds to the log probability of a pair's word that the pair was seen."""
-        for batch in batches:
-            pair, n = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            more = words.value.mixed(pair, n, weights) - words.value.mixed(pair, 0, weights)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(more.astype(np.float32))], names=["pair", "gain"])
+    weights = _learn_weights(training, pairs, words, others, total - total_deleted, distinct + 1)
 
     least_pair = _least_count(pairs, known_pairs)
-    head = pairs.where(F.col("n") >= least_pair).select("key", "n").mapInArrow(gain, "pair long, gain float").toArrow().to_pandas().sort_values("pair")
-    known = spark.sparkContext.broadcast((np.append(head.pair.to_numpy(np.int64), np.int64(2**63 - 1)), np.append(head.gain.to_numpy(np.float32), np.float32(0))))
+    head = pairs.where(F.col("n") >= least_pair).select("key", F.col("n").cast("float")).toArrow().to_pandas().sort_values("key")
+    known = spark.sparkContext.broadcast((np.append(head.key.to_numpy(np.int64), np.int64(2**63 - 1)), np.append(head.n.to_numpy(np.float32), np.float32(0))))
 
-    def listed(parts):
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))
+    def listed(pairs, ratios):
+        values = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(ratios))], names=["key", "ratio"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32()), values)
 
     def score(batches):
         row = TaskContext.get().partitionId() << 33
         for whole in batches:
             for batch in (whole.slice(at, _HELD_ROWS) for at in range(0, len(whole), _HELD_ROWS)):
-                found = []
-                for text in raw_texts(batch.column(1)):
-                    tokens = text_tokens(text)
-                    places = words.value.find(tokens)
-                    pair, other = _pairs(places), places == others
+                scores = []
+                for tokens, found, n, _ in _counted(batch.column(1), batch.column(2), words.value):
+                    pair, context = _pairs(found), np.roll(n, 1)
+                    after, alone, unknown = weights[:, context_bucket(context)]
+                    unseen = alone * n / max(1, total) + unknown / (distinct + 1)
+                    # Having seen the pair k times multiplies its probability by 1 + k * ratio.
+                    ratio = after / np.maximum(1, context) / unseen
                     at = np.searchsorted(known.value[0], pair)
                     near = known.value[0][at] == pair
-                    base = np.where(other, 0, np.log10(words.value.counts[places] + 1.0))
-                    mixed = words.value.mixed(pair, 0, weights).sum() + known.value[1][at[near]].sum(dtype=float)
-                    mixed -= other.sum() * np.log10(rare_total + distinct - others + 1)
-                    found.append((row, len(tokens), int((~other).sum()), float(base.sum()), float(mixed), tokens[other], pair[~near]))
+                    mixed = np.log10(unseen * (1 + ratio * np.where(near, known.value[1][at], 0))).sum()
+                    far = ~near & (n > 0) & (context > 0)
+                    scores.append((row, len(tokens), int((n > 0).sum()), float(np.log10(n + 1.0).sum()), float(mixed), pair[far], ratio[far].astype(np.float32)))
                     row += 1
-                *numbers, rare, far = zip(*found)
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), listed(rare), listed(far)],
-                                                 names=["id", "row", "n_tokens", "known", "base", "mixed", "rare", "far"])
+                *numbers, far, ratios = zip(*scores)
+                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), listed(far, ratios)],
+                                                 names=["id", "row", "n_tokens", "n_known", "base", "mixed", "far"])
 
     id_type = documents.schema[id_column].dataType.simpleString()
-    scored = stored(documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
-                    .mapInArrow(score, f"id {id_type}, row long, n_tokens long, known long, base double, mixed double, rare array<long>, far array<long>"), "scores")
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(counts.where(F.col("n") < least), "key")
-                  .select("row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.log10(F.col("n") + 1).alias("mixed")))
-    seen = pairs.where(F.col("n") < least_pair).select("key", "n").mapInArrow(gain, "pair long, gain float")
-    far = (scored.select("row", F.explode("far").alias("pair")).join(seen, "pair")
-                 .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").cast("double").alias("mixed")))
-    more = rare.unionByName(far).groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in ("known", "base", "mixed")))
-
-    def with_more(name):
-        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
-
+    texts = _with_other_counts(documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")), words, others)
+    scored = stored(texts.mapInArrow(score, f"id {id_type}, row long, n_tokens long, n_known long, base double, mixed double, far array<struct<key: long, ratio: float>>"), "scores")
+    more = (scored.select("row", F.inline("far")).join(pairs.where(F.col("n") < least_pair).select("key", "n"), "key")
+                  .groupBy("row").agg(F.sum(F.log10(1 + F.col("ratio").cast("double") * F.col("n"))).alias("more")))
     return (scored.join(more, "row", "left")
-                  .select(F.col("id").alias(id_column), "n_tokens", with_more("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                          (with_more("base") - F.col("n_tokens") * np.log10(total + distinct + 1)).alias("base_score"),
-                          with_more("mixed").alias("score")))
+                  .select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                          (F.col("base") - F.col("n_tokens") * np.log10(total + distinct + 1)).alias("base_score"),
+                          (F.col("mixed") + F.coalesce("more", F.lit(0))).alias("score")))

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from tidepool.session import work_root
 
 
+#: Whether Spark removes the shuffle files of a query once it has ended.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def new_folder(spark, name: str) -> str:
     """The path of a folder not used before; whoever writes to it creates it."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -18,8 +22,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back.
 
     What follows neither repeats the work nor depends on the executors that
-    did it.
+    did it, so their shuffle files go as soon as the table is written.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, new_folder(df.sparkSession, name)
+    before = conf.get(_DROP_SHUFFLES)
+    conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
