@@ -72,6 +72,17 @@ def test_repeated_passages_stay_once(spark):
     assert b"".join(sentences("a.b! \n\n c? d".encode())) == "a.b! \n\n c? d".encode()
 
 
+def test_repeated_passages_go_wherever_sentences_end(spark):
+    """The texts are made up."""
+    copy, within = prose(101), prose(51)
+    unspaced = "".join(chr(0x4E00 + RANDOM.randrange(5000)) for _ in range(90))
+    texts = [copy, copy, f"{prose(30)} {within} {prose(30)}", f"{prose(9)}. {prose(8)} {within} {prose(40)}", f"{unspaced}。", f"甲乙{unspaced}"]
+    rows = {r.doc_id: r for r in drop_repeated_passages(documents(spark, texts)).collect()}
+    assert [rows[i].text for i in (0, 1, 2, 4)] == [copy, "", texts[2], texts[4]]
+    assert len(rows[3].text.split()) <= len(texts[3].split()) - 25 and len(rows[5].text) <= 92 - 25
+    assert (rows[1].n_sentences, rows[1].n_removed) == (1, 1)
+
+
 def test_jaccard_groups_equal_brute_force(spark):
     texts = odd_texts()
     for _ in range(12):

@@ -1,4 +1,10 @@
-"""Removal of passages that appear again, found by sliding spans of sentences."""
+"""Removal of passages that appear again, found by spans of sentences and of words.
+
+Spans of whole sentences find repeats that keep to them.  For all others, spans
+of a fixed number of words start at places that the words themselves choose:
+among so many neighbouring spans, that with the smallest hash.  So two copies
+of a passage hold the same spans, wherever their sentences begin and end.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +12,19 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.llm.hashing import raw_texts
+from tidepool.llm.hashing import raw_texts, word_hashes
 from tidepool.llm.storage import stored
 
 #: A sentence ends with its closing marks and white space, or with its line.
 _SENTENCE_END = re.compile(rb"[.!?]+\s+|\n\s*")
+#: A character (as UTF-8) of Chinese, Japanese, Thai, Lao, Burmese or Khmer, which put no spaces between words.
+_UNSPACED = rb"(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb]|\xe1[\x80\x81\x9e\x9f]|\xf0[\xa0-\xbf][\x80-\xbf])[\x80-\xbf]"
+_UNSPACED_CHARACTER = re.compile(_UNSPACED)
+_WORD = re.compile(_UNSPACED + rb"|(?:(?!" + _UNSPACED + rb")\S)+")
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -30,36 +39,59 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.r_[np.uint64(1), np.full(n, base, np.uint64)], dtype=np.uint64)
 
 
-def sliding_spans(parts: list[bytes], least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_of(text: bytes) -> list[bytes]:
+    """Words with ASCII letters in lower case; where words are not spaced, each character is one."""
+    text = text.lower()
+    return (text if text.isascii() else _UNSPACED_CHARACTER.sub(rb" \g<0> ", text)).split()
+
+
+def sliding_spans(parts: list[bytes], least_sentences: int, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """From each sentence on, and up to each, the shortest run that has enough
-    sentences and words.
+    sentences and words; and of ``least_words`` words each, the first span, the
+    last, and at least one within any ``2 * least_words`` consecutive words.
 
-    Returns the first sentence of each run, the one after its last, and a hash
-    of its words that doesn't depend on case (of ASCII letters) or white space.
+    Returns the first word of each span, the one after its last, a hash of its
+    words that doesn't depend on case (of ASCII letters) or white space, and
+    the first word of each sentence.
     """
-    words = [part.lower().split() for part in parts]
+    words = [words_of(part) for part in parts]
     total = np.cumsum([0, *map(len, words)])
     places = np.arange(len(parts) + 1)
     ends = np.maximum(np.searchsorted(total, total + least_words), places + least_sentences)
     starts = np.minimum(np.searchsorted(total, total - least_words, side="right") - 1, places - least_sentences)
-    runs = np.concatenate([np.stack([places, ends], axis=1)[ends <= len(parts)], np.stack([starts, places], axis=1)[starts >= 0]])
-    starts, ends = np.unique(runs, axis=0).T
-    hashes = np.array([xxhash.xxh3_64_intdigest(b" ".join(own)) for own in words], np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, len(parts))[:len(parts)], dtype=np.uint64)])
-    return starts, ends, (sums[ends] - sums[starts]) * _powers(_INVERSE, len(parts))[starts]
+    after, before = ends <= len(parts), starts >= 0
+    starts, ends = np.concatenate([total[places[after]], total[starts[before]]]), np.concatenate([total[ends[after]], total[places[before]]])
+
+    hashes = word_hashes([word for own in words for word in own])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(_BASE, len(hashes))[:len(hashes)], dtype=np.uint64)])
+    back = _powers(_INVERSE, len(hashes))
+    last = len(hashes) - least_words
+    if last >= 0:
+        chosen = np.array([0, last])
+        if last >= least_words:
+            own = (sums[least_words:] - sums[:last + 1]) * back[:last + 1]
+            near = np.lib.stride_tricks.sliding_window_view(own, least_words + 1).argmin(axis=1)
+            chosen = np.concatenate([chosen, near + np.arange(len(near))])
+        starts, ends = np.concatenate([starts, chosen]), np.concatenate([ends, chosen + least_words])
+    spans = np.unique(starts << 32 | ends)
+    starts, ends = spans >> 32, spans & 0xFFFFFFFF
+    return starts, ends, (sums[ends] - sums[starts]) * back[starts], total
 
 
 def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            least_sentences: int = 2, least_words: int = 25) -> DataFrame:
-    """Remove the sentences of every repeated span but its first occurrence.
+    """Remove the words of every repeated span but its first occurrence.
 
     A span is a run of at least ``least_sentences`` consecutive sentences with
-    at least ``least_words`` words.  The first occurrence of a span is that in
-    the document with the smallest id, and there the earliest.  Sentences that
-    belong to a later occurrence of any span go.
+    at least ``least_words`` words, or ``least_words`` words anywhere, of which
+    every passage of twice as many words holds one.  The first occurrence of a
+    span is that in the document with the smallest id, and there the earliest.
+    Words that belong to a later occurrence of any span go.  Where words are
+    not spaced, characters count as words.
 
     Returns the rows of ``documents`` with the remaining text, and n_sentences
-    and n_removed, which replace columns of these names.  A null or empty text
+    and n_removed (sentences that lost words), which replace columns of these
+    names.  A null or empty text
     has no sentences; a null text stays null.  Rows that repeat id and text
     count as one document; those without an id keep all their text and are no
     first occurrence.
@@ -88,14 +120,18 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
             texts, counts, gone = batch.column(own_text).cast(pa.binary()).to_pylist(), [], []
             for i, (text, later) in enumerate(zip(texts, batch.column(len(kept)).to_pylist())):
                 parts = sentences(text or b"")
-                covered = np.zeros(len(parts), bool)
+                counts.append(len(parts))
+                gone.append(0)
                 if later:
-                    starts, ends, _ = sliding_spans(parts, least_sentences, least_words)
+                    starts, ends, _, total = sliding_spans(parts, least_sentences, least_words)
+                    covered = np.zeros(total[-1], bool)
                     for span in later:
                         covered[starts[span]:ends[span]] = True
-                    texts[i] = b"".join(part for part, drop in zip(parts, covered) if not drop)
-                counts.append(len(parts))
-                gone.append(int(covered.sum()))
+                    # White space goes with the word before it, that at the start with the first word.
+                    cuts = [0, *[match.start() for match in _WORD.finditer(text)][1:], len(text)]
+                    texts[i] = b"".join(text[start:end] for start, end, drop in zip(cuts, cuts[1:], covered) if not drop)
+                    lost = np.append(0, np.cumsum(covered))[total]
+                    gone[-1] = int((lost[1:] > lost[:-1]).sum())
             columns = [*batch.columns[:len(kept)], pa.array(counts, pa.int64()), pa.array(gone, pa.int64())]
             columns[own_text] = pa.array(texts, pa.binary()).cast(batch.schema.field(own_text).type)
             yield pa.RecordBatch.from_arrays(columns, names=[*(f"c{i}" for i in range(len(kept))), "n_sentences", "n_removed"])
