@@ -36,10 +36,11 @@ def drop_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group that shares 80 %
-    of its five-word shingles.  Documents without an id all stay."""
+    of its five-word shingles.  Documents without an id all stay, and so do
+    different texts of one id."""
     groups = similar_documents(docs, shingle_words=5, percent=80)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import tiktoken
 
+import corpus_pipeline
 from tidepool.llm import bpe, embeddings, licenses, toxicity
 from tidepool.llm.components import connected_components
 from tidepool.llm.decontaminate import benchmark_leaks, tile
@@ -101,6 +102,13 @@ def test_jaccard_groups_equal_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), expected[i]) for i, s in enumerate(sets)}
 
 
+def test_different_texts_of_one_id_stay(spark):
+    first, second = prose(60), prose(60)
+    docs = spark.createDataFrame([(1, first), (1, second), (1, second), (2, prose(60))], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").where("doc_id = 1").collect()
+    assert sorted(row.text for row in kept) == sorted([first, second])
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 24))
