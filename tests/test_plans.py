@@ -46,3 +46,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
         or "ReadSchema: struct<topic:string,partition:int,offset:bigint,value:binary" in plan
     plan = plan_text(load.tumbling_key_sum(spark, os.path.join(data_root(), "sf0.001")))
     assert "ReadSchema: struct<key:bigint,value:bigint,ts:timestamp>" in plan
+
+
+def test_closing_windows_are_scanned_in_blocks(spark, sf0001, monkeypatch):
+    scan, numbers = ticks.exclusive_over_buckets, []
+
+    def noted(summary, keys, bucket, specs):
+        numbers.extend(row[0] for row in summary.select(bucket).collect())
+        return scan(summary, keys, bucket, specs)
+
+    monkeypatch.setattr(ticks, "exclusive_over_buckets", noted)
+    ticks.window_close_latency(spark, sf0001)
+    assert len(numbers) > 2 and len({number // 4096 for number in numbers}) <= 2

@@ -270,11 +270,16 @@ def window_close_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     # The last window that the line closes: its end - 1 is at most the line's watermark.
     closes = floor_to(F.greatest("event_ms", F.lit(0)) - F.lit(DELAY_MS + WINDOW_MS - 1), WINDOW_MS)
     line = F.struct("line_id", "arrival_ts")
-    first = (ticks.select((-closes).alias("_b"), line.alias("line"))
-                  .unionByName(windows.select((-F.col("window_start_ms")).alias("_b")), allowMissingColumns=True)
+
+    def number(start):
+        """Windows are numbered from the latest to the earliest."""
+        return -F.call_function("div", start, F.lit(WINDOW_MS))
+
+    first = (ticks.select(number(closes).alias("_b"), line.alias("line"))
+                  .unionByName(windows.select(number(F.col("window_start_ms")).alias("_b")), allowMissingColumns=True)
                   .groupBy("_b").agg(F.min("line").alias("line")))
     earlier = exclusive_over_buckets(first, [], "_b", [("_later", "min", "line")])
-    closing = first.join(earlier, "_b").select((-F.col("_b")).alias("window_start_ms"), F.least("line", "_later").alias("line"))
+    closing = first.join(earlier, "_b").select((-F.col("_b") * F.lit(WINDOW_MS)).alias("window_start_ms"), F.least("line", "_later").alias("line"))
     return windows.join(closing, "window_start_ms").select(
         "window_start_ms", F.col("line.line_id").alias("closing_line_id"), F.col("line.arrival_ts").alias("closed_at"),
         (epoch_ms("line.arrival_ts") - F.col("window_start_ms") - F.lit(WINDOW_MS)).alias("latency_ms"))
