@@ -112,13 +112,13 @@ def _encoder(file_name: str) -> _Encoder:
     return _Encoder({token: rank for rank, token in enumerate(_tokens(file_name)) if token})
 
 
-def _shipped(df: DataFrame, ranks_path: str) -> str:
+def shipped_file(df: DataFrame, ranks_path: str) -> str:
     """Send the vocabulary file to all executors; returns its name there."""
     df.sparkSession.sparkContext.addFile(ranks_path)
     return ranks_path.rstrip("/").rpartition("/")[2]
 
 
-def _with_column(df: DataFrame, source: str, names: list[str], types: list[T.DataType], work) -> DataFrame:
+def with_columns_of(df: DataFrame, source: str, names: list[str], types: list[T.DataType], work) -> DataFrame:
     """``df`` with columns that ``work`` makes from the values of ``source``, in
     place of columns with their names."""
     kept = [c for c in df.columns if c not in names]
@@ -138,7 +138,7 @@ def _with_column(df: DataFrame, source: str, names: list[str], types: list[T.Dat
         *(F.col(f"c{i}").alias(c) for i, c in enumerate(kept)), *(F.col(f"n{i}").alias(c) for i, c in enumerate(names)))
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
+def int_lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
 
@@ -151,18 +151,18 @@ def encode_texts(df: DataFrame, ranks_path: str, text_column: str = "text", ids_
     A null or empty text has no tokens.  Strings of special tokens count as
     ordinary text.  ``ranks_path`` is a file the driver can read.
     """
-    name = _shipped(df, ranks_path)
+    name = shipped_file(df, ranks_path)
 
     def work(column):
         texts = [text or "" for text in column.to_pylist()]
         ids = _encoder(name).encode(texts)
         if not starts_column:
-            return [_lists(ids)]
+            return [int_lists(ids)]
         lengths = np.array([len(token) for token in _tokens(name)])
-        return [_lists(ids), _lists([token_starts(text, own, lengths) for text, own in zip(texts, ids)])]
+        return [int_lists(ids), int_lists([token_starts(text, own, lengths) for text, own in zip(texts, ids)])]
 
     names = [ids_column, starts_column] if starts_column else [ids_column]
-    return _with_column(df, text_column, names, [T.ArrayType(T.IntegerType())] * len(names), work)
+    return with_columns_of(df, text_column, names, [T.ArrayType(T.IntegerType())] * len(names), work)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
@@ -172,10 +172,10 @@ def decode_ids(df: DataFrame, ranks_path: str, ids_column: str = "ids", bytes_co
     may begin or end within a character, so they are left as bytes.  A null
     list has no bytes.
     """
-    name = _shipped(df, ranks_path)
+    name = shipped_file(df, ranks_path)
 
     def work(column):
         tokens = _tokens(name)
         return [pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in column.to_pylist()], pa.binary())]
 
-    return _with_column(df, ids_column, [bytes_column], [T.BinaryType()], work)
+    return with_columns_of(df, ids_column, [bytes_column], [T.BinaryType()], work)

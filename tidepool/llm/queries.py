@@ -12,13 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.alignment import align_tokens, piece_count, score_links
 from tidepool.llm.bpe import decode_ids, encode_texts
 from tidepool.llm.decontaminate import benchmark_leaks
 from tidepool.llm.embeddings import similar_vectors
+from tidepool.llm.filters import failure_counts, filter_interactions
 from tidepool.llm.jaccard import similar_documents
 from tidepool.llm.language_model import score_texts
 from tidepool.llm.licenses import scan_licenses
 from tidepool.llm.lines import drop_repeated_lines
+from tidepool.llm.neighbours import nearest_vectors
 from tidepool.llm.passages import drop_repeated_passages
 from tidepool.llm.toxicity import fit_toxicity, score_toxicity
 from tidepool.llm.warc import read_archives, write_archives
@@ -34,9 +37,9 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def vocabulary_path() -> str:
-    """The multilingual vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def vocabulary_path(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    """A vocabulary file, at first the multilingual one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,3 +102,24 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return similar_documents(_read(spark, base_dir, "documents"), shingle_words=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten embeddings nearest to each hundredth one, among all."""
+    embeddings = _read(spark, base_dir, "embeddings")
+    return nearest_vectors(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each of five document filters removes at each step of every order, per source."""
+    return filter_interactions(failure_counts(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")))
+
+
+def token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model lie on each
+    document, with a digest of the groups they form."""
+    pieces = vocabulary_path("piece_bpe_32k.model")
+    aligned = align_tokens(_read(spark, base_dir, "documents").select("doc_id", "text"), vocabulary_path("byte_bpe_50k.json"), pieces)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    digests = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "links", groups)
+    return score_links(digests, piece_count(pieces)).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SCHEMA = "piece int, data binary"
 _ARROW = pa.schema([("piece", pa.int32()), ("data", pa.binary())])
@@ -90,3 +91,10 @@ def _framed(piece: np.ndarray) -> bytes:
 
 def _unframed(data: bytes) -> np.ndarray:
     return np.frombuffer(data, data[:7].strip().decode(), offset=8).reshape(data[7], -1).copy()
+
+
+def least_count(counts: DataFrame, most: int) -> int:
+    """The lowest count ``n`` that at most ``most`` rows reach, to tell how many fit into a table."""
+    rows = counts.groupBy("n").agg(F.count("*").alias("rows")).orderBy(F.desc("n")).limit(most).toArrow().to_pandas()
+    fitting = rows.n[rows["rows"].cumsum() <= most]
+    return int(fitting.min()) if len(fitting) else 1 << 62
