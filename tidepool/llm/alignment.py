@@ -33,7 +33,7 @@ from tidepool.llm.bpe import byte_characters, shipped_file, with_columns_of
 from tidepool.llm.storage import stored
 from tidepool.llm.tables import least_count
 
-_CACHED_WORDS, _LONGEST_CACHED, _TOGETHER = 400_000, 64, 64
+_CACHED_WORDS, _LONGEST_CACHED, _TOGETHER = 200_000, 64, 64
 _HELD_PAIRS = 1 << 20
 #: Pairs of ids whose counts every task knows, at most; those of others are joined.
 _KNOWN_PAIRS = 1 << 20
