@@ -110,6 +110,15 @@ def bucket_of(order_value, width: int) -> Column:
     return F.floor(order_value / F.lit(width)).cast("bigint")
 
 
+def even_width(df: DataFrame, order: str, rows: int) -> int:
+    """A bucket width for ``order`` at which a bucket holds about ``rows`` rows of all keys.
+
+    Buckets thus grow in number with the data, whatever span it covers.
+    """
+    found = df.agg(F.count(order).alias("n"), F.min(order).alias("low"), F.max(order).alias("high")).first()
+    return max(1, (found.high - found.low + 1) * rows // found.n) if found.n else 1
+
+
 def with_previous(df: DataFrame, keys, order, bucket: Column, cols, prefix: str = "previous_") -> DataFrame:
     """Adds, per row, the ``cols`` of the row before it in its key (by ``order``).
 

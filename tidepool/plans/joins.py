@@ -1,4 +1,4 @@
-"""Grades with salaries: the 2-second tumbling-window join on ingestion time.
+"""Grades with salaries: by 2-second windows of ingestion time, and as of each grade event.
 
 A grade and a salary event match when their names are exactly equal and
 their ``ingest_ts`` fall in the same epoch-aligned 2-second window; ``m``
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.operators.asof import asof_join
 from tidepool.operators.windows import window_join, window_pair_counts
 from tidepool.session import job_folder
 from tidepool.sources.tables import read_table, stream_table
@@ -84,3 +85,27 @@ s AS (SELECT name, epoch_us(ingest_ts) - epoch_us(ingest_ts) % 2000000 AS ws, co
 SELECT g.name, to_timestamp(g.ws / 1000000) AS window_start, grades, salaries, grades * salaries AS pairs
 FROM g JOIN s ON g.name = s.name AND g.ws = s.ws
 """
+
+
+def grades_with_latest_salary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every grade event with the salary its person had at that moment.
+
+    The latest salary event of exactly the same name at or before the grade
+    event counts, however old; the windowed join misses it when the two fall
+    into different windows.
+    """
+    grades = read_table(spark, base_dir, "grade_events")
+    salaries = read_table(spark, base_dir, "salary_events")
+    joined = asof_join(grades.select(F.col("event_id").alias("grade_event_id"), "name", "grade", "ingest_ts"),
+                       salaries.select(F.col("event_id").alias("salary_event_id"), "name", "salary", F.col("ingest_ts").alias("salary_ts")),
+                       "name", "ingest_ts", "salary_ts", tie="salary_event_id")
+    return joined.select("grade_event_id", "name", "grade", "salary_event_id", "salary")
+
+
+GRADES_WITH_LATEST_SALARY_SQL = """
+SELECT g.event_id AS grade_event_id, g.name, g.grade, s.event_id AS salary_event_id, s.salary
+FROM grade_events AS g
+LEFT JOIN LATERAL (SELECT event_id, salary FROM salary_events AS s WHERE s.name = g.name AND s.ingest_ts <= g.ingest_ts
+                   ORDER BY s.ingest_ts DESC, event_id DESC LIMIT 1) AS s ON true
+"""
+

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parse import parse_order
 from tidepool.functions.text import is_blank
 from tidepool.operators.aggregate import latest_by_key
-from tidepool.operators.prefix import with_previous
+from tidepool.operators.prefix import exclusive_over_buckets, with_previous
 from tidepool.session import job_folder, run_folder
 from tidepool.sources.batches import CommittedBatches
 from tidepool.sources.files import materialize, write_text
@@ -229,6 +229,47 @@ SELECT order_id, order_no, order_price FROM order_table WHERE order_id NOT IN (S
 """
 
 
+# A minute before all others, to which the rows of the starting table belong.
+BEFORE_ALL = -(1 << 40)
+
+
+def orders_value_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size and total price of the orders table after every minute with parsed messages.
+
+    Each message changes the table by the difference between its row and the
+    order's previous one, so the table at any time is the sum of all changes
+    so far.  The rows of ``order_table`` come before all messages.
+    """
+    columns = ["order_id", "order_price", "timestamp", "partition", "offset"]
+    messages = parsed_orders(distinct_records(_records(spark, base_dir))).where("ok").select(
+        F.col("order_id").cast("bigint").alias("order_id"), *columns[1:], F.floor(F.unix_micros("timestamp") / 60_000_000).alias("minute"))
+    start = read_table(spark, base_dir, "order_table").select(
+        "order_id", "order_price", F.lit(None).cast("timestamp").alias("timestamp"), F.lit(-1).alias("partition"),
+        F.lit(-1).cast("bigint").alias("offset"), F.lit(BEFORE_ALL).alias("minute"))
+    hour = F.floor(F.col("minute") / 60)
+    rows = with_previous(start.unionByName(messages), "order_id", ["timestamp", "partition", "offset"], hour, ["order_id", "order_price"])
+    changes = rows.groupBy("minute").agg(
+        F.count("timestamp").alias("messages"), F.count_if(F.col("previous_order_id").isNull()).alias("added"),
+        F.sum(F.coalesce("order_price", F.lit(0)).cast("bigint") - F.coalesce("previous_order_price", F.lit(0))).alias("gained"))
+    before = exclusive_over_buckets(changes, None, "minute", [("orders_before", "sum", "added"), ("price_before", "sum", "gained")])
+    total = [F.col(change) + F.coalesce(earlier, F.lit(0)) for change, earlier in (("added", "orders_before"), ("gained", "price_before"))]
+    return changes.join(before, "minute").where("messages > 0").select(
+        F.timestamp_micros(F.col("minute") * 60_000_000).alias("window_start"), "messages", total[0].alias("orders"), total[1].alias("total_price"))
+
+
+ORDERS_VALUE_OVER_TIME_SQL = f"""
+WITH m AS (SELECT oid AS order_id, price, "timestamp", "partition", "offset", time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start
+           FROM ({ORDERS_PARSE_SQL}) WHERE ok),
+w AS (SELECT window_start, count(*) AS messages FROM m GROUP BY 1),
+s AS (SELECT order_id, order_price AS price, NULL AS "timestamp", -1 AS "partition", -1 AS "offset", NULL AS window_start FROM order_table
+      UNION ALL SELECT * FROM m),
+d AS (SELECT window_start, coalesce(price, 0) - coalesce(lag(price) OVER o, 0) AS gained, (lag(order_id) OVER o IS NULL)::INT AS added FROM s
+      WINDOW o AS (PARTITION BY order_id ORDER BY "timestamp" NULLS FIRST, "partition", "offset"))
+SELECT w.window_start, messages, sum(added)::BIGINT AS orders, sum(gained)::BIGINT AS total_price
+FROM w JOIN d ON d.window_start IS NULL OR d.window_start <= w.window_start GROUP BY ALL
+"""
+
+
 def orders_mysql_script(spark: SparkSession, base_dir: str) -> DataFrame:
     """One MySQL statement per order that writes its latest message to the orders table.
 
