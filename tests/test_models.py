@@ -176,13 +176,13 @@ def test_top_speed_model(spark, seed):
                          ts[car] - (12_000 if late else 0)))
     df = spark.createDataFrame(readings, "line_id long, car_id int, speed int, distance double, ts_ms long")
     want = _trigger_model(readings, 50.0, 10_000)
-    fired = distance_firings(df, "car_id", "line_id", "distance", 50.0).collect()
+    fired = distance_firings(df, "car_id", "line_id", "distance", 50.0, bucket_rows=16).collect()
     assert sorted((r.car_id, r.line_id, r.previous_anchor) for r in fired) == \
         sorted((c, line, anchor) for c, line, anchor, _, _ in want)
     best = trailing_best(df, "car_id", "line_id", "ts_ms", "speed", 10_000,
                          targets=df.where(F.col("line_id").isin([w[1] for w in want]) if want
                                           else F.lit(False)),
-                         bucket_rows=16).collect()
+                         bucket_rows=16, horizons_per_bucket=1).collect()
     assert sorted((r.car_id, r.line_id, r.best_line_id, r.best_speed) for r in best) == \
         sorted((c, line, b, sp) for c, line, _, b, sp in want)
 
