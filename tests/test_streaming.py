@@ -66,6 +66,8 @@ def one_file_per_batch(spark):
 CASES = [
     (ticks, "tick_window_summary"),
     (words, "timed_word_count"),
+    (words, "running_word_count"),
+    (telemetry, "top_speed"),
     (load, "streaming_key_session_totals"),
     (load, "streaming_sliding_keyed_sum"),
     (joins, "streaming_grades_with_salaries"),
@@ -251,6 +253,26 @@ def test_jobs_go_on_where_they_stopped(spark, tmp_path, module, job):
         spark.conf.unset(END_OF_INPUT)
 
 
+@pytest.mark.parametrize("module, job", [(words, "running_word_count"), (telemetry, "top_speed")], ids=["words", "speed"])
+def test_a_later_call_writes_only_what_is_new(spark, tmp_path, module, job):
+    table = "text_lines" if module is words else "telemetry_lines"
+    _, later = land_in_pieces(os.path.join(data_root(), "sf0.001"), str(tmp_path / "landed"), table, 2)
+    hidden = os.path.join(os.path.dirname(later), "_later")
+    os.rename(later, hidden)
+    spark.conf.set(JOBS_DIR, f"{tmp_path}/jobs")
+    try:
+        written = []
+        for _ in range(3):
+            rows = getattr(module, job)(spark, str(tmp_path / "landed")).count()
+            written.append({p for p in (tmp_path / "jobs" / job / "text").rglob("*.txt") if p.stat().st_size})
+            assert sum(len(p.read_text().splitlines()) for p in written[-1]) == rows
+            if os.path.exists(hidden):
+                os.rename(hidden, later)
+        assert written[0] < written[1] == written[2]
+    finally:
+        spark.conf.unset(JOBS_DIR)
+
+
 def test_a_batch_that_failed_between_rows_and_marker_is_written_once(spark, tmp_path, monkeypatch):
     table = CommittedBatches(spark, f"file://{tmp_path}/table")
     table.write(spark.range(3), 0)

@@ -20,12 +20,15 @@ from tidepool.operators.aggregate import best_by_value
 from tidepool.operators.eventtime import order_violations
 from tidepool.operators.sketches import per_group_quantiles
 from tidepool.operators.prefix import bucket_of, with_earlier_buckets, with_previous
-from tidepool.operators.triggers import distance_firings, trailing_best
-from tidepool.session import run_folder
-from tidepool.sources.files import materialize, write_text
-from tidepool.sources.tables import read_table
+from tidepool.operators.triggers import bucket_anchors, distance_firings, trailing_best
+from tidepool.session import job_folder, run_folder
+from tidepool.sources.batches import CommittedBatches
+from tidepool.sources.files import materialize, new_folder
+from tidepool.sources.tables import read_table, stream_table
+from tidepool.streaming.runner import run_available
 
 READING_COLS = ["car_id", "speed", "distance", "ts_ms"]
+READING_SCHEMA = "line_id long, car_id int, speed int, distance double, ts_ms long"
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -227,33 +230,56 @@ FROM r GROUP BY car_id, ts_ms - ((ts_ms % 10000) + 10000) % 10000
 """
 
 
-def top_speeds(readings: DataFrame, threshold: float = 50.0, horizon: int = 10_000) -> DataFrame:
+def top_speeds(readings: DataFrame, threshold: float = 50.0, horizon: int = 10_000,
+               anchors: DataFrame | None = None, recent: DataFrame | None = None) -> DataFrame:
     """Per firing of the distance trigger, the fastest reading of the trailing horizon.
 
     Output: ``car_id, fired_line_id, line_id, speed, distance, ts_ms``.
+    ``anchors`` is what ``bucket_anchors`` returns for the readings, and
+    ``recent`` holds readings from before them that may still be the fastest.
     """
-    fired = distance_firings(readings, "car_id", "line_id", "distance", threshold)
-    best = trailing_best(readings, "car_id", "line_id", "ts_ms", "speed", horizon,
+    fired = distance_firings(readings, "car_id", "line_id", "distance", threshold, anchors)
+    best = trailing_best(readings.unionByName(recent) if recent else readings, "car_id", "line_id", "ts_ms", "speed", horizon,
                          targets=fired, carry=["distance", "ts_ms"])
     return best.select("car_id", F.col("line_id").alias("fired_line_id"),
                        F.col("best_line_id").alias("line_id"), F.col("best_speed").alias("speed"),
                        F.col("best_distance").alias("distance"), F.col("best_ts_ms").alias("ts_ms"))
 
 
-def top_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_speed(spark: SparkSession, base_dir: str, threshold: float = 50.0, horizon: int = 10_000) -> DataFrame:
     """Top speed per 50 m driven: the fastest reading of the last 10 s at every firing.
 
-    Lines that fail to parse are set aside in a quarantine table; the
-    firings are written as a table and as ``(car_id,speed,distance,ts_ms)`` text.
+    Lines are read as a stream; those that fail to parse are set aside.  The
+    firings are written as a table and as ``(car_id,speed,distance,ts_ms)``
+    text.  Each micro-batch starts from every car's anchor and its readings of
+    the last 10 s, which the one before left, so a later call reads and writes
+    only what is new.  Files must land in the order of their line ids.
     """
-    out = run_folder(spark, "top_speed")
-    parsed = materialize(parsed_lines(_lines(spark, base_dir)), f"{out}/parsed")
-    parsed.where(~F.col("ok")).select("line_id", "file_name", "line_no", "value", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    readings = parsed.where("ok").select("line_id", *READING_COLS)
-    result = materialize(top_speeds(readings), f"{out}/firings")
-    write_text(result, f"{out}/text", render_tuple("car_id", "speed", "distance", "ts_ms"))
-    return result
+    run = job_folder(spark, "top_speed")
+    quarantine, firings = CommittedBatches(spark, f"{run}/quarantine"), CommittedBatches(spark, f"{run}/firings")
+    text = CommittedBatches(spark, f"{run}/text", "text")
+    anchors, recent = CommittedBatches(spark, f"{run}/anchors"), CommittedBatches(spark, f"{run}/recent")
+    anchors.write(spark.createDataFrame([], "car_id int, anchor double"), -1)
+    recent.write(spark.createDataFrame([], READING_SCHEMA), -1)
+    firings.write(spark.createDataFrame([], f"fired_line_id long, {READING_SCHEMA}"), -1)
+
+    def fire(batch: DataFrame, batch_id: int) -> None:
+        parsed = materialize(parsed_lines(batch), new_folder(run, "parsed"))
+        quarantine.write(parsed.where(~F.col("ok")).select("line_id", "file_name", "line_no", "value", "reason"), batch_id)
+        readings = parsed.where("ok").select("line_id", *READING_COLS)
+        before, earlier = (table.read().where(F.col("batch") == batch_id - 1).drop("batch") for table in (anchors, recent))
+        passed = materialize(bucket_anchors(readings, "car_id", "line_id", "distance", threshold, before), new_folder(run, "passed"))
+        firings.write(top_speeds(readings, threshold, horizon, passed, earlier), batch_id)
+        text.write(firings.read().where(F.col("batch") == batch_id).select(render_tuple("car_id", "speed", "distance", "ts_ms")), batch_id)
+        left = passed.groupBy("car_id").agg(F.max_by("exit", "_bucket").alias("exit")).join(before, "car_id", "full_outer")
+        anchors.write(left.select("car_id", F.coalesce("exit", "anchor").alias("anchor")), batch_id)
+        all_readings = readings.unionByName(earlier.select(readings.columns))
+        highest = all_readings.groupBy("car_id").agg(F.max("ts_ms").alias("high"))
+        recent.write(all_readings.join(highest, "car_id").where(F.col("ts_ms") > F.col("high") - horizon).select("line_id", *READING_COLS), batch_id)
+
+    run_available(stream_table(spark, base_dir, "telemetry_lines").writeStream.foreachBatch(fire)
+                  .option("checkpointLocation", f"{run}/checkpoint"))
+    return firings.read().select("car_id", "fired_line_id", "line_id", "speed", "distance", "ts_ms")
 
 
 TOP_SPEED_SQL = f"""

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import render_csv, render_words, whitespace_tokens, word_tokens
 from tidepool.functions.timecols import window_start_us
-from tidepool.operators.aggregate import (filter_groups, grouped_sum, running_count, sql_query,
+from tidepool.operators.aggregate import (filter_groups, grouped_sum, running_count, running_totals, sql_query,
                                           top_n_per_group)
 from tidepool.operators.prefix import bucket_of
 from tidepool.operators.sketches import approx_distinct, heavy_hitters
 from tidepool.session import job_folder, run_folder
 from tidepool.sources.batches import CommittedBatches
-from tidepool.sources.files import materialize, write_text
+from tidepool.sources.files import materialize, new_folder, write_text
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.runner import run_available
 
@@ -132,13 +132,43 @@ def running_word_counts(lines: DataFrame, line_bucket: int = LINE_BUCKET,
                            F.col("count").cast("bigint"))
 
 
+def continued_word_counts(lines: DataFrame, totals: DataFrame, line_bucket: int = LINE_BUCKET) -> DataFrame:
+    """``running_word_counts`` of further lines, after those that led to ``totals`` (word, count).
+
+    Output: also a row per word of ``totals``, without a ``line_id``; the
+    highest count of each word is its new total.
+    """
+    words = word_occurrences(lines, "line_id").withColumn("n", F.lit(1).cast("bigint"))
+    rows = words.unionByName(totals.select("word", F.col("count").alias("n")), allowMissingColumns=True)
+    bucket = F.coalesce(bucket_of(F.col("line_id"), line_bucket), F.lit(-1))
+    counted = running_totals(rows, "word", "n", [F.col("line_id"), F.col("position")], bucket, total="count")
+    return counted.select("line_id", F.col("position").cast("int"), "word", "count")
+
+
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running count of each word at every occurrence; also written as ``word,count`` text."""
-    out = run_folder(spark, "running_word_count")
-    result = materialize(running_word_counts(_lines(spark, base_dir), store=f"{out}/words"),
-                         f"{out}/counts")
-    write_text(result, f"{out}/text", render_csv("word", "count"))
-    return result
+    """Running count of each word at every occurrence; also written as ``word,count`` text.
+
+    Lines are read as a stream.  Each micro-batch starts from the totals that
+    the one before left, so a later call reads and writes only what is new.
+    Files must land in the order of their line ids.
+    """
+    run = job_folder(spark, "running_word_count")
+    counts, text = CommittedBatches(spark, f"{run}/counts"), CommittedBatches(spark, f"{run}/text", "text")
+    totals = CommittedBatches(spark, f"{run}/totals")
+    totals.write(spark.createDataFrame([], "word string, count long"), -1)
+    counts.write(spark.createDataFrame([], "line_id long, position int, word string, count long"), -1)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = totals.read().where(F.col("batch") == batch_id - 1)
+        counted = materialize(continued_word_counts(batch, before), new_folder(run, "counted"))
+        new = counted.where("line_id is not null")
+        counts.write(new, batch_id)
+        text.write(new.select(render_csv("word", "count")), batch_id)
+        totals.write(counted.groupBy("word").agg(F.max("count").alias("count")), batch_id)
+
+    run_available(stream_table(spark, base_dir, "text_lines").writeStream.foreachBatch(count)
+                  .option("checkpointLocation", f"{run}/checkpoint"))
+    return counts.read().drop("batch")
 
 
 RUNNING_WORD_COUNT_SQL = """

@@ -17,9 +17,10 @@ class CommittedBatches:
     already is not written again, so a stream may replay it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.fmt = fmt
         self._mark([])
 
     def _mark(self, markers: list) -> None:
@@ -36,10 +37,10 @@ class CommittedBatches:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if self._committed().where(F.col("batch") == batch_id).isEmpty():
             attempt = f"try-{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.path}/rows/batch={batch_id}/attempt={attempt}")
+            rows.write.format(self.fmt).save(f"{self.path}/rows/batch={batch_id}/attempt={attempt}")
             self._mark([(batch_id, attempt)])
 
     def read(self) -> DataFrame:
         """Rows of all finished batches, with their ``batch``."""
-        rows = self.spark.read.parquet(f"{self.path}/rows")
+        rows = self.spark.read.format(self.fmt).load(f"{self.path}/rows")
         return rows.join(self._committed(), ["batch", "attempt"], "left_semi").drop("attempt")

@@ -8,6 +8,8 @@ streaming it is a file sink whose commit log hides unfinished batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,11 @@ def write_text(df: DataFrame, path: str, line: Column | str | None = None, check
     return None
 
 
+def new_folder(folder: str, name: str) -> str:
+    """The path of a folder in ``folder`` that was not used before."""
+    return f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as a parquet table and read it back.
 
