@@ -30,7 +30,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: to U+001F as white space; the pattern doesn't.)
 _SPACE = r"[^\S\x1c-\x1f]"
 _CHUNK = re.compile(rf"{_SPACE}*[^\W_]+|{_SPACE}*'[^\W_]+|{_SPACE}*(?:[^\w\s]|[_\x1c-\x1f])+|{_SPACE}+")
-_CACHED_CHUNKS = 500_000
+_CACHED_CHUNKS = 250_000
+#: The ids of the chunks that a task has met, as bytes.
+_CHUNK_IDS: dict[str, bytes] = {}
 _ROWS = 250
 
 
@@ -71,12 +73,12 @@ class _Encoder:
         self.split = build_tokenizer(ranks)
         self.whole = Tokenizer(self.split.model)
         self.characters = byte_characters()
-        self.ids: dict[str, bytes] = {}
+        self.ids = _CHUNK_IDS
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         chunks = [_CHUNK.findall(text) for text in texts]
         if len(self.ids) > _CACHED_CHUNKS:
-            self.ids = {}
+            self.ids.clear()
         new = {chunk for own in chunks for chunk in own if chunk not in self.ids}
         words = [chunk for chunk in new if _words_only(chunk)]
         shown = [word.encode().decode("latin-1").translate(self.characters) for word in words]
@@ -112,15 +114,20 @@ def _encoder(file_name: str) -> _Encoder:
     return _Encoder({token: rank for rank, token in enumerate(_tokens(file_name)) if token})
 
 
+def forget_chunks() -> None:
+    """Free what the tasks of this process have met so far."""
+    _CHUNK_IDS.clear()
+
+
 def shipped_file(df: DataFrame, ranks_path: str) -> str:
     """Send the vocabulary file to all executors; returns its name there."""
     df.sparkSession.sparkContext.addFile(ranks_path)
     return ranks_path.rstrip("/").rpartition("/")[2]
 
 
-def with_columns_of(df: DataFrame, source: str, names: list[str], types: list[T.DataType], work) -> DataFrame:
+def with_columns_of(df: DataFrame, source: str, names: list[str], types: list[T.DataType], work, finish=lambda: None) -> DataFrame:
     """``df`` with columns that ``work`` makes from the values of ``source``, in
-    place of columns with their names."""
+    place of columns with their names.  ``finish`` is called at the end of each task."""
     kept = [c for c in df.columns if c not in names]
     inner = df.select(*(F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(kept)), F.col(f"`{source}`").alias("source"))
     schema = inner.drop("source").schema
@@ -128,11 +135,16 @@ def with_columns_of(df: DataFrame, source: str, names: list[str], types: list[T.
         schema = schema.add(f"n{i}", type_)
 
     def run(batches):
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS):
-                part = batch.slice(start, _ROWS)
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.columns[-1])],
-                                                 names=[f"c{i}" for i in range(len(kept))] + [f"n{i}" for i in range(len(names))])
+        try:
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS):
+                    part = batch.slice(start, _ROWS)
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *work(part.columns[-1])],
+                                                     names=[f"c{i}" for i in range(len(kept))] + [f"n{i}" for i in range(len(names))])
+        finally:
+            # Spark keeps the process for later tasks, which need the memory.
+            finish()
+            pa.default_memory_pool().release_unused()
 
     return inner.mapInArrow(run, schema).select(
         *(F.col(f"c{i}").alias(c) for i, c in enumerate(kept)), *(F.col(f"n{i}").alias(c) for i, c in enumerate(names)))
@@ -162,7 +174,7 @@ def encode_texts(df: DataFrame, ranks_path: str, text_column: str = "text", ids_
         return [int_lists(ids), int_lists([token_starts(text, own, lengths) for text, own in zip(texts, ids)])]
 
     names = [ids_column, starts_column] if starts_column else [ids_column]
-    return with_columns_of(df, text_column, names, [T.ArrayType(T.IntegerType())] * len(names), work)
+    return with_columns_of(df, text_column, names, [T.ArrayType(T.IntegerType())] * len(names), work, forget_chunks)
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:
