@@ -4,6 +4,9 @@ Spans of whole sentences find repeats that keep to them.  For all others, spans
 of a fixed number of words start at places that the words themselves choose:
 among so many neighbouring spans, that with the smallest hash.  So two copies
 of a passage hold the same spans, wherever their sentences begin and end.
+
+Hashes alone are counted first.  A Bloom filter of the repeated ones then tells
+which places are worth a shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import types as T
 
 from tidepool.llm.hashing import raw_texts, word_hashes
 from tidepool.llm.storage import stored
+from tidepool.llm.tables import is_marked, marked_keys
 
 #: A sentence ends with its closing marks and white space, or with its line.
 _SENTENCE_END = re.compile(rb"[.!?]+\s+|\n\s*")
@@ -25,6 +29,8 @@ _SENTENCE_END = re.compile(rb"[.!?]+\s+|\n\s*")
 _UNSPACED = rb"(?:[\xe3-\xe9][\x80-\xbf]|\xe0[\xb8-\xbb]|\xe1[\x80\x81\x9e\x9f]|\xf0[\xa0-\xbf][\x80-\xbf])[\x80-\xbf]"
 _UNSPACED_CHARACTER = re.compile(_UNSPACED)
 _WORD = re.compile(_UNSPACED + rb"|(?:(?!" + _UNSPACED + rb")\S)+")
+#: Places of a span from which on it is common; at most as many spans are.
+_COMMON = 10_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -109,11 +115,29 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
     id_type = documents.schema[id_column].dataType.simpleString()
     spans = stored(inner.where("id is not null").select("id", "version", f"c{own_text}")
                         .mapInArrow(hash_spans, f"id {id_type}, version long, spans array<long>"), "spans")
-    places = spans.select("id", "version", F.posexplode("spans").alias("span", "hash"))
+    counts = spans.select(F.explode("spans").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = stored(counts, "repeated")
+    marked = documents.sparkSession.sparkContext.broadcast(marked_keys(repeated.select("hash"), repeated.count()))
+
+    def suspects(batches):
+        for batch in batches:
+            spans = batch.column(2)
+            hashes, sizes = spans.flatten().to_numpy(), spans.value_lengths().to_numpy()
+            chosen = np.flatnonzero(is_marked(marked.value, hashes))
+            row = np.repeat(np.arange(len(batch)), sizes)[chosen]
+            span = chosen - (np.cumsum(sizes) - sizes)[row]
+            yield pa.RecordBatch.from_arrays([*(column.take(pa.array(row)) for column in batch.columns[:2]), pa.array(span.astype(np.int32)), pa.array(hashes[chosen])],
+                                             names=["id", "version", "span", "hash"])
+
+    places = spans.mapInArrow(suspects, f"id {id_type}, version long, span int, hash long")
     place = F.struct("id", "version", "span")
-    first = places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").drop("last")
-    later = (places.join(first, "hash").where(place != F.col("first"))
-                   .groupBy("id", "version").agg(F.collect_set("span").alias("later")))
+    first = stored(places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).where("first < last").drop("last"), "first")
+    # Spans that very many places hold are few, so every task gets them.
+    common = first.where(F.col("n") >= max(_COMMON, (first.agg(F.sum("n")).first()[0] or 0) // _COMMON)).select("hash", F.col("first").alias("common"))
+    told = places.join(F.broadcast(common), "hash", "left")
+    later = (told.where("common is null").join(first, "hash").where(place != F.col("first")).select("id", "version", "span")
+                 .unionByName(told.where(place != F.col("common")).select("id", "version", "span"))
+                 .groupBy("id", "version").agg(F.collect_set("span").alias("later")))
 
     def remove(batches):
         for batch in batches:

@@ -84,6 +84,40 @@ def filled_table(df: DataFrame, fill: Callable[[Iterator[pa.RecordBatch]], np.nd
     return np.concatenate([found.get(i, empty) for i in range(PIECES)], axis=1)
 
 
+def _two_places(keys: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Two places in a table of ``bits`` bits for each 64-bit hash."""
+    keys = keys.view(np.uint64)
+    return [keys & np.uint64(bits - 1), (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits.bit_length() + 1)]
+
+
+def marked_keys(keys: DataFrame, count: int) -> np.ndarray:
+    """A Bloom filter of the 64-bit hashes in the one column of ``keys``, about ``count``.
+
+    It has 16 bits for each up to 128 MB in all; a fuller filter lets more
+    other keys through.
+    """
+    bits = 1 << min(30, max(20, (16 * count).bit_length()))
+
+    def fill(batches):
+        table = np.zeros((1, bits // 8), np.uint8)
+        for batch in batches:
+            for places in _two_places(batch.column(0).to_numpy(), bits):
+                add_bits(table[0], places)
+        return table
+
+    def merge(held, more):
+        held |= more
+
+    table = filled_table(keys, fill, merge)
+    return np.zeros(bits // 8, np.uint8) if table is None else table[0]
+
+
+def is_marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit hash may be among the ``marked_keys``; never false for one that is."""
+    first, second = (has_bits(table, places) for places in _two_places(keys, 8 * len(table)))
+    return first & second
+
+
 def _framed(piece: np.ndarray) -> bytes:
     """The piece with its element type and number of layers in front."""
     return piece.dtype.str.encode().ljust(7) + bytes([piece.shape[0]]) + np.ascontiguousarray(piece).tobytes()
