@@ -34,7 +34,7 @@ _PLACE_BITS = 20
 #: Marks the numbers of other words, and of pairs with such a word, which are hashes.
 _OTHER = np.uint64(1 << 63)
 #: Tokens and rows that a task holds at a time.
-_HELD_TOKENS = 1 << 21
+_HELD_TOKENS = 1 << 19
 _HELD_ROWS = 500
 #: Probabilities enter the learning of weights in steps of an eighth of an octave, down to 2**-40.
 _STEPS, _LEAST = 8, 40
