@@ -23,12 +23,14 @@ from tidepool.llm.licenses import scan_licenses
 from tidepool.llm.lines import drop_repeated_lines
 from tidepool.llm.neighbours import nearest_vectors
 from tidepool.llm.passages import drop_repeated_passages
+from tidepool.llm.storage import keep_batches_small
 from tidepool.llm.toxicity import fit_toxicity, score_toxicity
 from tidepool.llm.warc import read_archives, write_archives
 from tidepool.sources.tables import table_path
 
 
 def _read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    keep_batches_small(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -11,6 +11,17 @@ from tidepool.session import work_root
 
 #: Whether Spark removes the shuffle files of a query once it has ended.
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def keep_batches_small(spark) -> None:
+    """Let Spark hand 1,000 rows at a time to Python, where the session has no setting of its own.
+
+    Texts are long, and Spark's 10,000 rows can take up hundreds of megabytes
+    in each task, in Spark and in Python.
+    """
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")
 
 
 def new_folder(spark, name: str) -> str:
