@@ -1,5 +1,6 @@
 """Landed text files, the upsert table and topic envelopes."""
 
+import pytest
 import os
 import tempfile
 
@@ -69,3 +70,12 @@ def test_topic_envelopes_decode_and_deduplicate(spark):
 
 def test_upsert_statement_replaces_rows_by_primary_key():
     assert replace_statement("orders", "staging", ["id", "price"]) == "REPLACE INTO orders (`id`, `price`) SELECT `id`, `price` FROM staging"
+
+
+def test_a_strict_parser_stops_at_a_bad_record_and_names_it(spark):
+    """The messages are made up."""
+    good, bad = (spark.createDataFrame([(i, value) for i, value in enumerate(values)], "n int, value string") for values in (["1:AB:5"], ["1:AB:5", "2:AB"]))
+    assert parse_order("value").select(good, "n", strict="value").count() == 1
+    assert parse_order("value").select(bad, "n").where("ok").count() == 1
+    with pytest.raises(Exception, match="malformed record 2:AB"):
+        parse_order("value").select(bad, "n", strict="value").count()

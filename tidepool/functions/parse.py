@@ -65,15 +65,23 @@ class Parsed:
             out.append(self.reason.alias("reason"))
         return out
 
-    def select(self, df: DataFrame, *keep, with_reason: bool = False) -> DataFrame:
+    def select(self, df: DataFrame, *keep, with_reason: bool = False, strict: Column | str | None = None) -> DataFrame:
         """``df`` projected to ``keep``, the parsed fields, ``ok`` and ``reason``.
 
+        With ``strict``, a text that tells which record it is, the first
+        record that fails stops the job with an error that names it.
+
         The checks are evaluated once per row in a first projection; the
         second only masks failed fields, so no check is repeated per field.
         """
         raw = df.select(*keep, *[c.alias(f"_raw_{n}") for n, c in self.fields.items()],
                         self.reason.alias("reason"))
         kept = raw.columns[:len(keep)]
+        if strict is not None:
+            named = df.select(*keep, *[c.alias(f"_raw_{n}") for n, c in self.fields.items()],
+                              self.reason.alias("reason"), F.coalesce(col_of(strict).cast("string"), F.lit("null")).alias("_record"))
+            error = F.raise_error(F.concat(F.lit("malformed record "), "_record", F.lit(": "), "reason"))
+            raw = named.where(F.when(F.col("reason").isNull(), True).otherwise(error.cast("boolean"))).drop("_record")
         ok = F.col("reason").isNull()
         out = [*kept, *[F.when(ok, F.col(f"_raw_{n}")).alias(n) for n in self.fields],
                ok.alias("ok")]
