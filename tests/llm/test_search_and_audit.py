@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tidepool.llm import alignment, neighbours, queries
+from tidepool.llm import alignment, neighbours, passages, queries
 from tidepool.llm.bpe import byte_characters
 from tidepool.llm.filters import failure_counts, filter_interactions
 
@@ -150,3 +150,17 @@ def test_reports_return_a_row_per_document_with_digests(spark, sf0001):
     lines = {r.doc_id: r for r in queries.line_deduplication(spark, sf0001).collect()}
     assert {i: r.n_lines for i, r in lines.items()} == {i: text.count("\n") + 1 for i, text in texts.items()}
     assert all(r.kept_sha256 == hashlib.sha256(texts[i].encode()).hexdigest() for i, r in lines.items() if not r.n_dropped)
+
+
+def test_a_passage_of_very_many_documents_stays_once(spark, monkeypatch):
+    """The texts are made up; the passage is common enough to be sent to every task."""
+    monkeypatch.setattr(passages, "_COMMON", 20)
+    words = ["".join(RANDOM.choice("abcdefgh") for _ in range(6)) for _ in range(2000)]
+    shared, rare = (" ".join(RANDOM.sample(words, 60)) for _ in range(2))
+    own = [" ".join(RANDOM.sample(words, 30)) for _ in range(60)]
+    texts = [f"{text}. {shared}. {rare if i in (5, 9) else ''}" for i, text in enumerate(own)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in passages.drop_repeated_passages(documents).collect()}
+    assert found[0] == texts[0] and all(found[i].startswith(own[i]) for i in found)
+    assert all(len(found[i].split()) <= len(texts[i].split()) - 25 for i in range(1, 60))  # the ends of a repeat may stay
+    assert rare in found[5] and rare not in found[9]

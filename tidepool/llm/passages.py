@@ -134,7 +134,7 @@ def drop_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text
     first = stored(places.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).where("first < last").drop("last"), "first")
     # Spans that very many places hold are few, so every task gets them.
     common = first.where(F.col("n") >= max(_COMMON, (first.agg(F.sum("n")).first()[0] or 0) // _COMMON)).select("hash", F.col("first").alias("common"))
-    told = places.join(F.broadcast(common), "hash", "left")
+    told = stored(places.join(F.broadcast(common), "hash", "left"), "places")
     later = (told.where("common is null").join(first, "hash").where(place != F.col("first")).select("id", "version", "span")
                  .unionByName(told.where(place != F.col("common")).select("id", "version", "span"))
                  .groupBy("id", "version").agg(F.collect_set("span").alias("later")))
