@@ -1,9 +1,9 @@
 """Landed text files, the upsert table and topic envelopes."""
 
-import pytest
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_order
