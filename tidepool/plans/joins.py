@@ -10,12 +10,14 @@ join state once a window can no longer receive a match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.asof import asof_join
+from tidepool.operators.prefix import bucket_of, exclusive_over_buckets, with_earlier_buckets
 from tidepool.operators.windows import window_join, window_pair_counts
-from tidepool.session import job_folder
+from tidepool.session import job_folder, run_folder
+from tidepool.sources.files import materialize
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.streaming.runner import run_available, sink_writer
 
@@ -109,3 +111,60 @@ LEFT JOIN LATERAL (SELECT event_id, salary FROM salary_events AS s WHERE s.name
                    ORDER BY s.ingest_ts DESC, event_id DESC LIMIT 1) AS s ON true
 """
 
+
+# Minutes in a bucket when a person's events are spread over tasks.
+PERSON_BUCKET_MINUTES = 60
+
+
+def salary_by_grade_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per grade, how many people have it and what they earn on average, after every minute with events.
+
+    People keep their latest grade and salary until an event changes them.
+    Each minute of a person's events moves them from one grade and salary to
+    another; these moves are added up per grade, and a grade's state is
+    repeated for the minutes until its next move.
+    """
+    def last_of_minute(table: str, value: str) -> DataFrame:
+        minute = F.floor(F.unix_micros("ingest_ts") / 60_000_000).alias("minute")
+        return read_table(spark, base_dir, table).groupBy("name", minute).agg(F.max(F.struct("ingest_ts", "event_id", value)).alias(value))
+
+    run = run_folder(spark, "salary_by_grade_over_time")
+    events = last_of_minute("grade_events", "grade").join(last_of_minute("salary_events", "salary"), ["name", "minute"], "full_outer")
+    events = materialize(events, f"{run}/events")
+    minutes = events.select("minute", F.lit(1).alias("one")).distinct()
+    numbered = materialize(minutes.join(exclusive_over_buckets(minutes, None, "minute", [("earlier", "sum", "one")]), "minute")
+                           .select("minute", F.coalesce("earlier", F.lit(0)).alias("number")), f"{run}/minutes")
+
+    rows = with_earlier_buckets(events.withColumn("_b", bucket_of(F.col("minute"), PERSON_BUCKET_MINUTES)), "name", "_b",
+                                [("_grade", "max", F.max("grade")), ("_salary", "max", F.max("salary"))])
+    ordered = Window.partitionBy("name", "_b").orderBy("minute")
+
+    def state(sign: int, last: int):
+        """What the person has after the rows up to ``last``, counted ``sign`` times."""
+        frame = ordered.rowsBetween(Window.unboundedPreceding, last)
+        latest = {c: F.greatest(F.max(c).over(frame), F.col(f"_{c}"))[c] for c in ("grade", "salary")}
+        return F.struct(latest["grade"].alias("grade"), F.lit(sign).alias("people"), (latest["salary"].cast("bigint") * sign).alias("salary"))
+
+    moves = rows.select("minute", state(-1, -1).alias("_before"), state(1, 0).alias("_after"))
+    moves = moves.select("minute", F.inline(F.array("_before", "_after"))).where("grade is not null and salary is not null")
+    moves = moves.groupBy("grade", "minute").agg(F.sum("people").alias("people"), F.sum("salary").alias("salary")).join(numbered, "minute")
+    # One row per grade and minute is left, whatever the number of people.
+    by_grade = Window.partitionBy("grade").orderBy("number")
+    upto = by_grade.rowsBetween(Window.unboundedPreceding, 0)
+    states = moves.select("grade", "number", F.sum("people").over(upto).alias("people"), F.sum("salary").over(upto).alias("salary"),
+                          F.lead("number", 1, numbered.count()).over(by_grade).alias("next"))
+    lasting = states.where("people > 0").withColumn("number", F.explode(F.sequence("number", F.col("next") - 1)))
+    return lasting.join(numbered, "number").select(F.timestamp_micros(F.col("minute") * 60_000_000).alias("window_start"), "grade", "people",
+                                                   (F.col("salary") / F.col("people")).alias("avg_salary"))
+
+
+SALARY_BY_GRADE_OVER_TIME_SQL = """
+WITH w AS (SELECT time_bucket(INTERVAL 1 MINUTE, ingest_ts) AS ws FROM grade_events
+           UNION SELECT time_bucket(INTERVAL 1 MINUTE, ingest_ts) FROM salary_events),
+g AS (SELECT ws, name, grade FROM w JOIN grade_events ON ingest_ts < ws + INTERVAL 1 MINUTE
+      QUALIFY row_number() OVER (PARTITION BY ws, name ORDER BY ingest_ts DESC, event_id DESC) = 1),
+s AS (SELECT ws, name, salary FROM w JOIN salary_events ON ingest_ts < ws + INTERVAL 1 MINUTE
+      QUALIFY row_number() OVER (PARTITION BY ws, name ORDER BY ingest_ts DESC, event_id DESC) = 1)
+SELECT ws AS window_start, grade, count(*) AS people, avg(salary) AS avg_salary
+FROM g JOIN s USING (ws, name) WHERE grade IS NOT NULL AND salary IS NOT NULL GROUP BY ws, grade
+"""

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_order
 from tidepool.functions.text import is_blank
-from tidepool.operators.aggregate import latest_by_key
-from tidepool.operators.prefix import exclusive_over_buckets, with_previous
+from tidepool.operators.aggregate import latest_by_key, running_count
+from tidepool.operators.prefix import bucket_of, even_width, exclusive_over_buckets, with_previous
 from tidepool.session import job_folder, run_folder
 from tidepool.sources.batches import CommittedBatches
 from tidepool.sources.files import materialize, write_text
 from tidepool.sources.tables import read_table, stream_table
-from tidepool.sources.topics import decode_records, distinct_records, of_topic
+from tidepool.sources.topics import decode_records, distinct_records, of_topic, write_topic
 from tidepool.sources.upsert import ChangelogTable
 from tidepool.streaming.runner import run_available
 
@@ -291,3 +291,28 @@ SELECT order_id, 'replace into orders(order_id,order_no,order_price) values(' ||
        || replace(replace(order_no, '\', '\\'), '''', '''''') || ''',' || order_price || ')' AS statement
 FROM ({LATEST_ORDERS_SQL})
 """
+
+
+def keyed_order_topic(spark: SparkSession, base_dir: str, partitions: int = 4) -> DataFrame:
+    """Order messages republished by order id, so that no message of an order overtakes another.
+
+    An order's messages share a partition of the new topic, in message order.
+    Messages that fail to parse are set aside.
+    """
+    run = run_folder(spark, "keyed_order_topic")
+    parsed = materialize(parsed_orders(distinct_records(_records(spark, base_dir))).where(~F.col("blank")), f"{run}/parsed")
+    materialize(parsed.where(~F.col("ok")).select("partition", "offset", "timestamp", "value", "reason"), f"{run}/quarantine")
+    messages = parsed.where("ok").select(
+        F.pmod("order_id", F.lit(partitions)).alias("partition"), F.col("order_id").cast("string").alias("key"), "value", "timestamp",
+        F.unix_micros("timestamp").alias("_us"), F.struct("partition", "offset").alias("_source"))
+    bucket = bucket_of(F.col("_us"), even_width(messages, "_us", 1_000_000))
+    placed = running_count(messages, "partition", ["_us", "_source"], bucket, "_place")
+    write_topic(placed.withColumn("offset", F.col("_place") - 1), "shop.orders.keyed", "value", key="key", path=f"{run}/topic")
+    return spark.read.parquet(f"{run}/topic").select("partition", "offset", "key", "value", "timestamp")
+
+
+KEYED_ORDER_TOPIC_SQL = f"""
+SELECT (oid % 4 + 4) % 4 AS "partition", row_number() OVER (PARTITION BY (oid % 4 + 4) % 4 ORDER BY "timestamp", p."partition", p."offset") - 1 AS "offset",
+       oid::VARCHAR AS key, value, "timestamp"
+FROM ({ORDERS_PARSE_SQL}) AS p WHERE ok
+"""

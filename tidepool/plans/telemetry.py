@@ -338,3 +338,37 @@ SELECT car_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS reading
        CASE WHEN max(ts_ms) > min(ts_ms) THEN (max(distance) - min(distance)) / (max(ts_ms) - min(ts_ms)) * 3600 END AS avg_speed_kmh
 FROM t GROUP BY car_id, trip
 """
+
+
+def car_positions_every_second(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance and speed of every car at each whole second of its trips.
+
+    Between two readings the distance grows evenly and the speed is that of
+    the earlier one.  Silences over 10 s, which part trips, have no rows.  Of
+    readings of the same time, the first to arrive counts.
+    """
+    readings = _stored_readings(spark, base_dir, "car_positions_every_second").groupBy("car_id", "ts_ms").agg(
+        F.min(F.struct("line_id", "speed", "distance")).alias("first")).select("car_id", "ts_ms", "first.speed", "first.distance")
+    rows = with_previous(readings, "car_id", "ts_ms", bucket_of(F.col("ts_ms"), TRIP_BUCKET_MS), ["ts_ms", "speed", "distance"])
+    elapsed = F.try_subtract("ts_ms", "previous_ts_ms")
+    after = F.when(elapsed <= TRIP_GAP_MS, F.col("previous_ts_ms")).otherwise(F.try_subtract("ts_ms", F.lit(1)))
+    # The whole seconds after the reading before, up to this one.
+    back = F.sequence(F.lit(0), F.lit(TRIP_GAP_MS), F.lit(1000))
+    seconds = F.transform(back, lambda ms: F.try_subtract("ts_ms", F.pmod("ts_ms", F.lit(1000)) + ms))
+    rows = rows.withColumn("at_ms", F.explode(F.filter(seconds, lambda second: second > after)))
+    there = F.col("at_ms") == F.col("ts_ms")
+    between = F.col("previous_distance") + (F.col("distance") - F.col("previous_distance")) * (F.col("at_ms") - F.col("previous_ts_ms")) / elapsed
+    return rows.select("car_id", "at_ms", F.when(there, F.col("distance")).otherwise(between).alias("distance_m"),
+                       F.when(there, F.col("speed")).otherwise(F.col("previous_speed")).alias("speed"))
+
+
+CAR_POSITIONS_EVERY_SECOND_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (car_id, ts_ms) * FROM ({READINGS_SQL}) ORDER BY car_id, ts_ms, line_id),
+n AS (SELECT *, lead(ts_ms) OVER w AS next_ms, lead(distance) OVER w AS next_distance FROM r WINDOW w AS (PARTITION BY car_id ORDER BY ts_ms)),
+-- Each reading covers the seconds from its own time until just before the next reading of its trip.
+s AS (SELECT *, unnest(CASE WHEN next_ms::HUGEINT - ts_ms <= 10000 THEN range(ts_ms + (1000 - ts_ms % 1000) % 1000, next_ms, 1000)
+                            WHEN ts_ms % 1000 = 0 THEN [ts_ms] ELSE [] END) AS at_ms FROM n)
+SELECT car_id, at_ms, CASE WHEN at_ms = ts_ms THEN distance
+                           ELSE distance + (next_distance - distance) * (at_ms - ts_ms) / (next_ms - ts_ms) END AS distance_m, speed
+FROM s
+"""

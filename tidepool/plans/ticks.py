@@ -292,3 +292,32 @@ c AS (SELECT ws, min(line_id) AS line_id, arg_min(arrival_ts, line_id) AS closed
       FROM w LEFT JOIN t ON greatest(0, event_ms) - 10000 >= ws::HUGEINT + 9999 GROUP BY ws)
 SELECT ws AS window_start_ms, line_id AS closing_line_id, closed_at, epoch_us(closed_at) // 1000 - ws - 10000 AS latency_ms FROM c
 """
+
+
+def late_lines_by_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines would be late under any watermark delay of whole seconds.
+
+    Each line needs the smallest delay under which its window is still open
+    when it arrives.  Lines are counted by that delay; those that need more
+    are still late.
+    """
+    ticks = _stored_ticks(spark, base_dir, "late_lines_by_delay")
+    marked = mark_late(ticks, "event_ms", "line_id", WINDOW_MS, delay_ms=0)
+    # Whole seconds from the window's last millisecond to the highest time so far, and one more.
+    seconds = [F.call_function("div", floor_to(ms, 1000), F.lit(1000)) for ms in (F.col("watermark_before_ms") - F.lit(WINDOW_MS - 1), "window_start_ms")]
+    needed = seconds[0] - seconds[1] + 1
+    counts = marked.groupBy(F.greatest(needed, F.lit(0)).alias("delay_s")).agg(F.count("*").alias("lines"))
+    counts = materialize(counts.withColumn("_b", -F.col("delay_s")), f"{run_folder(spark, 'late_lines_by_delay')}/counts")
+    longer = exclusive_over_buckets(counts, [], "_b", [("more", "sum", "lines")])
+    still_late = F.coalesce("more", F.lit(0))
+    return counts.join(longer, "_b").select("delay_s", "lines", still_late.alias("still_late"), (still_late / F.lit(ticks.count())).alias("late_share"))
+
+
+LATE_LINES_BY_DELAY_SQL = f"""
+WITH d AS (SELECT greatest(0, (watermark_before_ms::HUGEINT + 10000 - window_start_ms - 9999 + 1000000000000000000000) // 1000
+                              - 1000000000000000000 + 1)::BIGINT AS delay_s FROM ({LATE_TICKS_SQL})),
+c AS (SELECT delay_s, count(*) AS lines FROM d GROUP BY 1)
+SELECT delay_s, lines, (sum(lines) OVER () - sum(lines) OVER (ORDER BY delay_s))::BIGINT AS still_late,
+       (sum(lines) OVER () - sum(lines) OVER (ORDER BY delay_s)) / sum(lines) OVER () AS late_share
+FROM c
+"""

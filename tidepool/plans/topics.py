@@ -17,10 +17,11 @@ from tidepool.functions.parse import parse_message_time
 from tidepool.functions.text import prefix_values, suffix_values
 from tidepool.functions.timecols import epoch_ms, from_ms
 from tidepool.operators.eventtime import partition_watermarks as partition_progress
-from tidepool.operators.prefix import with_previous
+from tidepool.operators.prefix import bucket_of, even_width, with_earlier_buckets, with_previous
 from tidepool.operators.sketches import approx_quantiles
 from tidepool.operators.windows import window_reduce
-from tidepool.session import job_folder
+from tidepool.session import job_folder, run_folder
+from tidepool.sources.files import materialize
 from tidepool.sources.tables import read_table, stream_table
 from tidepool.sources.topics import decode_records, distinct_records, of_topic, write_topic
 from tidepool.streaming.delivery import BufferedLoad, publish_in_batches
@@ -264,6 +265,44 @@ FROM p WHERE epoch_ms(ts) - epoch_ms(previous_ts) > 10000
 """
 
 
+def cluster_health_timeline(spark: SparkSession, base_dir: str, alive_ms: int = 10_000) -> DataFrame:
+    """Every moment at which nodes came up or fell silent, and how many are alive from then on.
+
+    A heartbeat keeps its node alive for ``alive_ms``.  The timeline ends with
+    the last heartbeat of any node.
+    """
+    run = run_folder(spark, "cluster_health_timeline")
+    beats = _decoded(spark, base_dir, HEARTBEATS).where("key is not null").select(
+        F.col("key").alias("node"), F.unix_micros("timestamp").alias("us")).distinct()
+    beats = materialize(beats, f"{run}/beats")
+    alive_us = alive_ms * 1000
+    pairs = with_previous(beats, "node", "us", bucket_of(F.col("us"), BEAT_BUCKET_MS * 1000), "us")
+    end = F.lit(beats.agg(F.max("us")).first()[0]).cast("bigint")
+    up, down = F.lit(1).alias("came_up"), F.lit(1).alias("fell_silent")
+    came = pairs.where(F.coalesce(F.col("us") - F.col("previous_us") > alive_us, F.lit(True)))
+    lasts = beats.groupBy("node").agg((F.max("us") + alive_us).alias("us")).where(F.col("us") <= end)
+    changes = (came.select("us", up)
+               .unionByName(came.where("previous_us is not null").select((F.col("previous_us") + alive_us).alias("us"), down), allowMissingColumns=True)
+               .unionByName(lasts.select("us", down), allowMissingColumns=True))
+    moments = materialize(changes.groupBy("us").agg(F.count("came_up").alias("came_up"), F.count("fell_silent").alias("fell_silent")), f"{run}/moments")
+    change = F.col("came_up") - F.col("fell_silent")
+    rows = moments.withColumn("_b", bucket_of(F.col("us"), even_width(moments, "us", 100_000)))
+    rows = with_earlier_buckets(rows, None, "_b", [("_before", "sum", F.sum(change))])
+    upto = Window.partitionBy("_b").orderBy("us").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(F.timestamp_micros("us").alias("at"), "came_up", "fell_silent",
+                       (F.sum(change).over(upto) + F.coalesce("_before", F.lit(0))).alias("live_nodes"))
+
+
+CLUSTER_HEALTH_TIMELINE_SQL = f"""
+WITH b AS (SELECT decode(key) AS node, "timestamp" AS ts FROM ({DISTINCT_RECORDS_SQL}) WHERE topic = '{HEARTBEATS}' AND key IS NOT NULL),
+p AS (SELECT *, lag(ts) OVER w AS earlier, lead(ts) OVER w AS later FROM b WINDOW w AS (PARTITION BY node ORDER BY ts)),
+c AS (SELECT ts AS "at", 1 AS up, 0 AS down FROM p WHERE earlier IS NULL OR ts > earlier + INTERVAL 10 SECOND
+      UNION ALL SELECT ts + INTERVAL 10 SECOND, 0, 1 FROM p WHERE later IS NULL OR later > ts + INTERVAL 10 SECOND)
+SELECT "at", sum(up)::BIGINT AS came_up, sum(down)::BIGINT AS fell_silent, (sum(sum(up) - sum(down)) OVER (ORDER BY "at"))::BIGINT AS live_nodes
+FROM c WHERE "at" <= (SELECT max(ts) FROM b) GROUP BY "at"
+"""
+
+
 # Streaming jobs over the landed topic.
 
 def _topic_stream(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:

@@ -318,3 +318,27 @@ RENDER_WORD_TALLIES_SQL = """
 SELECT 'WC ' || coalesce(word, 'null') || ' ' || coalesce(CAST(sum(frequency) AS VARCHAR), 'null') AS line
 FROM word_tallies GROUP BY word
 """
+
+
+def file_keywords(spark: SparkSession, base_dir: str, most: int = 10) -> DataFrame:
+    """The words that set each landed file apart from the others, best first.
+
+    A word scores its occurrences in the file times the logarithm of how rare
+    files with it are; words of all files are left out.
+    """
+    counts = materialize(per_file_word_counts(spark, base_dir), f"{run_folder(spark, 'file_keywords')}/counts")
+    files = counts.select("file_name").distinct().count()
+    rare = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") < files)
+    scored = counts.join(rare, "word").withColumn("score", F.col("count") * F.log(F.lit(files) / F.col("files")))
+    top = top_n_per_group(scored, "file_name", [F.round("score", 6).desc(), F.col("word").asc()], most)
+    return top.select("file_name", "rank", "word", "count", "score")
+
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS ({PER_FILE_WORD_COUNTS_SQL}),
+f AS (SELECT word, count(*) AS files FROM c GROUP BY word),
+s AS (SELECT file_name, word, count, count * ln((SELECT count(DISTINCT file_name) FROM c) / files) AS score
+      FROM c JOIN f USING (word) WHERE files < (SELECT count(DISTINCT file_name) FROM c))
+SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY round(score, 6) DESC, word) AS rank, word, count, score
+FROM s QUALIFY rank <= 10
+"""

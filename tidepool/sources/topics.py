@@ -75,16 +75,16 @@ def write_topic(df: DataFrame, topic: str, value, key=None, servers: str | None
     With ``servers`` the Kafka sink is used (at least once; pass
     ``kafka.enable.idempotence`` to absorb producer retries).  Otherwise the
     records land as parquet envelopes under ``path``; a streaming file sink
-    commits each micro-batch exactly once.  The source's ``partition``,
-    ``offset`` and ``event_ms`` columns, when present, travel along in the
-    landed form.  For a streaming input the configured (not yet started)
+    commits each micro-batch exactly once.  The columns ``partition``,
+    ``offset``, ``event_ms`` and ``timestamp``, when present, travel along in
+    the landed form.  For a streaming input the configured (not yet started)
     ``DataStreamWriter`` is returned; a batch input is written at once.
     """
     key_col = (F.col(key) if isinstance(key, str) else key) if key is not None else F.lit(None)
     val_col = F.col(value) if isinstance(value, str) else value
     out = df.select(F.lit(topic).alias("topic"), key_col.cast("string").alias("key"),
                     val_col.cast("string").alias("value"),
-                    *[c for c in df.columns if c in ("partition", "offset", "event_ms")])
+                    *[c for c in df.columns if c in ("partition", "offset", "event_ms", "timestamp")])
     if servers:
         out = out.select("topic", "key", "value")
         writer = (out.writeStream.option("checkpointLocation", checkpoint)
