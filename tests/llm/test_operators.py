@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tidepool.llm import bpe, embeddings, licenses, toxicity
@@ -206,9 +207,12 @@ def test_base_scores_equal_counts_and_the_mixture_beats_them(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
     assert sum(rows[i].score for i in range(250, 300)) > sum(rows[i].base_score for i in range(250, 300))
-    assert np.allclose([rows[i].score for i in range(308)], plain_mixture(tokens, [text_tokens((t or "").encode()) for t in [*texts, *odd_texts()]], 250), rtol=0.02)
+    assert np.allclose([rows[i].score for i in range(308)], plain_mixture(tokens, [text_tokens([(t or "").encode()])[0] for t in [*texts, *odd_texts()]], 250), rtol=0.02)
     split = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 250"), known_pairs=9).collect()}
     assert all(math.isclose(split[i], rows[i].score, rel_tol=1e-5) for i in rows)
+    for pairs in 9, 999:
+        told = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 250"), learnt=F.col("doc_id") < 250, known_pairs=pairs).collect()}
+        assert all(math.isclose(told[i], rows[i].score, rel_tol=1e-5) for i in rows)
     few = {r.doc_id: r for r in score_texts(docs, docs.where("doc_id < 250"), known_words=99, known_pairs=9).collect()}
     assert all(few[i].n_known == rows[i].n_known and math.isclose(few[i].base_score, rows[i].base_score, rel_tol=1e-9) for i in rows)
     assert all(math.isclose(few[i].score, rows[i].score, rel_tol=1e-5) for i in rows)

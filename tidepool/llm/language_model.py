@@ -14,36 +14,52 @@ need them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.hashing import raw_texts, shingle_hashes, spaced_words, word_hashes
 from tidepool.llm.storage import stored
+from tidepool.llm.tables import is_marked, marked_keys
 
 #: Closes each text and comes before each; no word contains a space.
-_END = word_hashes([b" "])
+_END = b" "
 _DELETED_SHARE = 10
 #: A pair of known words is a number: the place of the context, then that of the word in this many bits.
 _PLACE_BITS = 20
 #: Marks the numbers of other words, and of pairs with such a word, which are hashes.
 _OTHER = np.uint64(1 << 63)
-#: Tokens and rows that a task holds at a time.
+#: Tokens that a task holds while counting, and bytes of text that it works on at a time.
 _HELD_TOKENS = 1 << 19
-_HELD_ROWS = 500
+_HELD_BYTES = 1 << 20
 #: Probabilities enter the learning of weights in steps of an eighth of an octave, down to 2**-40.
 _STEPS, _LEAST = 8, 40
 _BUCKETS = 65
 
 
-def text_tokens(text: bytes) -> np.ndarray:
-    """Hashes of the lower-cased words of a text and of its end."""
-    return np.concatenate([word_hashes(spaced_words(text)), _END])
+def text_tokens(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the lower-cased words of all texts, each text closed by its end, and where each text starts."""
+    words, starts = [], []
+    for text in texts:
+        starts.append(len(words))
+        words += spaced_words(text)
+        words.append(_END)
+    return word_hashes(words), np.array(starts, np.int64)
+
+
+def _portions(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows in portions with little text in ``column``; a long text may be a portion of its own."""
+    for batch in batches:
+        upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
+        cuts = np.flatnonzero(np.diff(upto // _HELD_BYTES, prepend=0))
+        yield from (batch.slice(start, end - start) for start, end in pairwise([0, *cuts.tolist(), len(batch)]) if end > start)
 
 
 def context_bucket(counts: np.ndarray) -> np.ndarray:
@@ -66,6 +82,14 @@ def learn_mixture(bucket: np.ndarray, estimates: np.ndarray, times: np.ndarray,
     return weights
 
 
+def _positions(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted key belongs in the sorted ``keys``.  Looking them up in order keeps to few places of a large table at a time."""
+    order = np.argsort(wanted)
+    positions = np.empty(len(wanted), np.int64)
+    positions[order] = np.searchsorted(keys, wanted[order])
+    return positions
+
+
 def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key, 0 if it is missing."""
     if not len(keys):
@@ -87,7 +111,7 @@ class _Words(NamedTuple):
 
     def find(self, tokens: np.ndarray) -> np.ndarray:
         """The place of each known word; a negative number, its hash, for each other."""
-        at = np.searchsorted(self.hashes, tokens)
+        at = _positions(self.hashes, tokens)
         return np.where(self.hashes[at] == tokens, self.places[at], (tokens | _OTHER).view(np.int64))
 
 
@@ -98,9 +122,14 @@ def _pairs(found: np.ndarray) -> np.ndarray:
     return np.where((before | found) < 0, hashed.view(np.int64), before << _PLACE_BITS | found)
 
 
-def _is_deleted(tokens: np.ndarray) -> bool:
-    """Whether a text is kept for learning weights; equal texts are treated alike."""
-    return int(tokens.sum(dtype=np.uint64) % np.uint64(_DELETED_SHARE)) == 0
+def _deleted(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each text is kept for learning weights; equal texts are treated alike."""
+    return np.add.reduceat(tokens, starts) % np.uint64(_DELETED_SHARE) == 0
+
+
+def _spread(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The value of its text for each of ``size`` tokens."""
+    return np.repeat(values, np.diff(starts, append=size))
 
 
 def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -114,14 +143,15 @@ def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFr
 
     def tally(batches: Iterator[pa.RecordBatch]):
         held, size = ([], []), 0
-        for batch in batches:
-            for text in raw_texts(batch.column(0)):
-                tokens = text_tokens(text)
-                held[_is_deleted(tokens)].append(keys(tokens))
-                size += len(tokens)
-                if size >= _HELD_TOKENS:
-                    yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held) if parts)
-                    held, size = ([], []), 0
+        for batch in _portions(batches, 0):
+            tokens, starts = text_tokens(raw_texts(batch.column(0)))
+            deleted, found = _spread(_deleted(tokens, starts), starts, len(tokens)), keys(tokens)
+            held[0].append(found[~deleted])
+            held[1].append(found[deleted])
+            size += len(tokens)
+            if size >= _HELD_TOKENS:
+                yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held))
+                held, size = ([], []), 0
         yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held) if parts)
 
     return (texts.mapInArrow(tally, "key long, n long, deleted long")
@@ -140,30 +170,27 @@ def _with_other_counts(texts: DataFrame, words, others: DataFrame) -> DataFrame:
     texts = texts.withColumn("version", F.xxhash64("text"))
 
     def other_words(batches):
-        for batch in batches:
-            found = []
-            for text in raw_texts(batch.column(1)):
-                tokens = np.unique(text_tokens(text))
-                found.append(tokens[words.value.find(tokens) < 0].view(np.int64))
-            versions = np.repeat(batch.column(0).to_numpy(), np.array([len(own) for own in found], np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(versions), pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], names=["version", "key"])
+        for batch in _portions(batches, 1):
+            tokens, starts = text_tokens(raw_texts(batch.column(1)))
+            other = words.value.find(tokens) < 0
+            versions = _spread(batch.column(0).to_numpy(), starts, len(tokens))
+            found = np.unique(np.stack([versions[other], tokens[other].view(np.int64)]), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], names=["version", "key"])
 
     found = (texts.select("version", "text").mapInArrow(other_words, "version long, key long").join(others, "key")
                   .groupBy("version").agg(F.collect_set(F.struct("key", "n", "deleted")).alias("others")))
     return texts.join(found, "version", "left").drop("version")
 
 
-def _counted(texts: pa.Array, others: pa.Array, words: _Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text its tokens, their numbers, and how often each occurs in all texts and in the deleted ones."""
-    for text, own in zip(raw_texts(texts), others):
-        tokens = text_tokens(text)
-        found = words.find(tokens)
-        counts, deleted = (np.append(known, 0)[np.maximum(found, -1)] for known in (words.counts, words.deleted))
-        if own.is_valid:
-            other = found < 0
-            keys, n, gone = (column.to_numpy() for column in own.values.flatten())
-            counts[other], deleted[other] = (_looked_up(keys, values, tokens[other].view(np.int64)) for values in (n, gone))
-        yield tokens, found, counts, deleted
+def _counted(texts: pa.Array, others: pa.Array, words: _Words) -> tuple[np.ndarray, ...]:
+    """The numbers of the texts' tokens, where each text starts, and how often each token occurs in all texts and in the deleted ones."""
+    tokens, starts = text_tokens(raw_texts(texts))
+    found = words.find(tokens)
+    counts, deleted = (np.append(known, 0)[np.maximum(found, -1)] for known in (words.counts, words.deleted))
+    other = found < 0
+    keys, n, gone = (column.to_numpy() for column in others.flatten().flatten())
+    counts[other], deleted[other] = (_looked_up(keys, values, tokens[other].view(np.int64)) for values in (n, gone))
+    return found, starts, counts, deleted
 
 
 def _learn_weights(training: DataFrame, pairs: DataFrame, words, others: DataFrame, total: int, kinds: int) -> np.ndarray:
@@ -176,15 +203,15 @@ def _learn_weights(training: DataFrame, pairs: DataFrame, words, others: DataFra
     base = _STEPS * _LEAST + 1
 
     def deleted_texts(batches):
-        for batch in batches:
-            yield batch.filter(pa.array([_is_deleted(text_tokens(text)) for text in raw_texts(batch.column(0))], pa.bool_()))
+        for batch in _portions(batches, 0):
+            yield batch.filter(pa.array(_deleted(*text_tokens(raw_texts(batch.column(0))))))
 
     def other_pairs(batches):
-        for batch in batches:
-            for _, found, counts, deleted in _counted(batch.column(0), batch.column(1), words.value):
-                pair, kept = _pairs(found), counts - deleted
-                other = pair < 0
-                yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (pair, np.roll(kept, 1), kept)], names=["key", "context", "word"])
+        for batch in _portions(batches, 0):
+            found, _, counts, deleted = _counted(batch.column(0), batch.column(1), words.value)
+            pair, kept = _pairs(found), counts - deleted
+            other = pair < 0
+            yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (pair, np.roll(kept, 1), kept)], names=["key", "context", "word"])
 
     def level(batches):
         for batch in batches:
@@ -211,7 +238,7 @@ def _learn_weights(training: DataFrame, pairs: DataFrame, words, others: DataFra
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                known_words: int = 1 << 18, known_pairs: int = 1 << 22) -> DataFrame:
+                learnt: Column | None = None, known_words: int = 1 << 18, known_pairs: int = 1 << 22) -> DataFrame:
     """Score each whole text of ``documents`` by a model of the texts of ``training``.
 
     Returns for each row its id, n_tokens (words and the end of the text),
@@ -219,7 +246,9 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     text's probability by single words, each count raised by one) and score
     (log10 of its probability by the mixture).  A null text is an empty one:
     its only token is the end.  Repeated rows and ids are scored one by one.
-    Without training texts every word is equally unlikely.  ``known_words``
+    Without training texts every word is equally unlikely.  ``learnt`` may tell
+    which rows of ``documents`` are in ``training``, too: their pairs occur at
+    least once, so fewer need looking up.  ``known_words``
     (below 2**20) and ``known_pairs`` bound the words and pairs that every task
     knows; scores don't depend on them.
     """
@@ -243,36 +272,46 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     head = pairs.where(F.col("n") >= least_pair).select("key", F.col("n").cast("float")).toArrow().to_pandas().sort_values("key")
     known = spark.sparkContext.broadcast((np.append(head.key.to_numpy(np.int64), np.int64(2**63 - 1)), np.append(head.n.to_numpy(np.float32), np.float32(0))))
 
-    def listed(pairs, ratios):
-        values = pa.StructArray.from_arrays([pa.array(np.concatenate(pairs)), pa.array(np.concatenate(ratios))], names=["key", "ratio"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32()), values)
+    repeated = pairs.where((F.col("n") > 1) & (F.col("n") < least_pair)).select("key")
+    several = spark.sparkContext.broadcast(marked_keys(repeated, repeated.count()))
 
     def score(batches):
         row = TaskContext.get().partitionId() << 33
-        for whole in batches:
-            for batch in (whole.slice(at, _HELD_ROWS) for at in range(0, len(whole), _HELD_ROWS)):
-                scores = []
-                for tokens, found, n, _ in _counted(batch.column(1), batch.column(2), words.value):
-                    pair, context = _pairs(found), np.roll(n, 1)
-                    after, alone, unknown = weights[:, context_bucket(context)]
-                    unseen = alone * n / max(1, total) + unknown / (distinct + 1)
-                    # Having seen the pair k times multiplies its probability by 1 + k * ratio.
-                    ratio = after / np.maximum(1, context) / unseen
-                    at = np.searchsorted(known.value[0], pair)
-                    near = known.value[0][at] == pair
-                    mixed = np.log10(unseen * (1 + ratio * np.where(near, known.value[1][at], 0))).sum()
-                    far = ~near & (n > 0) & (context > 0)
-                    scores.append((row, len(tokens), int((n > 0).sum()), float(np.log10(n + 1.0).sum()), float(mixed), pair[far], ratio[far].astype(np.float32)))
-                    row += 1
-                *numbers, far, ratios = zip(*scores)
-                yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), listed(far, ratios)],
-                                                 names=["id", "row", "n_tokens", "n_known", "base", "mixed", "far"])
+        for batch in _portions(batches, 1):
+            found, starts, n, _ = _counted(batch.column(1), batch.column(3), words.value)
+            pair, context = _pairs(found), np.roll(n, 1)
+            after, alone, unknown = weights[:, context_bucket(context)]
+            unseen = alone * n / max(1, total) + unknown / (distinct + 1)
+            # Having seen the pair k times multiplies its probability by 1 + k * ratio.
+            ratio = after / np.maximum(1, context) / unseen
+            at = _positions(known.value[0], pair)
+            near = known.value[0][at] == pair
+            once = ~near & _spread(batch.column(2).to_numpy(zero_copy_only=False), starts, len(pair)) & ~is_marked(several.value, pair)
+            mixed = np.log10(unseen * (1 + ratio * np.where(near, known.value[1][at], once)))
+            far = ~near & ~once & (n > 0) & (context > 0)
+            ends = np.cumsum(np.add.reduceat(far, starts, dtype=np.int64))
+            values = pa.StructArray.from_arrays([pa.array(pair[far]), pa.array(ratio[far].astype(np.float32))], names=["key", "ratio"])
+            numbers = [np.arange(row, row + len(batch)), np.diff(starts, append=len(pair)), np.add.reduceat(n > 0, starts, dtype=np.int64),
+                       np.add.reduceat(np.log10(n + 1.0), starts), np.add.reduceat(mixed, starts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)],
+                                             names=["id", "row", "n_tokens", "n_known", "base", "mixed", "far"])
+            row += len(batch)
 
     id_type = documents.schema[id_column].dataType.simpleString()
-    texts = _with_other_counts(documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text")), words, others)
-    scored = stored(texts.mapInArrow(score, f"id {id_type}, row long, n_tokens long, n_known long, base double, mixed double, far array<struct<key: long, ratio: float>>"), "scores")
-    more = (scored.select("row", F.inline("far")).join(pairs.where(F.col("n") < least_pair).select("key", "n"), "key")
-                  .groupBy("row").agg(F.sum(F.log10(1 + F.col("ratio").cast("double") * F.col("n"))).alias("more")))
+    learnt = F.lit(False) if learnt is None else F.coalesce(learnt, F.lit(False))
+    texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"), learnt.alias("learnt"))
+    scored = stored(_with_other_counts(texts, words, others).mapInArrow(
+        score, f"id {id_type}, row long, n_tokens long, n_known long, base double, mixed double, far array<struct<key: long, ratio: float>>"), "scores")
+
+    far = scored.select("row", F.inline("far"))
+    wanted = spark.sparkContext.broadcast(marked_keys(far.select("key"), far.count()))
+
+    def wanted_pairs(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(is_marked(wanted.value, batch.column(0).to_numpy())))
+
+    found = pairs.where(F.col("n") < least_pair).select("key", "n").mapInArrow(wanted_pairs, "key long, n long")
+    more = (far.join(found, "key").groupBy("row").agg(F.sum(F.log10(1 + F.col("ratio").cast("double") * F.col("n"))).alias("more")))
     return (scored.join(more, "row", "left")
                   .select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                           (F.col("base") - F.col("n_tokens") * np.log10(total + distinct + 1)).alias("base_score"),
