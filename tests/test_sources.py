@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.functions.parse import parse_order
+from tidepool.plans import topics as topic_plans
 from tidepool.sources.files import read_lines, stream_lines, write_text
 from tidepool.sources.topics import decode_records, distinct_records
 from tidepool.sources.upsert import ChangelogTable, replace_statement
@@ -79,3 +80,18 @@ def test_a_strict_parser_stops_at_a_bad_record_and_names_it(spark):
     assert parse_order("value").select(bad, "n").where("ok").count() == 1
     with pytest.raises(Exception, match="malformed record 2:AB"):
         parse_order("value").select(bad, "n", strict="value").count()
+
+
+def test_only_whole_committed_transactions_are_read(spark):
+    # A made-up log: (partition, offset, value, transaction, control)
+    log = [(0, 0, "a", "t1-1", None), (1, 0, "b", "t1-1", None), (0, 1, "2", "t1-1", "abort"), (1, 1, "2", "t1-1", "abort"),  # aborted ...
+           (0, 2, "a", "t1-2", None), (1, 2, "b", "t1-2", None), (0, 3, "2", "t1-2", "commit"), (1, 3, "2", "t1-2", "commit"),  # ... and retried
+           (0, 4, "c", "t2", None), (1, 4, "d", "t2", None), (0, 5, "2", "t2", "commit"),  # not committed in partition 1 yet
+           (0, 6, "e", "t3", None),  # still open
+           (0, 7, None, "t4", None), (0, 8, "1", "t4", "commit"), (1, 9, "f", None, None)]  # a null value; no transaction
+    rows = [("x", p, o, None, v and bytearray(v.encode()), None, t, c) for p, o, v, t, c in log]
+    schema = "topic string, partition int, offset long, key binary, value binary, timestamp timestamp, transaction string, control string"
+    for times in 1, 2:  # delivered once or twice
+        read = topic_plans.read_committed_batches(spark.createDataFrame(rows * times, schema))
+        assert sorted((r.partition, r.offset, r.value) for r in read.collect()) == [(0, 2, "a"), (0, 7, None), (1, 2, "b"), (1, 9, "f")]
+    assert topic_plans.read_committed_batches(spark.createDataFrame([], schema)).count() == 0

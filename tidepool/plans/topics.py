@@ -23,7 +23,7 @@ from tidepool.operators.windows import window_reduce
 from tidepool.session import job_folder, run_folder
 from tidepool.sources.files import materialize
 from tidepool.sources.tables import read_table, stream_table
-from tidepool.sources.topics import decode_records, distinct_records, of_topic, write_topic
+from tidepool.sources.topics import committed_records, decode_records, distinct_records, of_topic, write_topic
 from tidepool.streaming.delivery import BufferedLoad, publish_in_batches
 from tidepool.streaming.runner import (END_OF_INPUT_TIME, close_input, input_ends, marker_stream,
                                        run_available, sink_writer, throughput, write_metrics)
@@ -425,3 +425,13 @@ BUFFERED_BATCH_LOAD_SQL = f"""
 SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value, "timestamp"
 FROM ({DISTINCT_RECORDS_SQL})
 """
+
+
+def read_committed_batches(log: DataFrame) -> DataFrame:
+    """What readers may see of a transactional topic: whole committed transactions, as text.
+
+    ``log`` is described at ``committed_records``.
+    """
+    committed = committed_records(log)
+    return committed.select("topic", "partition", "offset", "transaction", F.col("key").cast("string").alias("key"),
+                            F.col("value").cast("string").alias("value"), "timestamp")

@@ -64,6 +64,27 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID) if df.isStreaming else df.distinct()
 
 
+def committed_records(log: DataFrame) -> DataFrame:
+    """The records of committed transactions, each transaction whole across its partitions.
+
+    ``log`` holds the raw records of transactional topics: envelopes with the
+    id of the ``transaction`` that wrote them, a new one for every try.  A try
+    ends with a marker in each of its partitions, whose ``control`` is
+    ``commit`` or ``abort`` (null in records); the value of a commit marker
+    tells how many partitions the try wrote to.  Tries that were aborted, are
+    still open or whose commit has not reached all of their partitions are
+    left out, and so are the markers.  Records without a transaction stay.
+    A record or marker delivered twice counts once.
+    """
+    log = distinct_records(log)
+    commits = log.where("control = 'commit'").groupBy("transaction").agg(
+        F.count_distinct("topic", "partition").alias("reached"), F.max(F.col("value").cast("string").try_cast("long")).alias("wanted"))
+    whole = commits.where(F.col("reached") == F.col("wanted")).select("transaction")
+    records = log.where("control is null")
+    inside = records.join(whole, "transaction", "left_semi").select(records.columns)
+    return inside.unionByName(records.where("transaction is null"))
+
+
 def of_topic(df: DataFrame, topic: str) -> DataFrame:
     return df.where(F.col("topic") == F.lit(topic))
 
