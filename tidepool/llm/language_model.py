@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.hashing import raw_texts, shingle_hashes, spaced_words, word_hashes
-from tidepool.llm.storage import stored
+from tidepool.llm.storage import dropped_shuffles, stored
 from tidepool.llm.tables import is_marked, marked_keys
 
 #: Closes each text and comes before each; no word contains a space.
@@ -266,7 +266,8 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
                                                 common.n.to_numpy(np.int64), common.deleted.to_numpy(np.int64)))
 
     pairs = stored(_tally(training, lambda tokens: _pairs(words.value.find(tokens))), "pairs")
-    weights = _learn_weights(training, pairs, words, others, total - total_deleted, distinct + 1)
+    with dropped_shuffles(spark):
+        weights = _learn_weights(training, pairs, words, others, total - total_deleted, distinct + 1)
 
     least_pair = _least_count(pairs, known_pairs)
     head = pairs.where(F.col("n") >= least_pair).select("key", F.col("n").cast("float")).toArrow().to_pandas().sort_values("key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -29,17 +30,24 @@ def new_folder(spark, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def dropped_shuffles(spark):
+    """Let Spark remove the shuffle files of each query within once it has ended."""
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back.
 
     What follows neither repeats the work nor depends on the executors that
     did it, so their shuffle files go as soon as the table is written.
     """
-    conf, path = df.sparkSession.conf, new_folder(df.sparkSession, name)
-    before = conf.get(_DROP_SHUFFLES)
-    conf.set(_DROP_SHUFFLES, "true")
-    try:
+    path = new_folder(df.sparkSession, name)
+    with dropped_shuffles(df.sparkSession):
         df.write.parquet(path)
-    finally:
-        conf.set(_DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
