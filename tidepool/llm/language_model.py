@@ -37,7 +37,7 @@ _PLACE_BITS = 20
 #: Marks the numbers of other words, and of pairs with such a word, which are hashes.
 _OTHER = np.uint64(1 << 63)
 #: Tokens that a task holds while counting, and bytes of text that it works on at a time.
-_HELD_TOKENS = 1 << 19
+_HELD_TOKENS = 1 << 20
 _HELD_BYTES = 1 << 20
 #: Probabilities enter the learning of weights in steps of an eighth of an octave, down to 2**-40.
 _STEPS, _LEAST = 8, 40
