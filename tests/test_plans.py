@@ -48,6 +48,11 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     assert "ReadSchema: struct<key:bigint,value:bigint,ts:timestamp>" in plan
 
 
+def test_overlapping_windows_are_listed_after_the_last_shuffle(spark, sf0001):
+    tree = plan_text(load.sliding_keyed_sum(spark, sf0001)).split("(1)")[0]
+    assert tree.index("Generate") < tree.index("Exchange")
+
+
 def test_closing_windows_are_scanned_in_blocks(spark, sf0001, monkeypatch):
     scan, numbers = ticks.exclusive_over_buckets, []
 
