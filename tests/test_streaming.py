@@ -19,6 +19,7 @@ from tidepool.session import JOBS_DIR
 from tidepool.sources.batches import CommittedBatches
 from tidepool.sources.tables import FILES_PER_TRIGGER, SCHEMAS
 from tidepool.sources.topics import decode_records, distinct_records
+from tidepool.streaming.closing import ClosingSessions
 from tidepool.streaming.delivery import BufferedLoad, publish_in_batches
 from tidepool.streaming.runner import (END_OF_INPUT, END_OF_INPUT_TIME, close_input, marker_stream, run_available,
                                        sink_writer)
@@ -288,3 +289,25 @@ def test_a_batch_that_failed_between_rows_and_marker_is_written_once(spark, tmp_
     for _ in range(2):
         table.write(spark.range(3, 9), 1)
     assert sorted(r.id for r in table.read().collect()) == list(range(9))
+
+
+@pytest.mark.parametrize("job", ["streaming_key_session_totals"])
+def test_open_windows_and_sessions_are_not_held_in_memory(spark, tmp_path, job):
+    """All that landed may come in one micro-batch, with more windows than executors can hold."""
+    src = os.path.join(data_root(), "sf0.001")
+    spark.conf.set(JOBS_DIR, str(tmp_path))
+    try:
+        assert_same(getattr(load, job)(spark, src), duck(src), getattr(load, job.upper() + "_SQL"))
+    finally:
+        spark.conf.unset(JOBS_DIR)
+    assert not list(tmp_path.rglob("state"))
+
+
+def test_a_session_goes_on_over_many_micro_batches(spark, tmp_path):
+    """Rows 2 ms apart, one of them landing within the session so far; then a row long after, and one too late."""
+    closing = ClosingSessions(spark, str(tmp_path), "1 second", gap_ms=3, bucket_ms=10)
+    for batch, times in enumerate([[*range(0, 90, 2)], [*range(90, 140, 2), 51], [9000], [60, 9002], [20_000]]):
+        closing(spark.createDataFrame([(t,) for t in times], "t long").selectExpr(
+            "1L AS key", "t AS value", "timestamp_millis(t) AS ts"), batch)
+    got = closing.table().selectExpr("unix_millis(first_ts)", "unix_millis(last_ts)", "records", "total").collect()
+    assert sorted(map(tuple, got)) == [(0, 138, 71, sum(range(0, 140, 2)) + 51), (9000, 9002, 2, 18_002)]

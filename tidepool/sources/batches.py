@@ -34,6 +34,11 @@ class CommittedBatches:
         """Number of the last finished batch; -1 without any."""
         return self._committed().agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0]
 
+    def before(self, batch_id: int) -> DataFrame | None:
+        """Rows of the last finished batch before ``batch_id``, if there is one."""
+        last = self._committed().where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+        return None if last is None else self.read().where(F.col("batch") == last).drop("batch")
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if self._committed().where(F.col("batch") == batch_id).isEmpty():
             attempt = f"try-{uuid.uuid4().hex}"

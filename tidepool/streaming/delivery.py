@@ -40,7 +40,7 @@ def publish_in_batches(records: DataFrame, batch_size: int = 100, grace: str = "
     out_schema = T.StructType([*fields, T.StructField("batch", T.LongType())])
     state_schema = T.StructType([T.StructField("rows", T.StringType()),
                                  T.StructField("newest_ms", T.LongType())])
-    grace_ms = _interval_ms(grace)
+    grace_ms = interval_ms(grace)
     time_pos = names.index(time_col)
 
     def step(group_key, chunks, state):
@@ -81,7 +81,8 @@ def _frame(rows, names, time_pos, batch) -> pd.DataFrame:
     return pdf
 
 
-def _interval_ms(text: str) -> int:
+def interval_ms(text: str) -> int:
+    """Milliseconds of a time span like "2 minutes"."""
     amount, unit = text.split()
     scale = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}
     return int(float(amount) * scale[unit.rstrip("s")])

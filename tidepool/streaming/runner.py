@@ -78,14 +78,17 @@ def sink_writer(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
     return writer
 
 
-def throughput(queries: list[StreamingQuery]) -> dict:
-    """Rows and rows per second over the given finished runs."""
-    rows, seconds = 0, 0.0
+def throughput(queries: list[StreamingQuery], rows: int | None = None) -> dict:
+    """Rows and rows per second over the given finished runs.
+
+    Pass ``rows`` if a micro-batch is read more than once: Spark counts them each time.
+    """
+    read, seconds = 0, 0.0
     for q in queries:
         for p in q.recentProgress:
-            n = p.get("numInputRows", 0) or 0
-            rows += n
+            read += p.get("numInputRows", 0) or 0
             seconds += (p.get("durationMs", {}).get("triggerExecution", 0) or 0) / 1000.0
+    rows = read if rows is None else rows
     return {"rows": rows, "seconds": seconds,
             "rows_per_second": (rows / seconds) if seconds else None}
 
