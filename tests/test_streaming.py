@@ -291,7 +291,7 @@ def test_a_batch_that_failed_between_rows_and_marker_is_written_once(spark, tmp_
     assert sorted(r.id for r in table.read().collect()) == list(range(9))
 
 
-@pytest.mark.parametrize("job", ["streaming_key_session_totals"])
+@pytest.mark.parametrize("job", ["streaming_key_session_totals", "streaming_sliding_keyed_sum"])
 def test_open_windows_and_sessions_are_not_held_in_memory(spark, tmp_path, job):
     """All that landed may come in one micro-batch, with more windows than executors can hold."""
     src = os.path.join(data_root(), "sf0.001")
