@@ -89,14 +89,15 @@ def latest_by_key(df: DataFrame, keys, cols, order) -> DataFrame:
 
 def running_totals(df: DataFrame, keys, value, order, bucket: Column,
                    total: str = "total", number: str | None = None,
-                   nonnull: str | None = None) -> DataFrame:
+                   nonnull: str | None = None, records: int = 0) -> DataFrame:
     """Per row, the running sum of ``value`` over its key in ``order``.
 
     ``bucket`` is a coarse, order-compatible cut of the key's rows (a time
     span or a line-id range); it only decides how the work is spread.
     ``number`` optionally adds the row's 1-based position in its key and
     ``nonnull`` the running count of non-null values.  Sums skip nulls and are
-    null while every value so far is null.
+    null while every value so far is null.  ``records``, the number of rows if
+    known, bounds how many a task sorts.
     """
     keys = names(keys)
     v = col_of(value)
@@ -106,7 +107,7 @@ def running_totals(df: DataFrame, keys, value, order, bucket: Column,
         specs.append(("_carry_n", "sum", F.count(F.lit(1))))
     if nonnull:
         specs.append(("_carry_c", "sum", F.count("_v")))
-    rows = with_earlier_buckets(rows, keys, "_bucket", specs)
+    rows = with_earlier_buckets(rows, keys, "_bucket", specs, rows=records)
     ordered = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn(total, null_add(F.sum("_v").over(upto), F.col("_carry_sum")))
@@ -130,7 +131,7 @@ def running_count(df: DataFrame, keys, order, bucket: Column, number: str = "cou
 
 
 def count_window_sums(df: DataFrame, keys, value, order, bucket: Column,
-                      size: int = 10, slide: int = 5, keep=()) -> DataFrame:
+                      size: int = 10, slide: int = 5, keep=(), records: int = 0) -> DataFrame:
     """Count windows: at every ``slide``-th row of a key, sum its last ``size`` rows.
 
     Rows are numbered ``k = 1, 2, ...`` per key in ``order``; a window fires at
@@ -139,11 +140,12 @@ def count_window_sums(df: DataFrame, keys, value, order, bucket: Column,
     difference of two running sums, so it needs no per-key buffer: the firing
     rows are joined on ``(key, k - size)`` with the rows that end the
     preceding stretch.  Output: keys, ``k``, the ``keep`` columns and ``total``
-    (null when the window holds only null values).
+    (null when the window holds only null values).  ``records``, the number
+    of rows if known, bounds how many a task sorts.
     """
     keys = names(keys)
     keep = names(keep)
-    numbered = running_totals(df, keys, value, order, bucket, total="_s", number="k", nonnull="_c")
+    numbered = running_totals(df, keys, value, order, bucket, total="_s", number="k", nonnull="_c", records=records)
     numbered = numbered.withColumn("_s", F.coalesce(F.col("_s"), F.lit(0)))
     fired = numbered.where(F.col("k") % F.lit(slide) == 0)
     ends = (numbered.where((F.col("k") + F.lit(size)) % F.lit(slide) == 0)
