@@ -53,7 +53,7 @@ def test_overlapping_windows_are_listed_after_the_last_shuffle(spark, sf0001):
     assert tree.index("Generate") < tree.index("Exchange")
 
 
-@pytest.mark.parametrize("job", ["count_window_key_sum"])
+@pytest.mark.parametrize("job", ["count_window_key_sum", "running_key_totals"])
 def test_tasks_that_sort_hold_a_bounded_number_of_rows(spark, tmp_path, job):
     """Two and a half million equal rows take up few bytes, yet are not left to few tasks."""
     spark.range(2_500_000).selectExpr("id % 7 AS key", "1L AS value", "timestamp_millis(id div 10) AS ts") \
