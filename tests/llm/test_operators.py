@@ -12,13 +12,14 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tidepool.llm import bpe, embeddings, licenses, toxicity
+from tidepool.llm import bpe, embeddings, language_model, licenses, toxicity
 from tidepool.llm.components import connected_components
 from tidepool.llm.decontaminate import benchmark_leaks, tile
 from tidepool.llm.jaccard import similar_documents
 from tidepool.llm.language_model import context_bucket, learn_mixture, score_texts, text_tokens
 from tidepool.llm.lines import drop_repeated_lines
 from tidepool.llm.passages import drop_repeated_passages, sentences
+from tidepool.llm.storage import stored
 from tidepool.llm.warc import read_archives, write_archives
 
 RANDOM = random.Random(7)
@@ -233,3 +234,15 @@ def test_archives_hold_every_page(spark):
         assert (row.payload_bytes, row.payload_digest) == (len(raw), hashlib.sha256(raw).hexdigest())
         revisit = html == page and page_id != 1
         assert (row.record_type, row.refers_to, row.payload) == (("revisit", 1, None) if revisit else ("response", None, raw))
+
+
+def test_counts_of_texts_are_moved_in_blocks(spark, monkeypatch):
+    """A row for each pair of words would outgrow the texts."""
+    tables = []
+    monkeypatch.setattr(language_model, "stored", lambda df, name: tables.append(stored(df, name)) or tables[-1])
+    docs = documents(spark, [*(prose(90) for _ in range(300)), *odd_texts()])
+    rows = sorted(score_texts(docs, docs.where("doc_id < 250")).collect())
+    assert sum(table.count() for table in tables) < sum(row.n_tokens for row in rows) / 20
+    marked = sorted(score_texts(docs, learnt=F.when(F.col("doc_id") < 250, True)).collect())
+    assert [row[:4] for row in marked] == [row[:4] for row in rows]
+    assert np.allclose([row[4:] for row in marked], [row[4:] for row in rows], rtol=1e-9)

@@ -6,39 +6,41 @@ how often the context was seen.  They are learnt by expectation-maximisation
 on part of the training texts, whose counts are deleted from the estimates
 meanwhile.
 
-All words and all pairs of words are counted.  Every task knows the counts of
-the most frequent words and pairs, so that no count it must look up elsewhere
-is frequent; all other counts stay distributed and are joined to the texts that
-need them.
+All words and all pairs of words are counted.  Texts are split once and kept as
+blocks of about a million tokens.  A block sends each of its distinct words and
+pairs, with how often it holds them, to where they are added up, and gets the
+sums back in the same order, without the keys.  So what is moved grows with the
+texts alone, and no task holds more than a block or a part of the keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.hashing import raw_texts, shingle_hashes, spaced_words, word_hashes
 from tidepool.llm.storage import dropped_shuffles, stored
-from tidepool.llm.tables import is_marked, marked_keys
 
 #: Closes each text and comes before each; no word contains a space.
 _END = b" "
 _DELETED_SHARE = 10
-#: A pair of known words is a number: the place of the context, then that of the word in this many bits.
-_PLACE_BITS = 20
-#: Marks the numbers of other words, and of pairs with such a word, which are hashes.
-_OTHER = np.uint64(1 << 63)
-#: Tokens that a task holds while counting, and bytes of text that it works on at a time.
-_HELD_TOKENS = 1 << 20
+#: What a block's texts are for: to be scored, to be counted, and to be deleted while weights are learnt.
+_SCORED, _LEARNT, _DELETED = 1, 2, 4
+#: The lowest bit of a key tells pairs from words.
+_PAIR = np.uint64(1)
+#: Bytes of text that a task splits at a time, and tokens of all texts for each part of the keys.
 _HELD_BYTES = 1 << 20
+_PART_TOKENS = 1 << 21
 #: Probabilities enter the learning of weights in steps of an eighth of an octave, down to 2**-40.
 _STEPS, _LEAST = 8, 40
 _BUCKETS = 65
@@ -54,11 +56,11 @@ def text_tokens(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(words), np.array(starts, np.int64)
 
 
-def _portions(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
-    """The rows in portions with little text in ``column``; a long text may be a portion of its own."""
+def _portions(batches: Iterable[pa.RecordBatch], column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in portions with about ``size`` bytes of text in ``column``; a long text may be a portion of its own."""
     for batch in batches:
         upto = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy())
-        cuts = np.flatnonzero(np.diff(upto // _HELD_BYTES, prepend=0))
+        cuts = np.flatnonzero(np.diff(upto // size, prepend=0))
         yield from (batch.slice(start, end - start) for start, end in pairwise([0, *cuts.tolist(), len(batch)]) if end > start)
 
 
@@ -82,44 +84,14 @@ def learn_mixture(bucket: np.ndarray, estimates: np.ndarray, times: np.ndarray,
     return weights
 
 
-def _positions(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key belongs in the sorted ``keys``.  Looking them up in order keeps to few places of a large table at a time."""
-    order = np.argsort(wanted)
-    positions = np.empty(len(wanted), np.int64)
-    positions[order] = np.searchsorted(keys, wanted[order])
-    return positions
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed; bytes of equal weight stand together, since they are alike."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T))
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The value of each wanted key, 0 if it is missing."""
-    if not len(keys):
-        return np.zeros(len(wanted), values.dtype)
-    order = np.argsort(keys)
-    at = order[np.minimum(np.searchsorted(keys, wanted, sorter=order), len(keys) - 1)]
-    return np.where(keys[at] == wanted, values[at], 0)
-
-
-class _Words(NamedTuple):
-    """The most frequent words: their hashes in order, the place of each by
-    falling count, and by place how often each occurs in all texts and in the
-    deleted ones."""
-
-    hashes: np.ndarray
-    places: np.ndarray
-    counts: np.ndarray
-    deleted: np.ndarray
-
-    def find(self, tokens: np.ndarray) -> np.ndarray:
-        """The place of each known word; a negative number, its hash, for each other."""
-        at = _positions(self.hashes, tokens)
-        return np.where(self.hashes[at] == tokens, self.places[at], (tokens | _OTHER).view(np.int64))
-
-
-def _pairs(found: np.ndarray) -> np.ndarray:
-    """A number for each token and the one before it; before the first stands an end."""
-    before = np.roll(found, 1)
-    hashed = shingle_hashes(np.append(found[-1:], found).view(np.uint64), 2) | _OTHER
-    return np.where((before | found) < 0, hashed.view(np.int64), before << _PLACE_BITS | found)
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _deleted(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -127,73 +99,122 @@ def _deleted(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(tokens, starts) % np.uint64(_DELETED_SHARE) == 0
 
 
-def _spread(values: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """The value of its text for each of ``size`` tokens."""
-    return np.repeat(values, np.diff(starts, append=size))
-
-
-def _tally(texts: DataFrame, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """How often each key of the texts' tokens occurs: in all texts (n), and in those to be deleted.
+def _blocks(texts: DataFrame, most: int) -> DataFrame:
+    """The split texts (id, text, scored, learnt) in blocks of about ``most`` tokens that serve the same use.
 
-    Equal texts are deleted together.  Tasks add up what they can before the shuffle.
+    A block has its distinct words in order, the place among them of each
+    token, and the length of each text.
     """
-    def batch_of(parts, deleted):
-        found, times = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times), pa.array(times * deleted)], names=["key", "n", "deleted"])
-
-    def tally(batches: Iterator[pa.RecordBatch]):
-        held, size = ([], []), 0
-        for batch in _portions(batches, 0):
-            tokens, starts = text_tokens(raw_texts(batch.column(0)))
-            deleted, found = _spread(_deleted(tokens, starts), starts, len(tokens)), keys(tokens)
-            held[0].append(found[~deleted])
-            held[1].append(found[deleted])
-            size += len(tokens)
-            if size >= _HELD_TOKENS:
-                yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held))
-                held, size = ([], []), 0
-        yield from (batch_of(parts, deleted) for deleted, parts in enumerate(held) if parts)
-
-    return (texts.mapInArrow(tally, "key long, n long, deleted long")
-                 .groupBy("key").agg(F.sum("n").alias("n"), F.sum("deleted").alias("deleted")))
-
-
-def _least_count(counts: DataFrame, most: int) -> int:
-    """The lowest count that at most ``most`` keys reach."""
-    keys = counts.groupBy("n").agg(F.count("*").alias("keys")).orderBy(F.desc("n")).limit(most).toArrow().to_pandas()
-    fitting = keys.n[keys["keys"].cumsum() <= most]
-    return int(fitting.min()) if len(fitting) else 1 << 62
-
-
-def _with_other_counts(texts: DataFrame, words, others: DataFrame) -> DataFrame:
-    """Adds to each text the counts of those of its words that not every task knows."""
-    texts = texts.withColumn("version", F.xxhash64("text"))
-
-    def other_words(batches):
-        for batch in _portions(batches, 1):
+    def split(batches: Iterator[pa.RecordBatch]):
+        numbers, held, sizes = count(TaskContext.get().partitionId() << 33), defaultdict(list), defaultdict(int)
+
+        def block(use):
+            ids, lengths, tokens = zip(*held.pop(use))
+            words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+            ids = pa.concat_arrays(ids)
+            columns = [pa.array([next(numbers)]), pa.array([use]), pa.array([sizes.pop(use)]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                       *(pa.array([_packed(x)], pa.binary()) for x in (np.concatenate(lengths), words, places))]
+            return pa.RecordBatch.from_arrays(columns, names=["block", "use", "tokens", "ids", "lengths", "words", "places"])
+
+        for batch in _portions(batches, 1, min(most, _HELD_BYTES)):
             tokens, starts = text_tokens(raw_texts(batch.column(1)))
-            other = words.value.find(tokens) < 0
-            versions = _spread(batch.column(0).to_numpy(), starts, len(tokens))
-            found = np.unique(np.stack([versions[other], tokens[other].view(np.int64)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], names=["version", "key"])
+            lengths = np.diff(starts, append=len(tokens))
+            scored, learnt = (batch.column(i).to_numpy(zero_copy_only=False) for i in (2, 3))
+            uses = _SCORED * scored + learnt * (_LEARNT + _DELETED * _deleted(tokens, starts))
+            for use in np.unique(uses).tolist():
+                chosen = uses == use
+                held[use].append((batch.column(0).filter(pa.array(chosen)), lengths[chosen], tokens[np.repeat(chosen, lengths)]))
+                sizes[use] += int(lengths[chosen].sum())
+                if sizes[use] >= most:
+                    yield block(use)
+        yield from map(block, [*held])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(split, f"block long, use long, tokens long, ids array<{id_type}>, lengths binary, words binary, places binary")
+
+
+class _Keys(NamedTuple):
+    """The distinct words and pairs of a block as sorted keys, and how often it holds each."""
+
+    keys: np.ndarray
+    times: np.ndarray
+    #: Where each key stands among the words followed by the pairs, and the place of each token's pair among the pairs.
+    order: np.ndarray
+    pairs: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, places: np.ndarray) -> _Keys:
+        """Each token makes a pair with the one before it; before the first stands an end."""
+        tokens = words[places]
+        pairs, at, times = np.unique(shingle_hashes(np.append(tokens[-1:], tokens), 2) | _PAIR, return_inverse=True, return_counts=True)
+        keys = np.concatenate([words & ~_PAIR, pairs])
+        order = np.argsort(keys, kind="stable")
+        return cls(keys[order], np.concatenate([np.bincount(places), times])[order], order, at)
+
+
+def _totals(blocks: DataFrame, bits: int) -> DataFrame:
+    """How often all learnt texts (n) and the deleted ones (gone) hold each key of each block, in the order of its keys.
+
+    The first ``bits`` bits of a key are the part that it is added up in.
+    ``kinds`` adds up to the number of distinct words of the learnt texts.
+    """
+    starts = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+
+    def ask(batches):
+        for batch in batches:
+            for block, use, words, places in zip(*(column.to_pylist() for column in batch.columns)):
+                keys, times, *_ = _Keys.of(_unpacked(words, np.uint64), _unpacked(places))
+                times = times if use & _LEARNT else np.zeros_like(times)
+                cuts = pairwise([0, *np.searchsorted(keys, starts).tolist(), len(keys)])
+                yield pa.RecordBatch.from_pylist([{"block": block, "use": use, "part": part, "keys": _packed(keys[start:end]), "times": _packed(times[start:end])}
+                                                  for part, (start, end) in enumerate(cuts) if end > start])
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        keys = [_unpacked(x.as_py(), np.uint64) for x in asked["keys"]]
+        times = np.concatenate([_unpacked(x.as_py()) for x in asked["times"]])
+        deleted = asked["use"].to_numpy() & _DELETED > 0
+        lengths = [len(x) for x in keys]
+        keys, at = np.unique(np.concatenate(keys), return_inverse=True)
+        n, gone = (np.bincount(at, x, len(keys)).astype(np.int64) for x in (times, times * np.repeat(deleted, lengths)))
+        kinds = np.zeros(len(lengths), np.int64)
+        kinds[0] = np.count_nonzero((keys & _PAIR == 0) & (n > 0))
+        own = np.split(at, np.cumsum(lengths)[:-1])
+        return pa.table({"block": asked["block"], "use": asked["use"], "part": asked["part"], "kinds": kinds, "n": pa.array([_packed(n[x]) for x in own], pa.binary()),
+                         "gone": pa.array([_packed(gone[x]) if wanted else None for x, wanted in zip(own, deleted)], pa.binary())})
+
+    return (blocks.select("block", "use", "words", "places").mapInArrow(ask, "block long, use long, part long, keys binary, times binary")
+                  .groupBy("part").applyInArrow(add_up, "block long, use long, part long, kinds long, n binary, gone binary"))
+
+
+class _Counted(NamedTuple):
+    """A block with its totals: the places of its tokens and of those before them, and how often each word and each token's pair occurs."""
+
+    places: np.ndarray
+    before: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
 
-    found = (texts.select("version", "text").mapInArrow(other_words, "version long, key long").join(others, "key")
-                  .groupBy("version").agg(F.collect_set(F.struct("key", "n", "deleted")).alias("others")))
-    return texts.join(found, "version", "left").drop("version")
+    @classmethod
+    def of(cls, block: pa.Table, totals: pa.Table, kept: bool = False) -> _Counted:
+        """``kept`` leaves out the deleted texts."""
+        words, places = _unpacked(block["words"][0].as_py(), np.uint64), _unpacked(block["places"][0].as_py())
+        keys, totals = _Keys.of(words, places), totals.sort_by("part")
 
+        def column(name):
+            return np.concatenate([_unpacked(x.as_py()) for x in totals[name]])
 
-def _counted(texts: pa.Array, others: pa.Array, words: _Words) -> tuple[np.ndarray, ...]:
-    """The numbers of the texts' tokens, where each text starts, and how often each token occurs in all texts and in the deleted ones."""
-    tokens, starts = text_tokens(raw_texts(texts))
-    found = words.find(tokens)
-    counts, deleted = (np.append(known, 0)[np.maximum(found, -1)] for known in (words.counts, words.deleted))
-    other = found < 0
-    keys, n, gone = (column.to_numpy() for column in others.flatten().flatten())
-    counts[other], deleted[other] = (_looked_up(keys, values, tokens[other].view(np.int64)) for values in (n, gone))
-    return found, starts, counts, deleted
+        counts = np.empty(len(keys.keys), np.int64)
+        counts[keys.order] = column("n") - column("gone") if kept else column("n")
+        return cls(places, np.roll(places, 1), counts[:len(words)], counts[len(words):][keys.pairs])
 
 
-def _learn_weights(training: DataFrame, pairs: DataFrame, words, others: DataFrame, total: int, kinds: int) -> np.ndarray:
+def _with_totals(blocks: DataFrame, totals: DataFrame, use: int):
+    """The blocks of one use, each beside its totals."""
+    chosen = F.col("use").bitwiseAND(use) > 0
+    return blocks.where(chosen).groupBy("block").cogroup(totals.where(chosen).select("block", "part", "n", "gone").groupBy("block"))
+
+
+def _learn_weights(blocks: DataFrame, totals: DataFrame, total: int, kinds: int) -> np.ndarray:
     """Weights that make the deleted pairs likeliest, given the counts of the others.
 
     ``total`` is the number of tokens that are not deleted.  Pairs with about
@@ -202,43 +223,21 @@ def _learn_weights(training: DataFrame, pairs: DataFrame, words, others: DataFra
     """
     base = _STEPS * _LEAST + 1
 
-    def deleted_texts(batches):
-        for batch in _portions(batches, 0):
-            yield batch.filter(pa.array(_deleted(*text_tokens(raw_texts(batch.column(0))))))
-
-    def other_pairs(batches):
-        for batch in _portions(batches, 0):
-            found, _, counts, deleted = _counted(batch.column(0), batch.column(1), words.value)
-            pair, kept = _pairs(found), counts - deleted
-            other = pair < 0
-            yield pa.RecordBatch.from_arrays([pa.array(x[other]) for x in (pair, np.roll(kept, 1), kept)], names=["key", "context", "word"])
+    def level(block: pa.Table, totals: pa.Table) -> pa.Table:
+        places, before, words, pairs = _Counted.of(block, totals, kept=True)
+        context = words[before]
+        steps = [np.rint(-_STEPS * np.log2(np.maximum(p, 2.0 ** -_LEAST))).astype(np.int64) for p in (pairs / np.maximum(1, context), words[places] / max(1, total))]
+        code, times = np.unique((context_bucket(context) * base + steps[0]) * base + steps[1], return_counts=True)
+        return pa.table({"code": code, "times": times})
 
-    def level(batches):
-        for batch in batches:
-            pair, seen, times, context, word = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            known = pair >= 0
-            kept = np.append(words.value.counts - words.value.deleted, 0)
-            context = np.where(known, kept[np.where(known, pair >> _PLACE_BITS, -1)], context)
-            word = np.where(known, kept[np.where(known, pair & ((1 << _PLACE_BITS) - 1), -1)], word)
-            steps = [np.rint(-_STEPS * np.log2(np.maximum(p, 2.0 ** -_LEAST))).astype(np.int64) for p in (seen / np.maximum(1, context), word / max(1, total))]
-            code = (context_bucket(context) * base + steps[0]) * base + steps[1]
-            code, at = np.unique(code, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(np.bincount(at, times, len(code)))], names=["code", "times"])
-
-    held_out = pairs.where("deleted > 0").withColumn("seen", F.col("n") - F.col("deleted"))
-    nothing = F.lit(0).cast("long")
-    known = held_out.where("key >= 0").select("key", "seen", F.col("deleted").alias("times"), nothing.alias("context"), nothing.alias("word"))
-    other = (_with_other_counts(training.mapInArrow(deleted_texts, training.schema), words, others)
-             .mapInArrow(other_pairs, "key long, context long, word long").join(held_out.where("key < 0").select("key", "seen"), "key")
-             .select("key", "seen", F.lit(1).cast("long").alias("times"), "context", "word"))
-    levels = known.unionByName(other).mapInArrow(level, "code long, times double").groupBy("code").agg(F.sum("times").alias("times")).toArrow().to_pandas()
+    levels = _with_totals(blocks, totals, _DELETED).applyInArrow(level, "code long, times long").groupBy("code").agg(F.sum("times").alias("times")).toArrow().to_pandas()
     code = levels.code.to_numpy(np.int64)
     estimates = np.stack([2.0 ** (-(code // base % base) / _STEPS), 2.0 ** (-(code % base) / _STEPS), np.full(len(code), 1 / kinds)])
     return learn_mixture(code // base ** 2, estimates, levels.times.to_numpy(float))
 
 
-def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                learnt: Column | None = None, known_words: int = 1 << 18, known_pairs: int = 1 << 22) -> DataFrame:
+def score_texts(documents: DataFrame, training: DataFrame | None = None, id_column: str = "doc_id", text_column: str = "text",
+                learnt: Column | None = None, known_words: int = 1 << 20, known_pairs: int = 1 << 20) -> DataFrame:
     """Score each whole text of ``documents`` by a model of the texts of ``training``.
 
     Returns for each row its id, n_tokens (words and the end of the text),
@@ -246,74 +245,36 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     text's probability by single words, each count raised by one) and score
     (log10 of its probability by the mixture).  A null text is an empty one:
     its only token is the end.  Repeated rows and ids are scored one by one.
-    Without training texts every word is equally unlikely.  ``learnt`` may tell
-    which rows of ``documents`` are in ``training``, too: their pairs occur at
-    least once, so fewer need looking up.  ``known_words``
-    (below 2**20) and ``known_pairs`` bound the words and pairs that every task
-    knows; scores don't depend on them.
+    Without training texts every word is equally unlikely.  Where ``training``
+    is not given, the model learns from the rows of ``documents`` that
+    ``learnt`` marks, which are then read and split only once.
+    ``known_words`` and ``known_pairs`` bound the words and pairs that a task
+    knows at a time, but for those of a single long text; scores don't depend
+    on them.
     """
     spark = documents.sparkSession
-    training = training.select(F.col(f"`{text_column}`").alias("text"))
-
-    counts = stored(_tally(training, lambda tokens: tokens), "words")
-    total, total_deleted, distinct = counts.agg(*(F.coalesce(total, F.lit(0)) for total in (F.sum("n"), F.sum("deleted"), F.count("*")))).first()
-    least = _least_count(counts, known_words)
-    common = counts.where(F.col("n") >= least).toArrow().to_pandas().sort_values(["n", "key"], ascending=[False, True])
-    others = counts.where(F.col("n") < least)
-    hashes = common.key.to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    words = spark.sparkContext.broadcast(_Words(np.append(hashes[order], np.uint64(2**64 - 1)), np.append(order, -1),
-                                                common.n.to_numpy(np.int64), common.deleted.to_numpy(np.int64)))
-
-    pairs = stored(_tally(training, lambda tokens: _pairs(words.value.find(tokens))), "pairs")
+    marked = F.lit(False) if learnt is None or training is not None else F.coalesce(learnt, F.lit(False))
+    texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"), F.lit(True).alias("scored"), marked.alias("learnt"))
+    if training is not None:
+        no_id = F.lit(None).cast(documents.schema[id_column].dataType)
+        texts = texts.unionByName(training.select(no_id.alias("id"), F.col(f"`{text_column}`").alias("text"), F.lit(False).alias("scored"), F.lit(True).alias("learnt")))
+
+    blocks = stored(_blocks(texts, min(known_words, known_pairs)), "blocks")
+    tokens = {row.use: row.tokens for row in blocks.groupBy("use").agg(F.sum("tokens").alias("tokens")).collect()}
+    total, total_deleted = (sum(n for use, n in tokens.items() if use & wanted) for wanted in (_LEARNT, _DELETED))
+    totals = stored(_totals(blocks, max(5, (sum(tokens.values()) // _PART_TOKENS).bit_length())), "totals")
+    distinct = totals.agg(F.coalesce(F.sum("kinds"), F.lit(0))).first()[0]
     with dropped_shuffles(spark):
-        weights = _learn_weights(training, pairs, words, others, total - total_deleted, distinct + 1)
-
-    least_pair = _least_count(pairs, known_pairs)
-    head = pairs.where(F.col("n") >= least_pair).select("key", F.col("n").cast("float")).toArrow().to_pandas().sort_values("key")
-    known = spark.sparkContext.broadcast((np.append(head.key.to_numpy(np.int64), np.int64(2**63 - 1)), np.append(head.n.to_numpy(np.float32), np.float32(0))))
-
-    repeated = pairs.where((F.col("n") > 1) & (F.col("n") < least_pair)).select("key")
-    several = spark.sparkContext.broadcast(marked_keys(repeated, repeated.count()))
-
-    def score(batches):
-        row = TaskContext.get().partitionId() << 33
-        for batch in _portions(batches, 1):
-            found, starts, n, _ = _counted(batch.column(1), batch.column(3), words.value)
-            pair, context = _pairs(found), np.roll(n, 1)
-            after, alone, unknown = weights[:, context_bucket(context)]
-            unseen = alone * n / max(1, total) + unknown / (distinct + 1)
-            # Having seen the pair k times multiplies its probability by 1 + k * ratio.
-            ratio = after / np.maximum(1, context) / unseen
-            at = _positions(known.value[0], pair)
-            near = known.value[0][at] == pair
-            once = ~near & _spread(batch.column(2).to_numpy(zero_copy_only=False), starts, len(pair)) & ~is_marked(several.value, pair)
-            mixed = np.log10(unseen * (1 + ratio * np.where(near, known.value[1][at], once)))
-            far = ~near & ~once & (n > 0) & (context > 0)
-            ends = np.cumsum(np.add.reduceat(far, starts, dtype=np.int64))
-            values = pa.StructArray.from_arrays([pa.array(pair[far]), pa.array(ratio[far].astype(np.float32))], names=["key", "ratio"])
-            numbers = [np.arange(row, row + len(batch)), np.diff(starts, append=len(pair)), np.add.reduceat(n > 0, starts, dtype=np.int64),
-                       np.add.reduceat(np.log10(n + 1.0), starts), np.add.reduceat(mixed, starts)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, numbers), pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values)],
-                                             names=["id", "row", "n_tokens", "n_known", "base", "mixed", "far"])
-            row += len(batch)
-
-    id_type = documents.schema[id_column].dataType.simpleString()
-    learnt = F.lit(False) if learnt is None else F.coalesce(learnt, F.lit(False))
-    texts = documents.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"), learnt.alias("learnt"))
-    scored = stored(_with_other_counts(texts, words, others).mapInArrow(
-        score, f"id {id_type}, row long, n_tokens long, n_known long, base double, mixed double, far array<struct<key: long, ratio: float>>"), "scores")
+        weights = _learn_weights(blocks, totals, total - total_deleted, distinct + 1)
 
-    far = scored.select("row", F.inline("far"))
-    wanted = spark.sparkContext.broadcast(marked_keys(far.select("key"), far.count()))
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        places, before, words, pairs = _Counted.of(block, totals)
+        after, alone, unknown = weights[:, context_bucket(words)]
+        mixed = (after / np.maximum(1, words))[before] * pairs + alone[before] * (words / max(1, total))[places] + (unknown / (distinct + 1))[before]
+        lengths = _unpacked(block["lengths"][0].as_py())
+        starts = np.cumsum(lengths) - lengths
+        known, base, mixed = (np.add.reduceat(x, starts) for x in ((words > 0).astype(np.int64)[places], np.log10((words + 1) / (total + distinct + 1))[places], np.log10(mixed)))
+        return pa.table({id_column: pc.list_flatten(block["ids"]), "n_tokens": lengths, "n_known": known, "train_tokens": np.full(len(lengths), total), "base_score": base, "score": mixed})
 
-    def wanted_pairs(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(is_marked(wanted.value, batch.column(0).to_numpy())))
-
-    found = pairs.where(F.col("n") < least_pair).select("key", "n").mapInArrow(wanted_pairs, "key long, n long")
-    more = (far.join(found, "key").groupBy("row").agg(F.sum(F.log10(1 + F.col("ratio").cast("double") * F.col("n"))).alias("more")))
-    return (scored.join(more, "row", "left")
-                  .select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                          (F.col("base") - F.col("n_tokens") * np.log10(total + distinct + 1)).alias("base_score"),
-                          (F.col("mixed") + F.coalesce("more", F.lit(0))).alias("score")))
+    id_type = documents.schema[id_column].dataType.simpleString()
+    return _with_totals(blocks, totals, _SCORED).applyInArrow(score, f"`{id_column}` {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

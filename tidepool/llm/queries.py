@@ -97,8 +97,7 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of each document; a seventh of the documents is held out from learning."""
     documents = _read(spark, base_dir, "documents").select("doc_id", "text")
-    learnt = _fold(7) != 2
-    scores = score_texts(documents, documents.where(learnt), learnt=learnt)
+    scores = score_texts(documents, learnt=_fold(7) != 2)
     return scores.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
